@@ -1,0 +1,14 @@
+-- build_support_model
+SELECT * FROM (VALUES
+  ('stg_tickets', (SELECT count(*) FROM stg_tickets)),
+  ('stg_investors', (SELECT count(*) FROM stg_investors)),
+  ('stg_entities', (SELECT count(*) FROM stg_entities)),
+  ('stg_managers', (SELECT count(*) FROM stg_managers)),
+  ('stg_partners', (SELECT count(*) FROM stg_partners)),
+  ('stg_closes', (SELECT count(*) FROM stg_closes)),
+  ('int_label_map', (SELECT count(*) FROM label_map)),
+  ('int_resolved_tickets', (SELECT count(*) FROM resolved)),
+  ('mart_investor_summary', (SELECT count(*) FROM investor_summary)),
+  ('mart_volume_vs_closes', (SELECT count(*) FROM volume)),
+  ('mart_tags', (SELECT count(*) FROM tags))
+) AS t(table_name, row_count)

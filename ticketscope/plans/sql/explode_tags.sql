@@ -1,0 +1,2 @@
+-- explode_tags
+SELECT * FROM tags

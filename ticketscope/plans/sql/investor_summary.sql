@@ -1,0 +1,2 @@
+-- investor_summary
+SELECT * FROM investor_summary

@@ -1,0 +1,2 @@
+-- investor_ticket_metrics
+SELECT * FROM investor_metrics

@@ -1,0 +1,2 @@
+-- match_investor_email
+SELECT * FROM m_investor

@@ -1,0 +1,2 @@
+-- match_manager_email
+SELECT * FROM m_manager

@@ -1,0 +1,2 @@
+-- match_name_fallback
+SELECT * FROM m_name

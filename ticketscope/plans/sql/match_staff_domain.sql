@@ -1,0 +1,2 @@
+-- match_staff_domain
+SELECT * FROM m_staff

@@ -1,0 +1,2 @@
+-- month_partner_spine
+SELECT * FROM spine

@@ -1,0 +1,2 @@
+-- monthly_closes
+SELECT * FROM monthly_closes

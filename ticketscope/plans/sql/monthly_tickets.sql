@@ -1,0 +1,2 @@
+-- monthly_tickets
+SELECT * FROM monthly_tickets

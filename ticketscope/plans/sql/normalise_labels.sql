@@ -1,0 +1,2 @@
+-- normalise_labels
+SELECT * FROM label_map

@@ -1,0 +1,6 @@
+-- pressure_flag
+SELECT month, partner_id, coalesce(total_tickets, 0) AS total_tickets,
+       coalesce(closes_in_month, 0) AS closes_in_month,
+       coalesce(coalesce(total_tickets, 0) > (SELECT avg(total_tickets) FROM spine WHERE total_tickets > 0), FALSE)
+         OR coalesce(closes_in_month, 0) > 0 AS is_pressure_month
+FROM spine

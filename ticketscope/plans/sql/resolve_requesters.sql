@@ -1,0 +1,2 @@
+-- resolve_requesters
+SELECT * FROM resolved

@@ -1,0 +1,2 @@
+-- resolve_requesters_one_per_ticket
+SELECT * FROM resolved_one

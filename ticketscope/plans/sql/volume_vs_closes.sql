@@ -1,0 +1,2 @@
+-- volume_vs_closes
+SELECT * FROM volume ORDER BY ticket_month, partner_name NULLS LAST

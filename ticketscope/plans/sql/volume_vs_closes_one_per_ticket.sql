@@ -1,0 +1,2 @@
+-- volume_vs_closes_one_per_ticket
+SELECT * FROM volume_one ORDER BY ticket_month, partner_name NULLS LAST
