@@ -23,8 +23,13 @@ from ticketscope.sources.writers import new_work_dir, replace_table
 from ticketscope.streaming import exports
 
 
-def model(spark: SparkSession, source_dir: str, mode: str = "faithful") -> SupportModel:
-    return SupportModel(load_sources(spark, source_dir), mode=mode)
+def model(spark: SparkSession, source_dir: str, mode: str = "faithful", store_resolved: bool = False) -> SupportModel:
+    return SupportModel(load_sources(spark, source_dir), mode=mode, store_resolved=store_resolved)
+
+
+def shared_model(spark: SparkSession, source_dir: str) -> SupportModel:
+    """A model whose resolutions are stored once, for jobs that read them twice."""
+    return model(spark, source_dir, store_resolved=True)
 
 
 def _stored(spark: SparkSession, df: DataFrame, label: str) -> DataFrame:
@@ -193,7 +198,7 @@ def cancellations_vs_tickets(spark, source_dir):
 
 
 def investor_topics(spark, source_dir):
-    m = model(spark, source_dir)
+    m = shared_model(spark, source_dir)
     return analysis.investor_topics(m.tags, m.investor_summary)
 
 
@@ -246,7 +251,7 @@ def pressure_score(spark, source_dir):
 
 
 def manager_ticket_summary(spark, source_dir):
-    m = model(spark, source_dir)
+    m = shared_model(spark, source_dir)
     return analysis.manager_ticket_summary(m.managers, m.resolved_faithful, m.investors, m.investor_summary)
 
 
@@ -273,12 +278,12 @@ def weekday_hour_load(spark, source_dir):
 
 
 def ticket_volume_forecast(spark, source_dir):
-    m = model(spark, source_dir)
+    m = shared_model(spark, source_dir)
     return forecast.ticket_volume_forecast(m.resolved_one_per_ticket, m.closes, m.partners)
 
 
 def label_partner_model(spark, source_dir):
-    m = model(spark, source_dir)
+    m = shared_model(spark, source_dir)
     return forecast.label_partner_model(m.resolved_one_per_ticket, m.label_map, m.tickets, m.partners)
 
 
@@ -329,13 +334,13 @@ def stale_closes(spark, source_dir):
 
 
 def key_integrity(spark, source_dir):
-    m = model(spark, source_dir)
+    m = shared_model(spark, source_dir)
     raw = {n: m.sources.table(n) for n in ("helpdesk_tickets", "investors", "entities", "managers", "partners", "fund_closes")}
     return quality.key_integrity(spark, raw, m.investors, m.partners, m.investor_summary, m.volume_cells)
 
 
 def mart_reconciliation(spark, source_dir):
-    m = model(spark, source_dir)
+    m = shared_model(spark, source_dir)
     return quality.mart_reconciliation(
         spark, m.resolved_faithful, m.resolved_one_per_ticket, m.tickets, m.closes,
         m.investor_summary, m.volume_cells, m.tags,

@@ -23,7 +23,7 @@ from ticketscope.operators import staging as stg
 from ticketscope.operators.resolution import Resolver, name_counts
 from ticketscope.plans import marts
 from ticketscope.sources.readers import LabelRule, Sources
-from ticketscope.sources.writers import replace_table
+from ticketscope.sources.writers import new_work_dir, replace_table, write_and_reload
 
 FAITHFUL = "faithful"
 ONE_PER_TICKET = "one_per_ticket"
@@ -38,7 +38,10 @@ class SupportModel:
         label_rules: Sequence[LabelRule] | None = None,
         staff_domains: Sequence[str] | None = None,
         mode: str = FAITHFUL,
+        store_resolved: bool = False,
     ) -> None:
+        """`store_resolved` writes each resolution once to the work folder and
+        reads it back, for jobs that use the resolved tickets more than once."""
         if mode not in (FAITHFUL, ONE_PER_TICKET):
             raise ValueError(f"unknown resolution mode {mode!r}")
         self.sources = sources
@@ -46,6 +49,11 @@ class SupportModel:
         self._rules = label_rules
         self._domains = staff_domains
         self.mode = mode
+        self.store_resolved = store_resolved
+
+    def _store(self, df: DataFrame, label: str) -> DataFrame:
+        """Write `df` under the shared work folder and return it read back."""
+        return write_and_reload(df, new_work_dir(self.spark, label))
 
     # ---- parameters ---------------------------------------------------------
 
@@ -111,11 +119,13 @@ class SupportModel:
 
     @cached_property
     def resolved_faithful(self) -> DataFrame:
-        return self.resolver.resolve_faithful()
+        df = self.resolver.resolve_faithful()
+        return self._store(df, "resolved") if self.store_resolved else df
 
     @cached_property
     def resolved_one_per_ticket(self) -> DataFrame:
-        return self.resolver.resolve_one_per_ticket()
+        df = self.resolver.resolve_one_per_ticket()
+        return self._store(df, "resolved-one") if self.store_resolved else df
 
     @property
     def resolved(self) -> DataFrame:
@@ -144,7 +154,10 @@ class SupportModel:
 
     @cached_property
     def spine(self) -> DataFrame:
-        return marts.month_partner_spine(self.monthly_tickets, self.monthly_closes)
+        """Month x partner cells, stored once: the table is small (months times
+        partners) and both the pressure mean and the marts read it, so storing
+        it keeps the ticket resolution from running twice."""
+        return self._store(marts.month_partner_spine(self.monthly_tickets, self.monthly_closes), "spine")
 
     @cached_property
     def pressure_flag(self) -> DataFrame:
@@ -165,7 +178,7 @@ class SupportModel:
 
     def with_resolved(self, resolved: DataFrame) -> "SupportModel":
         """A copy whose marts are built from an already materialised resolution."""
-        other = SupportModel(self.sources, self._rules, self._domains, self.mode)
+        other = SupportModel(self.sources, self._rules, self._domains, self.mode, self.store_resolved)
         for name in ("label_rules", "staff_domains", "tickets", "tickets_versions", "investors",
                      "entities", "managers", "partners", "closes", "label_map"):
             other.__dict__[name] = getattr(self, name)

@@ -123,6 +123,15 @@ class Sources:
     _rules: list | None = None
     _domains: list | None = None
 
+    @classmethod
+    def from_frames(cls, spark: SparkSession, frames: dict[str, DataFrame]) -> "Sources":
+        """Sources backed by DataFrames already in hand (one per table name)."""
+        out = cls(spark, "")
+        for name, df in frames.items():
+            check_schema(df.schema, SOURCE_SCHEMAS[name], name)
+            out._frames[name] = df.select(*[f.name for f in SOURCE_SCHEMAS[name].fields])
+        return out
+
     def table(self, name: str) -> DataFrame:
         if name not in self._frames:
             self._frames[name] = read_source(self.spark, self.source_dir, name)
