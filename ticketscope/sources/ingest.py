@@ -15,12 +15,14 @@ from ticketscope.sources.schemas import HELPDESK_TICKETS, PLATFORM_TABLES, SOURC
 from ticketscope.sources.writers import replace_table
 
 
-def load_export(spark: SparkSession, path: str, schema=HELPDESK_TICKETS, fmt: str = "parquet") -> DataFrame:
+def load_export(
+    spark: SparkSession, path: str, schema=HELPDESK_TICKETS, fmt: str = "parquet", csv_null: str = ""
+) -> DataFrame:
     """Read an export (Parquet or CSV) with `schema` enforced."""
     if fmt == "parquet":
         return read_parquet_table(spark, path, schema)
     if fmt == "csv":
-        return read_csv_table(spark, path, schema)
+        return read_csv_table(spark, path, schema, null_value=csv_null)
     raise ValueError(f"unsupported export format {fmt!r}")
 
 

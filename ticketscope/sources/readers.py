@@ -57,14 +57,17 @@ def read_parquet_table(
 
 
 def read_csv_table(
-    spark: SparkSession, path: str, schema: StructType, header: bool = True
+    spark: SparkSession, path: str, schema: StructType, header: bool = True, null_value: str = ""
 ) -> DataFrame:
     """Read CSV with a declared schema; malformed rows fail the load.
 
-    Unquoted empty fields are nulls; a quoted empty string stays ''.
+    With the default `null_value` an empty field reads as null.  Exports that
+    must keep empty strings apart from nulls write nulls as a marker such as
+    `\\N` and pass it here; empty fields then stay ''.
     """
     return (
         spark.read.option("header", header)
+        .option("nullValue", null_value)
         .option("mode", "FAILFAST")
         .option("enforceSchema", False)
         .option("escape", '"')
