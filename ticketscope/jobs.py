@@ -15,11 +15,13 @@ from ticketscope.operators import components
 from ticketscope.operators.resolution import INVESTOR, MANAGER, NAME_MATCH, STAFF
 from ticketscope.operators.versions import merge_ticket_versions
 from ticketscope.plans import analysis, forecast, quality
+from ticketscope.plans import building_blocks as blocks
 from ticketscope.plans.model import ONE_PER_TICKET, SupportModel
 from ticketscope.plans.model import build_support_model as _build
 from ticketscope.sources import ingest
 from ticketscope.sources.readers import load_sources, read_source, table_path
-from ticketscope.sources.writers import new_work_dir, replace_table
+from ticketscope.sources.writers import new_work_dir
+from ticketscope.sources.writers import replace_table as _replace
 from ticketscope.streaming import exports
 
 
@@ -34,7 +36,7 @@ def shared_model(spark: SparkSession, source_dir: str) -> SupportModel:
 
 def _stored(spark: SparkSession, df: DataFrame, label: str) -> DataFrame:
     path = new_work_dir(spark, label)
-    replace_table(df, path)
+    _replace(df, path)
     return spark.read.parquet(path)
 
 
@@ -352,8 +354,8 @@ def validate_ticket_export(spark, source_dir):
     raw = read_source(spark, source_dir, "helpdesk_tickets")
     clean, quarantine, failures = quality.validate_ticket_export(raw)
     base = new_work_dir(spark, "validated-export")
-    replace_table(clean, f"{base}/clean")
-    replace_table(quarantine, f"{base}/quarantine")
+    _replace(clean, f"{base}/clean")
+    _replace(quarantine, f"{base}/quarantine")
     stored = spark.read.parquet(f"{base}/quarantine")
     return stored.select("ticket_id", "updated_at", F.explode("reasons").alias("check_name"))
 
@@ -399,3 +401,120 @@ def stream_ticket_counts(spark, source_dir):
         spark, table_path(source_dir, "helpdesk_tickets"), f"{base}/sink", f"{base}/checkpoint"
     )
     return exports.latest_counts(spark, f"{base}/sink")
+
+
+# ---- relational building blocks of the model ------------------------------------------
+
+
+def scan_table(spark, source_dir):
+    """The ticket export read with its declared schema."""
+    return read_source(spark, source_dir, "helpdesk_tickets")
+
+
+def replace_table(spark, source_dir):
+    """Stage the tickets into a table twice at one path: the second write replaces the first."""
+    path = new_work_dir(spark, "replaced")
+    staged = model(spark, source_dir).tickets
+    _replace(staged, path)
+    _replace(staged, path)
+    return spark.read.parquet(path)
+
+
+def project(spark, source_dir):
+    return blocks.project(model(spark, source_dir))
+
+
+def filter_compare(spark, source_dir):
+    return blocks.filter_compare(model(spark, source_dir))
+
+
+def filter_null(spark, source_dir):
+    return blocks.filter_null(model(spark, source_dir))
+
+
+def filter_in(spark, source_dir):
+    return blocks.filter_in(model(spark, source_dir))
+
+
+def filter_like(spark, source_dir):
+    return blocks.filter_like(model(spark, source_dir))
+
+
+def case_when(spark, source_dir):
+    return blocks.case_when(model(spark, source_dir))
+
+
+def scalar_subquery(spark, source_dir):
+    return blocks.scalar_subquery(model(spark, source_dir))
+
+
+def join_inner(spark, source_dir):
+    return blocks.join_inner(model(spark, source_dir))
+
+
+def join_left(spark, source_dir):
+    return blocks.join_left(model(spark, source_dir))
+
+
+def join_anti(spark, source_dir):
+    return blocks.join_anti(model(spark, source_dir))
+
+
+def join_unnest(spark, source_dir):
+    return blocks.join_unnest(model(spark, source_dir))
+
+
+def avg_filtered(spark, source_dir):
+    return blocks.avg_filtered(model(spark, source_dir))
+
+
+def min_max(spark, source_dir):
+    return blocks.min_max(model(spark, source_dir))
+
+
+def group_sum(spark, source_dir):
+    return blocks.group_sum(model(spark, source_dir))
+
+
+def distinct_rows(spark, source_dir):
+    return blocks.distinct_rows(model(spark, source_dir))
+
+
+def string_agg_distinct(spark, source_dir):
+    return blocks.string_agg_distinct(model(spark, source_dir))
+
+
+def union_all(spark, source_dir):
+    return blocks.union_all(model(spark, source_dir))
+
+
+def trim_text(spark, source_dir):
+    return blocks.trim_text(model(spark, source_dir))
+
+
+def lower_text(spark, source_dir):
+    return blocks.lower_text(model(spark, source_dir))
+
+
+def split_text(spark, source_dir):
+    return blocks.split_text(model(spark, source_dir))
+
+
+def cast_temporal(spark, source_dir):
+    return blocks.cast_temporal(model(spark, source_dir))
+
+
+def truncate_month(spark, source_dir):
+    return blocks.truncate_month(model(spark, source_dir))
+
+
+def hour_difference(spark, source_dir):
+    return blocks.hour_difference(model(spark, source_dir))
+
+
+def round_number(spark, source_dir):
+    return blocks.round_number(model(spark, source_dir))
+
+
+def coalesce_default(spark, source_dir):
+    return blocks.coalesce_default(model(spark, source_dir))

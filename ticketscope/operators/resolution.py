@@ -32,7 +32,7 @@ Two modes:
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -134,13 +134,17 @@ class Resolver:
         managers: DataFrame,
         label_map: DataFrame,
         staff_domains: Sequence[str],
+        store: Callable[[DataFrame, str], DataFrame] | None = None,
     ) -> None:
+        """`store(df, label)` materialises a table that several branches read
+        (the distinct signatures); by default it is used as is."""
         self.tickets = tickets
         self.investors = investors
         self.entities = entities
         self.managers = managers
         self.label_map = label_map
         self.staff_domains = list(staff_domains)
+        self.store = store or (lambda df, label: df)
 
     # ---- signatures -------------------------------------------------------
 
@@ -230,8 +234,12 @@ class Resolver:
         )
 
     def signature_matches(self, sigs: DataFrame | None = None) -> DataFrame:
-        """All matches of every signature, as a bag (repeats are meaningful)."""
-        sigs = self.signatures() if sigs is None else sigs
+        """All matches of every signature, as a bag (repeats are meaningful).
+
+        The four match kinds all read the signatures, so they are stored once
+        rather than recomputed from the ticket table by each branch.
+        """
+        sigs = self.store(self.signatures() if sigs is None else sigs, "signatures")
         return (
             self.investor_email_matches(sigs)
             .unionByName(self.manager_email_matches(sigs))
@@ -275,10 +283,18 @@ class Resolver:
         return finish_resolved(rows.join(matches, "ticket_id", "inner"))
 
     def resolve_one_per_ticket(self) -> DataFrame:
-        """One row per ticket: its latest export row and its first match by precedence."""
+        """One row per ticket: its latest export row and its first match by precedence.
+
+        The latest version is picked twice from the same rows: once on the
+        narrow (ticket_id, updated_at, signature) projection, which drives the
+        matching, and once on the wide rows, which are shuffled only for the
+        final join.  Rows tied on (ticket_id, updated_at) are identical, so both
+        picks agree.
+        """
+        narrow = latest_rows(self.tickets.select("ticket_id", "updated_at", *SIGNATURE))
         latest = latest_rows(self.tickets)
-        best = best_signature_match(self.signature_matches(self.signatures(latest)))
-        matched = self.attach(latest, best, how="left")
+        best = best_signature_match(self.signature_matches(self.signatures(narrow)))
+        matched = self.attach(narrow, best, how="left")
         outcome = matched.select(
             "ticket_id",
             F.coalesce(F.col("requester_type"), F.lit(UNRESOLVED)).alias("requester_type"),

@@ -100,7 +100,9 @@ class SupportModel:
 
     @cached_property
     def label_map(self) -> DataFrame:
-        return lab.normalise_labels(self.tickets, self.partners, self.label_rules)
+        """Stored once: it is small (one row per distinct label) and read by the
+        staff and name matches, the label reports and the label model."""
+        return self._store(lab.normalise_labels(self.tickets, self.partners, self.label_rules), "label-map")
 
     @cached_property
     def name_counts(self) -> DataFrame:
@@ -115,6 +117,7 @@ class SupportModel:
             self.managers,
             self.label_map,
             self.staff_domains,
+            store=self._store,
         )
 
     @cached_property

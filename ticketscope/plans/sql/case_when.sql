@@ -1,0 +1,2 @@
+-- case_when
+SELECT partner_label, canonical_partner_name FROM label_first

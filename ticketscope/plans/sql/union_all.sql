@@ -1,0 +1,2 @@
+-- union_all
+SELECT * FROM all_matches

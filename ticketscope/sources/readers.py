@@ -73,6 +73,8 @@ def read_csv_table(
         .option("escape", '"')
         .option("multiLine", True)
         .option("emptyValue", "")
+        .option("ignoreLeadingWhiteSpace", False)
+        .option("ignoreTrailingWhiteSpace", False)
         .option("timestampNTZFormat", "yyyy-MM-dd[ HH:mm:ss[.SSSSSS]]")
         .schema(schema)
         .csv(path)
