@@ -22,29 +22,35 @@ from pyspark.sql import functions as F
 from ticketscope.sources.writers import checkpoint_dir
 
 
-def connected_components(edges: DataFrame, node: str = "node", key: str = "key") -> DataFrame:
-    """(node, component) for every node in `edges`; component = smallest node id."""
+def connected_components(
+    edges: DataFrame, node: str = "node", key: str = "key", nodes: DataFrame | None = None
+) -> DataFrame:
+    """(node, component) for every node; component = smallest node id.
+
+    `nodes` (one `node` column) adds nodes that have no key; by default the
+    nodes are those found in `edges`.
+    """
     spark = edges.sparkSession
     checkpoint_dir(spark)
     e = edges.select(F.col(node).alias("n"), F.col(key).alias("k")).distinct().checkpoint(eager=True)
-    labels = e.select("n").distinct().withColumn("l", F.col("n")).checkpoint(eager=True)
+    all_nodes = e.select("n") if nodes is None else nodes.select(F.col(node).alias("n"))
+    labels = all_nodes.distinct().withColumn("l", F.col("n")).checkpoint(eager=True)
     while True:
         key_min = e.join(labels, "n").groupBy("k").agg(F.min("l").alias("kl"))
         via_keys = e.join(key_min, "k").groupBy("n").agg(F.min("kl").alias("l1"))
         stepped = labels.join(via_keys, "n", "left").select(
-            "n", F.least(F.col("l"), F.coalesce(F.col("l1"), F.col("l"))).alias("l")
+            "n", "l", F.least(F.col("l"), F.coalesce(F.col("l1"), F.col("l"))).alias("s")
         )
-        jump = stepped.select(F.col("n").alias("jn"), F.col("l").alias("jl"))
-        jumped = stepped.join(jump, F.col("l") == F.col("jn"), "left").select(
-            "n", F.least(F.col("l"), F.coalesce(F.col("jl"), F.col("l"))).alias("l")
-        ).checkpoint(eager=True)
-        changed = (
-            jumped.join(labels.withColumnRenamed("l", "old"), "n")
-            .where(F.col("l") != F.col("old"))
-            .limit(1)
-            .count()
+        jump = stepped.select(F.col("n").alias("jn"), F.col("s").alias("js"))
+        jumped = (
+            stepped.join(jump, F.col("s") == F.col("jn"), "left")
+            .select("n", F.least(F.col("s"), F.coalesce(F.col("js"), F.col("s"))).alias("new"), "l")
+            .select("n", F.col("new").alias("l"), (F.col("new") < F.col("l")).alias("changed"))
+            .checkpoint(eager=True)
         )
-        labels = jumped
+        # Labels never grow, so the loop is done once no label went down.
+        changed = jumped.where("changed").limit(1).count()
+        labels = jumped.select("n", "l")
         if changed == 0:
             break
     return labels.select(F.col("n").alias(node), F.col("l").alias("component"))
@@ -65,10 +71,9 @@ def requester_identity_clusters(staged_tickets: DataFrame, is_staff: F.Column) -
     by_name = rows.where(F.col("requester_name_norm").isNotNull() & ~F.col("__staff")).select(
         "ticket_id", F.concat(F.lit("n:"), F.col("requester_name_norm")).alias("key")
     )
+    edges = by_email.unionByName(by_name)
     # Tickets with no usable key still form a component of their own.
-    alone = rows.select("ticket_id", F.concat(F.lit("t:"), F.col("ticket_id").cast("string")).alias("key"))
-    edges = by_email.unionByName(by_name).unionByName(alone)
-    comp = connected_components(edges, "ticket_id", "key")
+    comp = connected_components(edges, "ticket_id", "key", nodes=rows.select("ticket_id"))
     sizes = comp.groupBy(F.col("component").alias("__c")).agg(F.count(F.lit(1)).alias("identity_size"))
     return comp.join(sizes, F.col("component") == F.col("__c"), "inner").select(
         "ticket_id", F.col("component").alias("identity_id"), "identity_size"
