@@ -77,5 +77,5 @@ def test_count_stream_matches_latest_versions(spark, scratch):
         drop_file(part, src, f"batch-{i}", scratch)
     sink, ckpt = os.path.join(scratch, "sink"), os.path.join(scratch, "ckpt")
     exports.run_count_stream(spark, src, sink, ckpt, max_files_per_trigger=1)
-    got = {(r.ticket_month, r.status, r.tickets) for r in exports.latest_counts(spark, sink).collect()}
+    got = {(r.ticket_month, r.status, r.tickets) for r in exports.latest_counts(spark, sink, ckpt).collect()}
     assert got == want

@@ -20,7 +20,7 @@ from ticketscope.plans.model import ONE_PER_TICKET, SupportModel
 from ticketscope.plans.model import build_support_model as _build
 from ticketscope.sources import ingest
 from ticketscope.sources.readers import load_sources, read_source, table_path
-from ticketscope.sources.writers import new_work_dir
+from ticketscope.sources.writers import new_work_dir, read_table, write_new
 from ticketscope.sources.writers import replace_table as _replace
 from ticketscope.streaming import exports
 
@@ -36,7 +36,7 @@ def shared_model(spark: SparkSession, source_dir: str) -> SupportModel:
 
 def _stored(spark: SparkSession, df: DataFrame, label: str) -> DataFrame:
     path = new_work_dir(spark, label)
-    _replace(df, path)
+    write_new(df, path)
     return spark.read.parquet(path)
 
 
@@ -354,8 +354,8 @@ def validate_ticket_export(spark, source_dir):
     raw = read_source(spark, source_dir, "helpdesk_tickets")
     clean, quarantine, failures = quality.validate_ticket_export(raw)
     base = new_work_dir(spark, "validated-export")
-    _replace(clean, f"{base}/clean")
-    _replace(quarantine, f"{base}/quarantine")
+    write_new(clean, f"{base}/clean")
+    write_new(quarantine, f"{base}/quarantine")
     stored = spark.read.parquet(f"{base}/quarantine")
     return stored.select("ticket_id", "updated_at", F.explode("reasons").alias("check_name"))
 
@@ -400,7 +400,7 @@ def stream_ticket_counts(spark, source_dir):
     exports.run_count_stream(
         spark, table_path(source_dir, "helpdesk_tickets"), f"{base}/sink", f"{base}/checkpoint"
     )
-    return exports.latest_counts(spark, f"{base}/sink")
+    return exports.latest_counts(spark, f"{base}/sink", f"{base}/checkpoint")
 
 
 # ---- relational building blocks of the model ------------------------------------------
@@ -417,7 +417,7 @@ def replace_table(spark, source_dir):
     staged = model(spark, source_dir).tickets
     _replace(staged, path)
     _replace(staged, path)
-    return spark.read.parquet(path)
+    return read_table(spark, path)
 
 
 def project(spark, source_dir):

@@ -11,10 +11,9 @@ from __future__ import annotations
 from collections.abc import Iterable
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from ticketscope.operators.resolution import latest_rows
-from ticketscope.sources.writers import replace_table
+from ticketscope.sources.writers import current_version, read_table, replace_table
 
 
 def merge_ticket_versions(*frames: DataFrame) -> DataFrame:
@@ -29,22 +28,24 @@ def merge_ticket_versions(*frames: DataFrame) -> DataFrame:
     return latest_rows(union).select(*cols)
 
 
-def upsert_batch(current: DataFrame | None, batch: DataFrame, target_path: str) -> DataFrame:
-    """Merge `batch` into `current` and write the result as the new table version.
+def upsert_batch(batch: DataFrame, table_path: str) -> DataFrame:
+    """Merge `batch` into the current-ticket table at `table_path` (a new version).
 
-    `target_path` must be a new location (tables are versioned by path): a job
-    may not overwrite the files it is reading.  Returns the written table.
+    The merge reads the current version and writes the next one beside it, so
+    the job never overwrites what it reads.  Returns the new current table.
     """
+    spark = batch.sparkSession
+    current = read_table(spark, table_path) if current_version(spark, table_path) else None
     merged = merge_ticket_versions(current, batch) if current is not None else merge_ticket_versions(batch)
-    replace_table(merged, target_path)
-    return batch.sparkSession.read.parquet(target_path)
+    replace_table(merged, table_path)
+    return read_table(spark, table_path)
 
 
-def apply_batches(batches: Iterable[DataFrame], base_path: str) -> DataFrame:
-    """Apply batches in order, each to a fresh version folder under `base_path`."""
+def apply_batches(batches: Iterable[DataFrame], table_path: str) -> DataFrame:
+    """Apply batches in order to the current-ticket table at `table_path`."""
     current = None
-    for i, batch in enumerate(batches):
-        current = upsert_batch(current, batch, f"{base_path.rstrip('/')}/v{i:06d}")
+    for batch in batches:
+        current = upsert_batch(batch, table_path)
     if current is None:
         raise ValueError("no batches")
     return current

@@ -23,7 +23,7 @@ from ticketscope.operators import staging as stg
 from ticketscope.operators.resolution import Resolver, name_counts
 from ticketscope.plans import marts
 from ticketscope.sources.readers import LabelRule, Sources
-from ticketscope.sources.writers import new_work_dir, replace_table, write_and_reload
+from ticketscope.sources.writers import new_work_dir, read_table, replace_table, write_and_reload
 
 FAITHFUL = "faithful"
 ONE_PER_TICKET = "one_per_ticket"
@@ -213,8 +213,9 @@ def build_support_model(
 ) -> DataFrame:
     """Rebuild all eleven tables under `output_dir`; return (table_name, row_count).
 
-    Each table is replaced as a whole, so a rerun after a stop midway leaves the
-    same eleven tables.  The resolved tickets are written once and read back, so
+    Each table gets a new version that replaces the previous one for readers
+    (`read_table`); a stop midway leaves the earlier versions current, and a
+    rerun publishes the same eleven tables.  The resolved tickets are written once and read back, so
     the marts build on the stored copy instead of recomputing the resolution.
     Row counts are read from the written tables.
     """
@@ -237,14 +238,14 @@ def build_support_model(
     for name, df in staged.items():
         replace_table(df, path(name))
 
-    stored = model.with_resolved(spark.read.parquet(path("int_resolved_tickets")))
+    stored = model.with_resolved(read_table(spark, path("int_resolved_tickets")))
     replace_table(stored.investor_summary, path("mart_investor_summary"))
     replace_table(stored.volume_vs_closes, path("mart_volume_vs_closes"))
     replace_table(stored.tags, path("mart_tags"))
 
     counts = None
     for name in MODEL_TABLES:
-        one = spark.read.parquet(path(name)).agg(F.count(F.lit(1)).alias("row_count"))
+        one = read_table(spark, path(name)).agg(F.count(F.lit(1)).alias("row_count"))
         one = one.select(F.lit(name).alias("table_name"), "row_count")
         counts = one if counts is None else counts.unionByName(one)
     return counts

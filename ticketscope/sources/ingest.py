@@ -1,8 +1,9 @@
 """Ingest jobs: load exports with declared schemas into raw tables.
 
 Loads never coerce: a file whose columns or types do not fit the declared
-schema fails with SchemaMismatchError before anything is written.  Raw tables
-are replaced as a whole, so repeating a load gives the same table.
+schema fails with SchemaMismatchError before anything is written.  Each load
+publishes a new version of the raw table (see `writers`), so repeating a load
+replaces the table's contents rather than appending to them.
 """
 
 from __future__ import annotations
@@ -12,7 +13,7 @@ from pyspark.sql import functions as F
 
 from ticketscope.sources.readers import read_csv_table, read_parquet_table, table_path
 from ticketscope.sources.schemas import HELPDESK_TICKETS, PLATFORM_TABLES, SOURCE_SCHEMAS
-from ticketscope.sources.writers import replace_table
+from ticketscope.sources.writers import read_table, replace_table
 
 
 def load_export(
@@ -32,7 +33,7 @@ def ingest_helpdesk_export(
     """Load the ticket export unchanged into the raw ticket table; return the table."""
     df = load_export(spark, export_path, HELPDESK_TICKETS, fmt)
     replace_table(df, raw_table_path)
-    return spark.read.parquet(raw_table_path)
+    return read_table(spark, raw_table_path)
 
 
 def ingest_platform_tables(spark: SparkSession, source_dir: str, raw_dir: str) -> DataFrame:
@@ -43,7 +44,7 @@ def ingest_platform_tables(spark: SparkSession, source_dir: str, raw_dir: str) -
         target = f"{raw_dir.rstrip('/')}/{name}"
         replace_table(df, target)
         read = df.select(F.count(F.lit(1))).scalar()
-        written = spark.read.parquet(target).select(F.count(F.lit(1))).scalar()
+        written = read_table(spark, target).select(F.count(F.lit(1))).scalar()
         row = spark.range(1).select(
             F.lit(name).alias("table_name"), read.alias("rows_read"), written.alias("rows_written")
         )

@@ -1,7 +1,14 @@
 """Table sinks and the shared work folder.
 
-Tables are Parquet folders replaced as a whole (`mode("overwrite")`), so a rerun
-after a stop midway rebuilds the same table instead of appending.
+A table is a folder holding versions.  `replace_table` writes the new contents
+as a fresh hidden version folder (`_version=<time>-<id>`) and never deletes
+anything; `read_table` reads the newest version whose write completed (Spark
+marks a finished write with `_SUCCESS`).  So replacing a table is atomic for
+readers, a job stopped midway leaves the previous version current, and a rerun
+publishes the same contents again.  Old versions stay until their owner removes
+them.
+
+`write_new` writes to a folder that must not exist yet (fresh work folders).
 
 The work folder for intermediate tables, checkpoints and stream state is the
 cluster's `spark.checkpoint.dir`, read from the session.  Only a local session
@@ -10,12 +17,14 @@ without one gets a fresh folder of its own.
 
 from __future__ import annotations
 
-import os
+import datetime as dt
 import tempfile
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
+VERSION_PREFIX = "_version="
+
 
 def checkpoint_dir(spark: SparkSession) -> str:
     """The session's checkpoint folder, shared by all executors.
@@ -45,28 +54,74 @@ def new_work_dir(spark: SparkSession, label: str) -> str:
     return f"{base.rstrip('/')}/ticketscope-{label}-{uuid.uuid4().hex[:12]}"
 
 
-def replace_table(df: DataFrame, path: str, partition_by: list[str] | None = None) -> None:
-    """Write `df` as Parquet at `path`, replacing any previous version."""
-    writer = df.write.mode("overwrite")
+def _fs(spark: SparkSession, path: str):
+    jvm = spark.sparkContext._jvm
+    jpath = jvm.org.apache.hadoop.fs.Path(path)
+    return jpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), jpath, jvm
+
+
+def path_exists(spark: SparkSession, path: str) -> bool:
+    """Whether `path` exists, on any Hadoop-compatible file system."""
+    fs, jpath, _ = _fs(spark, path)
+    return bool(fs.exists(jpath))
+
+
+def is_dir(spark: SparkSession, path: str) -> bool:
+    fs, jpath, _ = _fs(spark, path)
+    return bool(fs.getFileStatus(jpath).isDirectory())
+
+
+def write_new(df: DataFrame, path: str, partition_by: list[str] | None = None) -> None:
+    """Write `df` as Parquet into a folder that does not exist yet."""
+    writer = df.write.mode("errorifexists")
     if partition_by:
         writer = writer.partitionBy(*partition_by)
     writer.parquet(path)
 
 
+def _version_name() -> str:
+    stamp = dt.datetime.now(dt.timezone.utc).strftime("%Y%m%dT%H%M%S%f")
+    return f"{VERSION_PREFIX}{stamp}-{uuid.uuid4().hex[:8]}"
+
+
+def replace_table(df: DataFrame, path: str, partition_by: list[str] | None = None) -> str:
+    """Publish `df` as the new current version of the table at `path`.
+
+    Writes a new version folder and returns its location; nothing is deleted.
+    """
+    version = f"{path.rstrip('/')}/{_version_name()}"
+    write_new(df, version, partition_by)
+    return version
+
+
+def current_version(spark: SparkSession, path: str) -> str | None:
+    """Location of the newest completely written version of the table at `path`."""
+    fs, jpath, jvm = _fs(spark, path)
+    if not fs.exists(jpath):
+        return None
+    names = sorted(
+        (s.getPath().getName() for s in fs.listStatus(jpath) if s.isDirectory()),
+        reverse=True,
+    )
+    for name in names:
+        if name.startswith(VERSION_PREFIX) and fs.exists(jvm.org.apache.hadoop.fs.Path(jpath, f"{name}/_SUCCESS")):
+            return f"{path.rstrip('/')}/{name}"
+    return None
+
+
+def read_table(spark: SparkSession, path: str) -> DataFrame:
+    """The current version of the table at `path`."""
+    version = current_version(spark, path)
+    if version is None:
+        raise FileNotFoundError(f"no complete version of a table at {path}")
+    return spark.read.parquet(version)
+
+
 def write_and_reload(df: DataFrame, path: str, partition_by: list[str] | None = None) -> DataFrame:
-    """Materialise `df` at `path` and return a DataFrame reading it back.
+    """Materialise `df` in a new folder and return a DataFrame reading it back.
 
     Used to cut lineage and to share one result between several consumers
     without recomputing it.
     """
-    replace_table(df, path, partition_by)
+    write_new(df, path, partition_by)
     return df.sparkSession.read.parquet(path)
-
-
-def local_path(path: str) -> str:
-    """Strip a file: scheme so that local folders can be listed in tests."""
-    return path[len("file:") :] if path.startswith("file:") else path
-
-
-def exists(path: str) -> bool:
-    return os.path.exists(local_path(path))

@@ -5,23 +5,29 @@ files and micro-batches, any row order) and survive restarts through their
 checkpoints:
 
 * `run_export_stream` keeps the current-ticket table.  Each micro-batch
-  reduces its rows to the latest version per ticket and writes them to its own
-  `batch_id=N` folder of a version log (overwritten, never appended, if the
-  batch is replayed after a failure).  The current table is the
-  last-writer-wins merge of the log (`current_tickets`), which is order-free
-  and idempotent, so late rows never overwrite newer ones; `compact_log`
-  folds the log into one snapshot.
+  reduces its rows to the latest version per ticket and writes them to a new
+  folder of a version log.  The current table is the last-writer-wins merge of
+  the log (`current_tickets`), which is order-free and idempotent: late rows
+  never overwrite newer ones, and a batch replayed after a failure only adds
+  copies the merge collapses.  `compact_log` folds the log into one snapshot.
 * `run_count_stream` keeps ticket counts per (creation month, status) over the
   latest version of each ticket.  Spark's state store holds each ticket's
   current cell (`applyInPandasWithState`, keyed by ticket_id); a newer version
   emits -1 for the old cell and +1 for the new one.  Each micro-batch folds its
-  deltas into the small counts table, written as version `batch_id=N` from
-  version N-1, so a replayed batch rewrites the same version.
+  deltas into the small counts table N-1 and publishes table N; a replayed
+  batch recomputes the same deltas from the same state and publishes the same
+  table again.
+
+Nothing is overwritten or deleted: outputs of one stream are keyed by a run id
+derived from its checkpoint folder, so a stream with a new checkpoint never
+touches another stream's output.
 """
 
 from __future__ import annotations
 
+import hashlib
 import sys
+import uuid
 from collections.abc import Iterator
 
 import pandas as pd
@@ -34,32 +40,17 @@ from pyspark.sql.types import LongType, StringType, StructField, StructType, Tim
 from ticketscope.functions import month_start
 from ticketscope.operators.resolution import latest_rows
 from ticketscope.sources.schemas import HELPDESK_TICKETS
-from ticketscope.sources.writers import replace_table
+from ticketscope.sources.writers import current_version, is_dir, read_table, replace_table, write_new
 
 TICKET_COLUMNS = [f.name for f in HELPDESK_TICKETS.fields]
 
 
-def path_exists(spark: SparkSession, path: str) -> bool:
-    """Whether `path` exists, on any Hadoop-compatible file system."""
-    jvm = spark.sparkContext._jvm
-    jpath = jvm.org.apache.hadoop.fs.Path(path)
-    fs = jpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    return bool(fs.exists(jpath))
-
-
-def _is_dir(spark: SparkSession, path: str) -> bool:
-    jvm = spark.sparkContext._jvm
-    jpath = jvm.org.apache.hadoop.fs.Path(path)
-    fs = jpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    return bool(fs.getFileStatus(jpath).isDirectory())
-
-
 def read_export_stream(spark: SparkSession, source: str, max_files_per_trigger: int | None = None) -> DataFrame:
     """File stream over an export folder (or a single export file)."""
     reader = spark.readStream.schema(HELPDESK_TICKETS)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    if not _is_dir(spark, source):
+    if not is_dir(spark, source):
         folder, _, name = source.rstrip("/").rpartition("/")
         return reader.option("pathGlobFilter", name).parquet(folder or ".")
     return reader.parquet(source)
@@ -77,13 +68,19 @@ def _run(writer, available_now: bool = True):
 # ---- current-ticket table ------------------------------------------------------
 
 
+def run_id(checkpoint: str) -> str:
+    """Stable id of one stream: the same across restarts from one checkpoint."""
+    return hashlib.sha1(checkpoint.rstrip("/").encode("utf-8")).hexdigest()[:16]
+
+
 def log_dir(sink_dir: str) -> str:
     return f"{sink_dir.rstrip('/')}/log"
 
 
-def write_versions(batch: DataFrame, batch_id: int, sink_dir: str) -> None:
-    """Write one micro-batch's latest row per ticket as log folder `batch_id`."""
-    replace_table(latest_rows(batch).select(*TICKET_COLUMNS), f"{log_dir(sink_dir)}/batch_id={batch_id}")
+def write_versions(batch: DataFrame, batch_id: int, sink_dir: str, run: str) -> None:
+    """Write one micro-batch's latest row per ticket to a new log folder."""
+    folder = f"{log_dir(sink_dir)}/run={run}/batch_id={batch_id}/attempt={uuid.uuid4().hex}"
+    write_new(latest_rows(batch).select(*TICKET_COLUMNS), folder)
 
 
 def current_tickets(spark: SparkSession, sink_dir: str) -> DataFrame:
@@ -95,7 +92,7 @@ def current_tickets(spark: SparkSession, sink_dir: str) -> DataFrame:
 def compact_log(spark: SparkSession, sink_dir: str, snapshot_path: str) -> DataFrame:
     """Fold the log into one snapshot table (one row per ticket)."""
     replace_table(current_tickets(spark, sink_dir), snapshot_path)
-    return spark.read.parquet(snapshot_path)
+    return read_table(spark, snapshot_path)
 
 
 def run_export_stream(
@@ -108,8 +105,9 @@ def run_export_stream(
 ):
     """Stream the export folder into the versioned current-ticket table."""
     stream = read_export_stream(spark, source, max_files_per_trigger)
+    run = run_id(checkpoint)
     writer = (
-        stream.writeStream.foreachBatch(lambda df, batch_id: write_versions(df, batch_id, sink_dir))
+        stream.writeStream.foreachBatch(lambda df, batch_id: write_versions(df, batch_id, sink_dir, run))
         .option("checkpointLocation", checkpoint)
     )
     return _run(writer, available_now)
@@ -156,40 +154,41 @@ def _cell_deltas(key: tuple, rows: Iterator[pd.DataFrame], state: GroupState) ->
     yield pd.DataFrame(out, columns=["ticket_month", "status", "delta"])
 
 
-def counts_dir(sink_dir: str) -> str:
-    return f"{sink_dir.rstrip('/')}/counts"
+def counts_dir(sink_dir: str, run: str) -> str:
+    return f"{sink_dir.rstrip('/')}/counts/run={run}"
 
 
 COUNT_COLUMNS = ("ticket_month", "status", "tickets")
 
-COUNT_SCHEMA = StructType(
-    [
-        StructField("ticket_month", TimestampNTZType()),
-        StructField("status", StringType()),
-        StructField("tickets", LongType()),
-    ]
-)
-
 
-def fold_deltas(spark: SparkSession, deltas: DataFrame, batch_id: int, sink_dir: str) -> None:
-    """Write counts version `batch_id` = version `batch_id - 1` plus this batch's deltas."""
-    base = counts_dir(sink_dir)
-    prev_path = f"{base}/batch_id={batch_id - 1}"
+def fold_deltas(spark: SparkSession, deltas: DataFrame, batch_id: int, sink_dir: str, run: str) -> None:
+    """Publish counts table `batch_id` = counts table `batch_id - 1` plus this batch's deltas."""
+    base = counts_dir(sink_dir, run)
     summed = deltas.groupBy("ticket_month", "status").agg(F.sum("delta").cast("long").alias("tickets"))
-    if batch_id > 0 and path_exists(spark, prev_path):
-        prev = spark.read.schema(COUNT_SCHEMA).parquet(prev_path).select(*COUNT_COLUMNS)
+    prev_path = f"{base}/batch_id={batch_id - 1}"
+    if batch_id > 0 and current_version(spark, prev_path):
+        prev = read_table(spark, prev_path).select(*COUNT_COLUMNS)
         summed = prev.unionByName(summed).groupBy("ticket_month", "status").agg(
             F.sum("tickets").cast("long").alias("tickets")
         )
     replace_table(summed.where(F.col("tickets") != 0), f"{base}/batch_id={batch_id}")
 
 
-def latest_counts(spark: SparkSession, sink_dir: str) -> DataFrame:
-    """The newest version of the counts table."""
-    schema = StructType(COUNT_SCHEMA.fields + [StructField("batch_id", LongType())])
-    all_versions = spark.read.schema(schema).parquet(counts_dir(sink_dir))
-    newest = all_versions.select(F.max("batch_id")).scalar()
-    return all_versions.where(F.col("batch_id") == newest).select(*COUNT_COLUMNS)
+def latest_counts(spark: SparkSession, sink_dir: str, checkpoint: str) -> DataFrame:
+    """The newest complete counts table of the stream with this checkpoint."""
+    base = counts_dir(sink_dir, run_id(checkpoint))
+    jvm = spark.sparkContext._jvm
+    jpath = jvm.org.apache.hadoop.fs.Path(base)
+    fs = jpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    ids = sorted(
+        (int(st.getPath().getName().split("=", 1)[1]) for st in fs.listStatus(jpath)
+         if st.getPath().getName().startswith("batch_id=")),
+        reverse=True,
+    )
+    for batch in ids:
+        if current_version(spark, f"{base}/batch_id={batch}"):
+            return read_table(spark, f"{base}/batch_id={batch}").select(*COUNT_COLUMNS)
+    raise FileNotFoundError(f"no counts written under {base}")
 
 
 def run_count_stream(
@@ -209,8 +208,9 @@ def run_count_stream(
     deltas = stream.groupBy("ticket_id").applyInPandasWithState(
         _cell_deltas, DELTA_SCHEMA, STATE_SCHEMA, "append", GroupStateTimeout.NoTimeout
     )
+    run = run_id(checkpoint)
     writer = (
-        deltas.writeStream.foreachBatch(lambda df, batch_id: fold_deltas(spark, df, batch_id, sink_dir))
+        deltas.writeStream.foreachBatch(lambda df, batch_id: fold_deltas(spark, df, batch_id, sink_dir, run))
         .option("checkpointLocation", checkpoint)
         .outputMode("append")
     )
