@@ -34,7 +34,7 @@ from __future__ import annotations
 
 from collections.abc import Callable, Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from ticketscope.functions import hour_boundaries, is_staff_email
@@ -326,13 +326,20 @@ def best_signature_match(sig_matches: DataFrame) -> DataFrame:
 def latest_rows(rows: DataFrame) -> DataFrame:
     """The export row with the greatest updated_at for each ticket_id.
 
-    Rows tied on (ticket_id, updated_at) are identical copies, so the pick is
-    unique.  A hash aggregate with map-side partial aggregation: no sort, and a
-    ticket exported many times never collects into one list.
+    The newest time per ticket is found with a narrow hash aggregate, the rows
+    carrying it are kept by a shuffled hash join on ticket_id, and the
+    identical copies that remain (rows tied on ticket_id and updated_at are
+    equal) are dropped by a hash distinct that reuses the join's partitioning.
+    The wide rows are shuffled once, by ticket_id, and never sorted; later
+    joins on ticket_id can reuse that partitioning.
     """
-    others = [c for c in rows.columns if c not in ("ticket_id",)]
-    packed = F.max_by(F.struct(*[F.col(c) for c in others]), F.col("updated_at")).alias("__row")
-    return rows.groupBy("ticket_id").agg(packed).select("ticket_id", "__row.*")
+    newest = rows.groupBy(F.col("ticket_id").alias("__t")).agg(F.max("updated_at").alias("__u"))
+    # ">=" against the maximum means "equal", but keeps the join keyed on
+    # ticket_id alone, so the result stays partitioned by ticket_id.
+    kept = rows.join(newest.hint("shuffle_hash"), F.col("ticket_id") == F.col("__t"), "inner").where(
+        F.col("updated_at") >= F.col("__u")
+    )
+    return kept.drop("__t", "__u").distinct()
 
 
 def finish_resolved(df: DataFrame) -> DataFrame:
