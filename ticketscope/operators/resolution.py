@@ -21,8 +21,8 @@ to attach them to their matches.
 
 Two modes:
 
-* `resolve_faithful` reproduces the original model exactly, including its row
-  multiplication: every match of every export row of a ticket is paired with
+* `resolve_faithful` is the model's standard attribution, row multiplication
+  included: every match of every export row of a ticket is paired with
   every export row of that ticket, tickets matching nothing are absent, and a
   shared name yields one row per investor holding it.
 * `resolve_one_per_ticket` keeps the latest export row of each ticket and gives

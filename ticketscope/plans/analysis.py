@@ -316,7 +316,9 @@ def partner_summary(resolved: DataFrame, partners: DataFrame) -> DataFrame:
     ).withColumnRenamed("partner_id", "__apid")
     par = partners.select("partner_id", "partner_name", "partner_type")
     joined = par.join(agg, F.col("partner_id") == F.col("__apid"), "full")
-    zero = lambda c: F.coalesce(F.col(c), F.lit(0).cast("long")).alias(c)
+    def zero(c: str) -> F.Column:
+        return F.coalesce(F.col(c), F.lit(0).cast("long")).alias(c)
+
     return joined.select(
         F.coalesce("partner_id", "__apid").alias("partner_id"),
         "partner_name",
