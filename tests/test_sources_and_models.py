@@ -75,3 +75,11 @@ def test_forecast_covers_the_horizon_without_negative_volume(spark):
     assert all(r.expected_tickets >= 0 for r in rows)
     partners = jobs.resolve_requesters_one_per_ticket(spark, source_dir).select("partner_id").distinct().count()
     assert len(rows) == 6 * partners
+
+
+def test_forecast_backtest_on_held_out_months(spark):
+    m = jobs.shared_model(spark, helpers.data_dir("sf0.01"))
+    r = forecast.forecast_backtest(m.resolved_one_per_ticket, m.closes, m.partners).first()
+    assert r.cells > 0
+    # the month index and close lift must beat the recent level alone
+    assert r.model_mae < r.naive_mae

@@ -31,6 +31,9 @@ def _monthly_closes(closes: DataFrame) -> DataFrame:
     ).agg(F.count(F.lit(1)).alias("closes"))
 
 
+MAX_CLOSE_BUCKET = 3
+
+
 def ticket_volume_forecast(
     resolved_one: DataFrame,
     closes: DataFrame,
@@ -43,9 +46,12 @@ def ticket_volume_forecast(
 
     level    = mean monthly tickets of the partner over the last `level_months`
                months of history (empty months count as zero);
-    lift     = extra tickets per scheduled (non-cancelled) close, relative to
-               the partner's level, estimated from history over all partners;
-    forecast = level * (1 + lift * scheduled closes in the month), at least 0.
+    lift     = how much busier months with 0, 1, 2 or 3+ scheduled
+               (non-cancelled) closes were than the partner's trailing level,
+               relative to months without closes, learned over all partners
+               (the window per partner holds one row per month);
+    season   = how busy each calendar month runs against the trailing level;
+    forecast = level * season of the month * lift for its number of closes.
 
     `cutoff` (a timestamp) ends the history early, for back-testing on
     held-out months.  A null partner is forecast like any other series.
@@ -55,43 +61,64 @@ def ticket_volume_forecast(
     last = history.select(F.max(month_start("created_at"))).scalar()
     first_level = F.add_months(F.to_date(last), -(level_months - 1)).cast("timestamp_ntz")
     overall = monthly.groupBy("partner_id").agg(
-        (F.sum("tickets") / (F.months_between(last, F.min("month")) + 1)).alias("mean_all"),
         F.sum(F.when(F.col("month") >= first_level, F.col("tickets")).otherwise(0)).alias("recent"),
     ).withColumn("level", F.col("recent") / F.lit(level_months))
 
     close_cells = _monthly_closes(closes)
-    joined = monthly.join(close_cells, ["month", "partner_id"], "left").join(
-        overall.select("partner_id", "mean_all"), "partner_id"
-    )
+    # Lift table: a month's tickets relative to the partner's own trailing level
+    # (the `level_months` before it, empty months as zero), averaged per number
+    # of closes in the month (0, 1, 2, 3 or more) and divided by the average of
+    # months without closes.  Comparing with the trailing level keeps the growth
+    # of ticket volume over time out of the close effect; the table has at most
+    # four rows.
+    idx = (F.year("month") * 12 + F.month("month")).cast("long")
+    trail = Window.partitionBy("partner_id").orderBy("__idx").rangeBetween(-level_months, -1)
+    joined = monthly.join(close_cells, ["month", "partner_id"], "left").withColumn("__idx", idx)
     rel = joined.select(
-        (F.col("tickets") / F.col("mean_all")).alias("rel"), F.coalesce(F.col("closes"), F.lit(0)).alias("closes")
+        F.col("tickets").cast("double").alias("tickets"),
+        (F.sum("tickets").over(trail) / F.lit(level_months)).alias("lvl"),
+        F.month("month").alias("moy"),
+        F.least(F.coalesce(F.col("closes"), F.lit(0)), F.lit(MAX_CLOSE_BUCKET)).alias("bucket"),
+    ).where(F.col("lvl") > 0)
+    # Ratios of sums, so that busy partners weigh by their volume and a series
+    # with a handful of tickets cannot swing the estimate.
+    # Calendar-month index (12 rows): how busy each month of the year runs
+    # against the trailing level; the close lift is measured after removing it.
+    overall_ratio = rel.select(F.sum("tickets") / F.sum("lvl")).scalar()
+    season = rel.groupBy("moy").agg(
+        F.coalesce(F.try_divide(F.sum("tickets") / F.sum("lvl"), overall_ratio), F.lit(1.0)).alias("season")
     )
-    with_c = rel.where(F.col("closes") > 0)
-    lift = F.coalesce(
-        F.try_divide(
-            with_c.select(F.avg("rel")).scalar() - rel.where(F.col("closes") == 0).select(F.avg("rel")).scalar(),
-            with_c.select(F.avg("closes")).scalar(),
-        ),
-        F.lit(0.0),
+    deseason = rel.join(F.broadcast(season), "moy").withColumn("lvl", F.col("lvl") * F.col("season"))
+    base = deseason.where(F.col("bucket") == 0).select(F.sum("tickets") / F.sum("lvl")).scalar()
+    lift = deseason.groupBy("bucket").agg(
+        F.coalesce(F.try_divide(F.sum("tickets") / F.sum("lvl"), base), F.lit(1.0)).alias("lift")
     )
+
     months = overall.select(
         "partner_id",
         "level",
         F.explode(F.sequence(F.lit(1), F.lit(horizon))).alias("step"),
     ).withColumn("forecast_month", F.add_months(F.to_date(F.lit(last)), F.col("step")).cast("timestamp_ntz"))
-    fut = months.join(
-        close_cells.withColumnRenamed("month", "forecast_month"), ["forecast_month", "partner_id"], "left"
-    ).withColumn("scheduled_closes", F.coalesce(F.col("closes"), F.lit(0)).cast("long"))
+    fut = (
+        months.join(close_cells.withColumnRenamed("month", "forecast_month"), ["forecast_month", "partner_id"], "left")
+        .withColumn("scheduled_closes", F.coalesce(F.col("closes"), F.lit(0)).cast("long"))
+        .withColumn("bucket", F.least(F.col("scheduled_closes"), F.lit(MAX_CLOSE_BUCKET)))
+        .withColumn("moy", F.month("forecast_month"))
+        .join(F.broadcast(lift), "bucket", "left")
+        .join(F.broadcast(season), "moy", "left")
+    )
     par = partners.select(F.col("partner_id").alias("__pid"), "partner_name")
-    expected = F.greatest(F.col("level") * (1 + lift * F.col("scheduled_closes")), F.lit(0.0))
+    factor = F.coalesce(F.col("lift"), F.lit(1.0))
+    seasonal = F.coalesce(F.col("season"), F.lit(1.0))
     return fut.join(par, F.col("partner_id") == F.col("__pid"), "left").select(
         "forecast_month",
         "partner_id",
         "partner_name",
         F.col("level").cast("double").alias("baseline_tickets"),
         "scheduled_closes",
-        lift.cast("double").alias("close_lift"),
-        expected.cast("double").alias("expected_tickets"),
+        seasonal.cast("double").alias("month_index"),
+        factor.cast("double").alias("close_lift"),
+        F.greatest(F.col("level") * seasonal * factor, F.lit(0.0)).cast("double").alias("expected_tickets"),
     )
 
 
@@ -206,3 +233,33 @@ def label_model_holdout_accuracy(resolved_one: DataFrame, folds: int = 5) -> Dat
             "accuracy"
         ),
     )
+
+
+def forecast_backtest(resolved_one: DataFrame, closes: DataFrame, partners: DataFrame, horizon: int = 6) -> DataFrame:
+    """Hold out the last `horizon` months, forecast them from the rest, and score.
+
+    Returns one row: mean absolute error of the forecast and of the naive
+    baseline (the partner's recent level, no close effect) over every held-out
+    partner-month, empty months counted as zero tickets.
+    """
+    last = resolved_one.select(F.max(month_start("created_at"))).scalar()
+    cutoff = F.add_months(F.to_date(last), -(horizon - 1)).cast("timestamp_ntz")
+    fc = ticket_volume_forecast(resolved_one, closes, partners, horizon=horizon, cutoff=cutoff)
+    actual = _monthly_counts(resolved_one.where(F.col("created_at") >= cutoff)).select(
+        F.col("month").alias("__m"), F.col("partner_id").alias("__p"), "tickets"
+    )
+    joined = fc.join(
+        actual,
+        (F.col("forecast_month") == F.col("__m")) & F.col("partner_id").eqNullSafe(F.col("__p")),
+        "left",
+    ).select(
+        "forecast_month",
+        "expected_tickets",
+        "baseline_tickets",
+        F.coalesce(F.col("tickets"), F.lit(0)).cast("double").alias("actual"),
+    )
+    return joined.agg(
+        F.count(F.lit(1)).alias("cells"),
+        F.avg(F.abs(F.col("expected_tickets") - F.col("actual"))).alias("model_mae"),
+        F.avg(F.abs(F.col("baseline_tickets") - F.col("actual"))).alias("naive_mae"),
+    )
