@@ -38,18 +38,22 @@ for _byte in [*range(48, 58), *range(97, 123), *range(128, 256)]:
 LETTER[65:91] = LETTER[97:123]
 
 
-def word_hashes(data: np.ndarray, edges: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """(hashes, word_edges): a 64-bit hash of each word, and where each text's words begin and end."""
-    value = LETTER[data]
+def word_spans(data: np.ndarray, edges: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Where each word begins and ends, in bytes; no word reaches over two texts."""
     inside = np.zeros(len(data) + 2, bool)
-    inside[1:-1] = value != 0
+    inside[1:-1] = LETTER[data] != 0
     change = inside[1:] != inside[:-1]
     begins, ends = np.flatnonzero(change & inside[1:]), np.flatnonzero(change & inside[:-1])
-    # Words never reach over two texts: cut those that an edge would join.
     cuts = edges[1:-1]
     cuts = np.unique(cuts[(cuts > 0) & (cuts < len(data))])
     cuts = cuts[inside[cuts] & inside[cuts + 1]]
-    begins, ends = np.sort(np.concatenate([begins, cuts])), np.sort(np.concatenate([ends, cuts]))
+    return np.sort(np.concatenate([begins, cuts])), np.sort(np.concatenate([ends, cuts]))
+
+
+def word_hashes(data: np.ndarray, edges: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """(hashes, word_edges): a 64-bit hash of each word, and where each text's words begin and end."""
+    value = LETTER[data]
+    begins, ends = word_spans(data, edges)
     # Horner's rule over all words at once, one character position at a time.
     hashes, length = np.zeros(len(begins), np.uint64), ends - begins
     order = np.argsort(length, kind="stable")

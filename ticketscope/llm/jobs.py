@@ -2,10 +2,23 @@
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ticketscope.llm import decontaminate, exact_copies, language, mixture, simhash
+from ticketscope.llm import (
+    decontaminate,
+    exact_copies,
+    language,
+    licenses,
+    main_text,
+    mixture,
+    simhash,
+    surrogates,
+    token_counts,
+    toxicity,
+)
 
 
 def _read(spark: SparkSession, source_dir: str, table: str, *columns: str) -> DataFrame:
@@ -54,3 +67,41 @@ def benchmark_overlap(spark: SparkSession, source_dir: str) -> DataFrame:
         F.sha2(F.concat_ws(",", "items"), 256).alias("items_sha256"),
         decontaminate.is_contaminated().alias("contaminated"),
     )
+
+
+def toxic_documents(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Toxicity score of each document; a third of the documents is held out from learning."""
+    docs = _read(spark, source_dir, "documents", "doc_id", "text")
+    score = toxicity.scorer(*toxicity.fit(docs, _read(spark, source_dir, "labels", "doc_id", "toxic")))
+    return docs.select("doc_id", language.held_out().alias("held_out"), score("text").alias("score")).select(
+        "doc_id", "held_out", "score", (F.col("score") >= 0.7).cast("int").alias("predicted")
+    )
+
+
+def page_texts(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Main text of each web page and its length in characters."""
+    found = main_text.extract_main_text(_read(spark, source_dir, "pages", "page_id", "url", "html"))
+    return found.select("doc.page_id", "doc.url", "text", F.length("text").cast("long").alias("n_chars"))
+
+
+def section_tokens(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Tokens of each document and of each of its lines, with the vocabulary in TOKENIZER_DIR."""
+    vocabulary = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.tiktoken")
+    found = token_counts.count_tokens(_read(spark, source_dir, "documents", "doc_id", "text"), vocabulary)
+    return found.select("doc.doc_id", "n_tokens", "sections")
+
+
+def license_notices(spark: SparkSession, source_dir: str) -> DataFrame:
+    """License notices of each document."""
+    found = licenses.find_licenses(_read(spark, source_dir, "documents", "doc_id", "text"))
+    return found.select("doc.doc_id", "licenses")
+
+
+def pseudonymised_documents(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Each document with surrogates in place of personal data.
+
+    The key comes from SURROGATE_KEY; without it, surrogates are the same for everyone who runs this.
+    """
+    key = os.environ.get("SURROGATE_KEY", "unkeyed").encode()
+    found = surrogates.replace_personal_data(_read(spark, source_dir, "documents", "doc_id", "text"), key)
+    return found.select("doc.doc_id", F.col("safe_text").alias("text"), "n_replaced")
