@@ -10,6 +10,7 @@ from __future__ import annotations
 
 from bisect import bisect_left
 from collections import Counter
+from math import ceil
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -93,65 +94,46 @@ def align(template: list[bytes], text: list[bytes]) -> list[tuple[int, int]]:
     return sorted(found)
 
 
-def _regions(template: list[bytes], text: list[bytes]) -> list[tuple[int, int]]:
-    """Parts of the text that may hold the notice: each occurrence of the template's rarest word there."""
-    counts = Counter(w for w in text if w in set(template))
-    if not counts:
-        return []
-    regions = []
-    # A notice may miss a fifth of its words, so every word that such a loss cannot remove is tried.
-    missing = int(len(template) * (1 - COVERAGE))
-    rare = sorted(set(template), key=lambda w: (counts[w], w))
-    rare = [w for w in rare if counts[w]][: missing + 1]
-    for i, word in enumerate(text):
-        if word in rare:
-            regions.append((max(0, i - 2 * len(template)), min(len(text), i + 2 * len(template))))
-    return regions
-
-
-def coverage(template: list[bytes], text: list[bytes]) -> tuple[float, int]:
-    """(share of the template's words found in order, position in the text) of the best place."""
-    best, done = (0.0, -1), -1
-    for start, end in _regions(template, text):
-        if start < done:
-            continue
-        found = align(template, text[start:end])
-        # Words far from the others are not part of the notice.
-        runs = [[found[0]]] if found else []
-        for pair, after in zip(found, found[1:]):
-            if after[1] - pair[1] > max(4, len(template) // 4):
-                runs.append([])
-            runs[-1].append(after)
-        for run in runs:
-            best = max(best, (len(run) / len(template), start + run[0][1]), key=lambda x: x[0])
-        if best[0] == 1:
-            break
-        done = start + len(template) // 2
-    return best
+def notices(template: list[bytes], text: list[bytes]) -> list[tuple[int, int, int]]:
+    """(aligned words, start, end) of each place in the text that has COVERAGE of the template."""
+    first = {word: i for i, word in reversed(list(enumerate(template)))}
+    counts = Counter(w for w in text if w in first)
+    # So many words may be missing; of one word more, the rarest in the text, each notice has one.
+    missing = len(template) - ceil(COVERAGE * len(template))
+    rare = {w: first[w] for w in sorted(first, key=lambda w: (counts[w], first[w]))[: missing + 1]}
+    slack, found = 2 + len(template) // 4, []
+    for place in (i for i, w in enumerate(text) if w in rare):
+        start = max(0, place - rare[text[place]] - slack)
+        pairs = align(template, text[start : start + len(template) + 2 * slack])
+        if len(pairs) >= COVERAGE * len(template):
+            found.append((len(pairs), start + pairs[0][1], start + pairs[-1][1] + 1))
+    return found
+
+
+def scan_text(words: list[bytes], templates: list[tuple[str, list[bytes]]]) -> list[dict]:
+    """Notices in text order; of templates that fit the same place, the one with most words counts."""
+    distinct, hits = set(words), []
+    for name, template in templates:
+        # Without enough of the template's words anywhere, no place can reach the coverage.
+        if sum(w in distinct for w in template) >= COVERAGE * len(template):
+            hits += [(n, n / len(template), -start, end, name) for n, start, end in notices(template, words)]
+    kept: list[dict] = []
+    for _, share, start, end, name in sorted(hits, reverse=True):
+        if all(end <= other["word"] or other["end"] <= -start for other in kept):
+            kept.append({"license": name, "coverage": share, "word": -start, "end": end})
+    return sorted(kept, key=lambda hit: hit["word"])
 
 
 def find_licenses(docs: DataFrame, templates: dict[str, str] = TEMPLATES, text_col: str = "text") -> DataFrame:
-    """`doc` (the row as a struct) and its `licenses`: name, coverage and position of each notice.
+    """`doc` (the row as a struct) and its `licenses`: name, coverage, and the words where each notice begins and ends.
 
     A notice counts from a coverage of COVERAGE.  Null and empty texts have none.
     """
-    known = [(name, words_of(text), frozenset(words_of(text))) for name, text in templates.items()]
+    known = [(name, words_of(text)) for name, text in templates.items()]
 
-    @F.arrow_udf("array<struct<license:string,coverage:double,word:int>>")
+    @F.arrow_udf("array<struct<license:string,coverage:double,word:int,end:int>>")
     def scan(texts: pa.Array) -> pa.Array:
-        found = []
-        for text in texts:
-            words = words_of(text.as_py())
-            distinct, hits = set(words), []
-            for name, template, needed in known:
-                # Without enough of the template's words anywhere, no place can reach the coverage.
-                if len(template) - len(needed - distinct) < COVERAGE * len(template):
-                    continue
-                share, place = coverage(template, words)
-                if share >= COVERAGE:
-                    hits.append({"license": name, "coverage": share, "word": place})
-            found.append(hits)
-        kind = pa.list_(pa.struct([("license", pa.string()), ("coverage", pa.float64()), ("word", pa.int32())]))
-        return pa.array(found, kind)
+        fields = [("license", pa.string()), ("coverage", pa.float64()), ("word", pa.int32()), ("end", pa.int32())]
+        return pa.array([scan_text(words_of(t.as_py()), known) for t in texts], pa.list_(pa.struct(fields)))
 
     return docs.select(F.struct("*").alias("doc"), scan(text_col).alias("licenses"))

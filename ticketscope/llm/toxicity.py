@@ -20,7 +20,7 @@ from ticketscope.llm.buffers import pieces
 from ticketscope.llm.decontaminate import word_hashes, word_spans
 from ticketscope.llm.language import trained_rows
 
-FIT_TEXTS = 10_000  # labelled texts to learn from, at most
+FIT_TEXTS = 20_000  # labelled texts to learn from, at most
 EVIDENCE = 12.0  # log-likelihood ratio from which a word counts as an insult
 
 # Words that set the scene, in English, German, French and Spanish.
