@@ -52,7 +52,8 @@ def links_within(values: np.ndarray, max_bits: int) -> tuple[np.ndarray, np.ndar
     Searches outwards from one value at a time; a value that was reached is not compared again, so a
     dense file of n values gives n - 1 links at most.
     """
-    left, start, end = values.copy(), [], []
+    # Bits are counted on unsigned numbers: of a negative one, NumPy counts those of its absolute value.
+    left, start, end = values.view(np.uint64), [], []
     while len(left) > 1:
         queue, left = [left[0]], left[1:]
         while queue and len(left):
@@ -62,11 +63,11 @@ def links_within(values: np.ndarray, max_bits: int) -> tuple[np.ndarray, np.ndar
             if len(found):
                 left = left[~near]
                 queue.extend(found)
-                start.append(np.full(len(found), value))
+                start.append(np.full(len(found), value, np.uint64))
                 end.append(found)
     if not start:
         return np.empty(0, values.dtype), np.empty(0, values.dtype)
-    return np.concatenate(start), np.concatenate(end)
+    return np.concatenate(start).view(values.dtype), np.concatenate(end).view(values.dtype)
 
 
 def block_masks(max_bits: int) -> list[int]:
