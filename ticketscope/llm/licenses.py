@@ -101,7 +101,7 @@ def notices(template: list[bytes], text: list[bytes]) -> list[tuple[int, int, in
     # So many words may be missing; of one word more, the rarest in the text, each notice has one.
     missing = len(template) - ceil(COVERAGE * len(template))
     rare = {w: first[w] for w in sorted(first, key=lambda w: (counts[w], first[w]))[: missing + 1]}
-    slack, found = 2 + len(template) // 4, []
+    slack, found = 1 + len(template) // 4, []
     for place in (i for i, w in enumerate(text) if w in rare):
         start = max(0, place - rare[text[place]] - slack)
         pairs = align(template, text[start : start + len(template) + 2 * slack])
