@@ -1,8 +1,8 @@
-"""Join helpers: null-key salting and size-checked broadcasts."""
+"""Null-key salting of left joins."""
 
 from pyspark.sql import functions as F
 
-from ticketscope.operators.joins import bounded_broadcast, left_join_spread
+from ticketscope.operators.joins import left_join_spread
 
 
 def test_left_join_spread_equals_plain_left_join(spark):
@@ -16,16 +16,3 @@ def test_left_join_spread_equals_plain_left_join(spark):
     got = left_join_spread(left, right, "k", "rk", ["row_id"]).select("row_id", "k", "v")
     want = left.join(right, F.col("k") == F.col("rk"), "left").select("row_id", "k", "v")
     assert sorted(map(tuple, got.collect())) == sorted(map(tuple, want.collect()))
-
-
-def _plan(df):
-    return df._jdf.queryExecution().executedPlan().toString()
-
-
-def test_bounded_broadcast_hints_only_small_sides(spark):
-    big = spark.range(10_000).withColumnRenamed("id", "k")
-    small = spark.range(10).withColumnRenamed("id", "k2")
-    hinted = big.join(bounded_broadcast(small, max_rows=100), F.col("k") == F.col("k2"))
-    assert "BroadcastHashJoin" in _plan(hinted)
-    not_hinted = bounded_broadcast(big, max_rows=100)
-    assert "ResolvedHint" not in not_hinted._jdf.queryExecution().analyzed().toString()

@@ -118,3 +118,59 @@ def test_marts_add_up(model):
 def test_one_per_ticket_model_counts_each_ticket_once(model):
     one = SupportModel(model.sources, mode=ONE_PER_TICKET)
     assert one.volume_vs_closes.agg(F.sum("total_tickets")).first()[0] == 10
+
+
+def rows(df, *columns):
+    return sorted((tuple(r) for r in df.select(*columns).collect()), key=repr)
+
+
+def test_each_kind_of_match(model):
+    def matches(kind, *columns):
+        return rows(model.resolver.match_rows(kind), "ticket_id", *columns)
+
+    # The investor without an entity (ticket 7) does not match.
+    assert matches("investor", "investor_id", "partner_id") == [(1, "I1", "P1"), (8, "I6", "P1")]
+    assert matches("rm", "rm_id", "partner_id") == [(2, "R1", "P2"), (8, "R2", "P1")]
+    assert matches("internal_staff", "partner_id") == [(3, "P1")]
+    assert matches("personal_email_investor_match", "investor_id", "is_ambiguous_match") == [
+        (4, "I2", False), (5, None, True), (5, None, True), (9, "I2", False), (9, "I2", False),
+    ]
+
+
+def test_label_map_by_hand(model):
+    columns = ("partner_label", "canonical_partner_name", "partner_id", "is_unrecognised_label")
+    assert rows(model.label_map, *columns) == [
+        ("alpha team", "Alpha Capital", "P1", False), ("alpha", "Alpha Capital", "P1", False),
+    ]
+
+
+def test_investor_summary_by_hand(model):
+    columns = ("investor_id", "partner_name", "total_tickets", "tickets_open", "tickets_resolved_closed",
+               "tickets_high", "avg_resolution_hours", "max_resolution_hours", "has_no_tickets")
+    # I2 raised ticket 4 and ticket 9, whose two exports count four times.
+    assert rows(model.investor_summary, *columns) == [
+        ("I1", "Alpha Capital", 1, 1, 0, 1, None, None, False),
+        ("I2", "Alpha Capital", 5, 3, 2, 5, 24.0, 24, False),
+        ("I3", "Alpha Capital", 0, 0, 0, 0, None, None, True),
+        ("I4", "Beta Bank", 0, 0, 0, 0, None, None, True),
+        ("I6", "Alpha Capital", 1, 1, 0, 1, None, None, False),
+    ]
+
+
+def test_volume_by_hand(model):
+    columns = ("ticket_month", "partner_name", "total_tickets", "tickets_from_rms", "tickets_from_internal",
+               "tickets_still_open", "avg_resolution_hours", "closes_in_month", "total_aum_closing_gbp",
+               "upcoming_closes", "funds_with_closes")
+    january = dt.datetime(2024, 1, 1)
+    assert rows(model.volume_vs_closes, *columns) == [
+        (january, "Alpha Capital", 11, 1, 1, 9, 24.0, 1, 100, 1, "Fund A"),
+        (january, "Beta Bank", 1, 1, 0, 1, None, 0, 0, 0, None),
+    ]
+
+
+def test_tags_by_hand(model):
+    # One tag for each of the twelve resolved rows.
+    counts = model.tags.groupBy("ticket_id", "tag").count()
+    assert rows(counts, "ticket_id", "tag", "count") == [
+        (1, "kyc", 1), (2, "kyc", 1), (3, "kyc", 1), (4, "kyc", 1), (5, "kyc", 2), (8, "kyc", 2), (9, "kyc", 4),
+    ]

@@ -18,14 +18,29 @@ def test_ingest_refuses_a_schema_mismatch(spark, scratch):
     bad = os.path.join(scratch, "bad.parquet")
     spark.createDataFrame([(1, "x")], "ticket_id int, requester_email string").write.parquet(bad)
     with pytest.raises(SchemaMismatchError):
-        ingest.ingest_helpdesk_export(spark, bad, os.path.join(scratch, "raw"))
+        ingest.ingest_helpdesk_export(spark, bad)
+
+
+@pytest.mark.parametrize("change", ["missing", "extra", "mistyped"])
+def test_one_bad_file_in_a_folder_fails_the_load(spark, scratch, change):
+    good = spark.read.parquet(os.path.join(helpers.data_dir("odd"), "helpdesk_tickets.parquet"))
+    bad = {
+        "missing": good.drop("tags"),
+        "extra": good.withColumn("more", F.lit(1)),
+        "mistyped": good.withColumn("ticket_id", F.col("ticket_id").cast("string")),
+    }[change]
+    folder = os.path.join(scratch, "export")
+    good.write.parquet(folder)
+    bad.write.mode("append").parquet(folder)
+    with pytest.raises(SchemaMismatchError):
+        ingest.load_export(spark, folder)
 
 
 def test_ingest_keeps_rows_and_empty_strings(spark, scratch):
     source = os.path.join(helpers.data_dir("odd"), "helpdesk_tickets.parquet")
-    out = os.path.join(scratch, "raw")
-    first = ingest.ingest_helpdesk_export(spark, source, out).count()
-    again = ingest.ingest_helpdesk_export(spark, source, out)  # replaces, not appends
+    first = ingest.ingest_helpdesk_export(spark, source).count()
+    ingest.ingest_helpdesk_export(spark, source)
+    again = spark.table("raw_tickets")  # replaced, not appended to
     raw = spark.read.parquet(source)
     assert first == again.count() == raw.count()
     assert again.where(F.col("tags") == "").count() == raw.where(F.col("tags") == "").count()
@@ -48,9 +63,9 @@ def test_csv_export_round_trip(spark, scratch):
 
 def test_build_support_model_is_repeatable(spark, scratch):
     sources = load_sources(spark, helpers.data_dir("sf0.001"))
-    out = os.path.join(scratch, "model")
-    first = {r.table_name: r.row_count for r in build_support_model(sources, out).collect()}
-    second = {r.table_name: r.row_count for r in build_support_model(sources, out).collect()}
+    first = {r.table_name: r.row_count for r in build_support_model(sources).collect()}
+    build_support_model(sources)
+    second = {name: spark.table(name).count() for name in MODEL_TABLES}
     assert set(first) == set(MODEL_TABLES)
     assert first == second
     assert first["int_resolved_tickets"] == jobs.resolve_requesters(spark, helpers.data_dir("sf0.001")).count()

@@ -9,7 +9,7 @@ import pandas as pd
 from pyspark.sql import functions as F
 
 import helpers
-from ticketscope.operators.versions import apply_batches, merge_ticket_versions
+from ticketscope.operators.versions import current_tickets, upsert_batch
 from ticketscope.sources.readers import read_source
 from ticketscope.streaming import exports
 
@@ -43,10 +43,12 @@ def drop_file(part, folder: str, name: str, scratch: str) -> None:
 def test_merge_is_order_free_and_idempotent(spark, scratch):
     raw = read_source(spark, helpers.data_dir("odd"), "helpdesk_tickets")
     want = brute_latest(raw.toPandas())
-    assert as_set(merge_ticket_versions(raw)) == want
     batches = split_export(raw, 3, seed=7)
     batches = batches + [batches[0]]  # re-applying a batch changes nothing
-    assert as_set(apply_batches(batches, os.path.join(scratch, "current"))) == want
+    table = os.path.join(scratch, "current")
+    for batch in batches:
+        upsert_batch(batch, table)
+    assert as_set(current_tickets(spark, table)) == want
 
 
 def test_export_stream_survives_restart(spark, scratch):
@@ -61,7 +63,7 @@ def test_export_stream_survives_restart(spark, scratch):
     for i, part in enumerate(parts[2:], start=2):
         drop_file(part, src, f"batch-{i}", scratch)
     exports.run_export_stream(spark, src, sink, ckpt, max_files_per_trigger=1)  # restart
-    assert as_set(exports.current_tickets(spark, sink)) == want
+    assert as_set(current_tickets(spark, sink)) == want
 
 
 def test_count_stream_matches_latest_versions(spark, scratch):
@@ -73,9 +75,9 @@ def test_count_stream_matches_latest_versions(spark, scratch):
     want = {(k[0].to_pydatetime(), k[1], int(v)) for k, v in counts.items()}
     src = os.path.join(scratch, "export")
     parts = split_export(raw, 3, seed=11)
-    for i, part in enumerate(parts):
+    table, ckpt = os.path.join(scratch, "table"), os.path.join(scratch, "ckpt")
+    for i, part in enumerate(parts):  # the stream stops after each file and is started again
         drop_file(part, src, f"batch-{i}", scratch)
-    sink, ckpt = os.path.join(scratch, "sink"), os.path.join(scratch, "ckpt")
-    exports.run_count_stream(spark, src, sink, ckpt, max_files_per_trigger=1)
-    got = {(r.ticket_month, r.status, r.tickets) for r in exports.latest_counts(spark, sink, ckpt).collect()}
+        exports.run_export_stream(spark, src, table, ckpt)
+    got = {(r.ticket_month, r.status, r.tickets) for r in exports.ticket_counts(spark, table).collect()}
     assert got == want

@@ -1,8 +1,7 @@
 """Runnable jobs: each takes (spark, source_dir) and returns a DataFrame.
 
 `source_dir` holds the source tables as `<name>.parquet`.  Jobs that store
-tables write them under a fresh folder in the session's checkpoint folder
-(`spark.checkpoint.dir`) and return the stored table read back.
+a table replace it in the session's catalog, under the name given in the job, and return it read back.
 """
 
 from __future__ import annotations
@@ -13,14 +12,14 @@ from pyspark.sql import functions as F
 from ticketscope.functions import is_staff_email
 from ticketscope.operators import components
 from ticketscope.operators.resolution import INVESTOR, MANAGER, NAME_MATCH, STAFF
-from ticketscope.operators.versions import merge_ticket_versions
+from ticketscope.operators.versions import current_tickets, upsert_batch
 from ticketscope.plans import analysis, forecast, quality
 from ticketscope.plans import building_blocks as blocks
 from ticketscope.plans.model import ONE_PER_TICKET, SupportModel
 from ticketscope.plans.model import build_support_model as _build
 from ticketscope.sources import ingest
 from ticketscope.sources.readers import load_sources, read_source, table_path
-from ticketscope.sources.writers import new_work_dir, read_table, write_new
+from ticketscope.sources.writers import new_work_dir, write_new
 from ticketscope.sources.writers import replace_table as _replace
 from ticketscope.streaming import exports
 
@@ -34,12 +33,6 @@ def shared_model(spark: SparkSession, source_dir: str) -> SupportModel:
     return model(spark, source_dir, store_resolved=True)
 
 
-def _stored(spark: SparkSession, df: DataFrame, label: str) -> DataFrame:
-    path = new_work_dir(spark, label)
-    write_new(df, path)
-    return spark.read.parquet(path)
-
-
 # ---- staging and intermediate ------------------------------------------------------
 
 
@@ -100,7 +93,7 @@ def match_name_fallback(spark, source_dir):
 
 def resolve_requesters(spark, source_dir):
     """Resolved tickets (faithful mode), stored for the marts and read back."""
-    return _stored(spark, model(spark, source_dir).resolved_faithful, "resolved-tickets")
+    return _replace(model(spark, source_dir).resolved_faithful, "int_resolved_tickets")
 
 
 def resolve_requesters_one_per_ticket(spark, source_dir):
@@ -115,7 +108,7 @@ def investor_ticket_metrics(spark, source_dir):
 
 
 def investor_summary(spark, source_dir):
-    return _stored(spark, model(spark, source_dir).investor_summary, "investor-summary")
+    return _replace(model(spark, source_dir).investor_summary, "mart_investor_summary")
 
 
 def monthly_tickets(spark, source_dir):
@@ -136,7 +129,7 @@ def pressure_flag(spark, source_dir):
 
 def volume_vs_closes(spark, source_dir):
     """The volume table, stored in month and partner-name order and read back."""
-    stored = _stored(spark, model(spark, source_dir).volume_vs_closes, "volume-vs-closes")
+    stored = _replace(model(spark, source_dir).volume_vs_closes, "mart_volume_vs_closes")
     return stored.orderBy(F.col("ticket_month").asc_nulls_last(), F.col("partner_name").asc_nulls_last())
 
 
@@ -145,11 +138,11 @@ def volume_vs_closes_one_per_ticket(spark, source_dir):
 
 
 def explode_tags(spark, source_dir):
-    return _stored(spark, model(spark, source_dir).tags, "tags")
+    return _replace(model(spark, source_dir).tags, "mart_tags")
 
 
 def build_support_model(spark, source_dir):
-    return _build(load_sources(spark, source_dir), new_work_dir(spark, "support-model"))
+    return _build(load_sources(spark, source_dir))
 
 
 # ---- analyses ---------------------------------------------------------------------------
@@ -191,6 +184,15 @@ def tickets_per_investor_by_partner(spark, source_dir):
     return analysis.tickets_per_investor_by_partner(model(spark, source_dir).investor_summary)
 
 
+def partner_capital_ranking(spark, source_dir):
+    m = model(spark, source_dir)
+    return analysis.partner_capital_ranking(m.closes, m.partners)
+
+
+def resolution_sla(spark, source_dir):
+    return analysis.resolution_sla(model(spark, source_dir).resolved_one_per_ticket)
+
+
 def top_capital_closes(spark, source_dir):
     return analysis.top_capital_closes(model(spark, source_dir).volume_cells)
 
@@ -372,35 +374,32 @@ def ticket_status_changes(spark, source_dir):
 
 
 def ingest_helpdesk_export(spark, source_dir):
-    return ingest.ingest_helpdesk_export(
-        spark, table_path(source_dir, "helpdesk_tickets"), new_work_dir(spark, "raw-tickets")
-    )
+    return ingest.ingest_helpdesk_export(spark, table_path(source_dir, "helpdesk_tickets"))
 
 
 def ingest_platform_tables(spark, source_dir):
-    return ingest.ingest_platform_tables(spark, source_dir, new_work_dir(spark, "raw-platform"))
+    return ingest.ingest_platform_tables(spark, source_dir)
 
 
 def merge_ticket_exports(spark, source_dir):
     """Upsert the export into a current-ticket table (latest update wins)."""
-    export = read_source(spark, source_dir, "helpdesk_tickets")
-    return _stored(spark, merge_ticket_versions(export), "current-tickets")
+    table = new_work_dir(spark, "current-tickets")
+    upsert_batch(read_source(spark, source_dir, "helpdesk_tickets"), table)
+    return current_tickets(spark, table)
 
 
-def stream_ticket_exports(spark, source_dir):
+def _stream(spark, source_dir):
     base = new_work_dir(spark, "ticket-stream")
-    exports.run_export_stream(
-        spark, table_path(source_dir, "helpdesk_tickets"), f"{base}/sink", f"{base}/checkpoint"
-    )
-    return exports.current_tickets(spark, f"{base}/sink")
+    exports.run_export_stream(spark, table_path(source_dir, "helpdesk_tickets"), f"{base}/table", f"{base}/checkpoint")
+    return f"{base}/table"
+
+
+def stream_ticket_exports(spark, source_dir):
+    return current_tickets(spark, _stream(spark, source_dir))
 
 
 def stream_ticket_counts(spark, source_dir):
-    base = new_work_dir(spark, "count-stream")
-    exports.run_count_stream(
-        spark, table_path(source_dir, "helpdesk_tickets"), f"{base}/sink", f"{base}/checkpoint"
-    )
-    return exports.latest_counts(spark, f"{base}/sink", f"{base}/checkpoint")
+    return _replace(exports.ticket_counts(spark, _stream(spark, source_dir)), "ticket_counts")
 
 
 # ---- relational building blocks of the model ------------------------------------------
@@ -412,12 +411,11 @@ def scan_table(spark, source_dir):
 
 
 def replace_table(spark, source_dir):
-    """Stage the tickets into a table twice at one path: the second write replaces the first."""
-    path = new_work_dir(spark, "replaced")
+    """Stage the tickets into a table twice: the second write replaces the first."""
     staged = model(spark, source_dir).tickets
-    _replace(staged, path)
-    _replace(staged, path)
-    return read_table(spark, path)
+    _replace(staged, "stg_tickets")
+    _replace(staged, "stg_tickets")
+    return spark.table("stg_tickets")
 
 
 def project(spark, source_dir):

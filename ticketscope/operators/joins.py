@@ -1,11 +1,7 @@
-"""Join helpers that keep shuffles balanced.
+"""Left joins that keep shuffles balanced.
 
-* `bounded_broadcast` broadcasts a side only after checking its row count; a
-  larger side is left to the planner (sort-merge, or a runtime broadcast by
-  adaptive execution once the real size is known).
-* `spread_null_keys` gives rows whose join key is null a deterministic salt, so
-  that a left join does not send every null-keyed row (which can never match)
-  to the one reducer that owns hash(null).
+`left_join_spread` gives rows whose join key is null a deterministic salt, so that they, which can never
+match, do not all go to the one reducer that owns hash(null).
 """
 
 from __future__ import annotations
@@ -13,22 +9,9 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-# Rows we are willing to ship to every executor for a hinted broadcast.
-BROADCAST_ROW_LIMIT = 1_000_000
-
 NULL_SALT_BUCKETS = 512
 
 
-def bounded_broadcast(df: DataFrame, max_rows: int = BROADCAST_ROW_LIMIT) -> DataFrame:
-    """`broadcast(df)` if it has at most `max_rows` rows, else `df` unchanged.
-
-    Meant for dimension tables that are small by construction (partners,
-    rules); the count runs once on the small side only.
-    """
-    n = df.limit(max_rows + 1).count()
-    return F.broadcast(df) if n <= max_rows else df
-
-
 def null_salt(key: Column, *salt_cols: Column) -> Column:
     """0 for non-null keys; 1..N, spread by a hash of `salt_cols`, for null keys.
 

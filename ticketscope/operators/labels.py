@@ -12,7 +12,6 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from ticketscope.operators.joins import bounded_broadcast
 from ticketscope.sources.readers import LabelRule
 
 
@@ -45,7 +44,7 @@ def normalise_labels(
     mapped = distinct_labels(staged_tickets).select(
         "partner_label", first_rule_match(F.col("partner_label"), rules).alias("canonical_partner_name")
     )
-    partners = bounded_broadcast(staged_partners.select(F.col("partner_name").alias("__pname"), "partner_id"))
+    partners = staged_partners.select(F.col("partner_name").alias("__pname"), "partner_id")
     return mapped.join(partners, F.col("canonical_partner_name") == F.col("__pname"), "left").select(
         "partner_label",
         "canonical_partner_name",

@@ -123,7 +123,7 @@ class Resolver:
     """Requester matching over staged tables.
 
     `tickets` is stage_tickets output (optionally with updated_at); the other
-    frames are the staged platform tables and the label map.
+    frames are the staged platform tables; `label_map` gives the label map when it is needed.
     """
 
     def __init__(
@@ -132,7 +132,7 @@ class Resolver:
         investors: DataFrame,
         entities: DataFrame,
         managers: DataFrame,
-        label_map: DataFrame,
+        label_map: Callable[[], DataFrame],
         staff_domains: Sequence[str],
         store: Callable[[DataFrame, str], DataFrame] | None = None,
     ) -> None:
@@ -157,7 +157,7 @@ class Resolver:
         return rows.select(*SIGNATURE).where(F.col("requester_email").isNotNull()).distinct()
 
     def _label_partners(self) -> DataFrame:
-        return self.label_map.select(
+        return self.label_map().select(
             F.col("partner_label").alias("__label"), F.col("partner_id").alias("__label_partner")
         )
 
@@ -329,7 +329,8 @@ def latest_rows(rows: DataFrame) -> DataFrame:
     The newest time per ticket is found with a narrow hash aggregate, the rows
     carrying it are kept by a shuffled hash join on ticket_id, and the
     identical copies that remain (rows tied on ticket_id and updated_at are
-    equal) are dropped by a hash distinct that reuses the join's partitioning.
+    equal) are dropped on these two columns, reusing the join's partitioning and
+    leaving the scan free to skip columns that nobody reads.
     The wide rows are shuffled once, by ticket_id, and never sorted; later
     joins on ticket_id can reuse that partitioning.
     """
@@ -339,7 +340,7 @@ def latest_rows(rows: DataFrame) -> DataFrame:
     kept = rows.join(newest.hint("shuffle_hash"), F.col("ticket_id") == F.col("__t"), "inner").where(
         F.col("updated_at") >= F.col("__u")
     )
-    return kept.drop("__t", "__u").distinct()
+    return kept.drop("__t", "__u").dropDuplicates(["ticket_id", "updated_at"])
 
 
 def finish_resolved(df: DataFrame) -> DataFrame:

@@ -1,51 +1,31 @@
 """Current-ticket table: last-writer-wins merge of export versions.
 
-The helpdesk exports a ticket again whenever it changes.  The current table
-keeps, per ticket_id, the row with the greatest updated_at.  That merge is
-associative, commutative and idempotent, so batches can arrive in any split and
-order, and re-applying a batch changes nothing.
+The helpdesk exports a ticket again whenever it changes.  The current table keeps, per ticket_id, the row
+with the greatest updated_at.  That merge is associative, commutative and idempotent, so batches can
+arrive in any split and order, and re-applying a batch changes nothing.
+
+An upsert writes only the batch, as a new part of the table, and the parts are merged when the table is
+read.  `sources.writers.replace_table` can store the merged table for readers that come often.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterable
+import uuid
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
 from ticketscope.operators.resolution import latest_rows
-from ticketscope.sources.writers import current_version, read_table, replace_table
-
-
-def merge_ticket_versions(*frames: DataFrame) -> DataFrame:
-    """One row per ticket_id: the row with the greatest updated_at over all frames."""
-    frames = [f for f in frames if f is not None]
-    if not frames:
-        raise ValueError("nothing to merge")
-    cols = frames[0].columns
-    union = frames[0]
-    for f in frames[1:]:
-        union = union.unionByName(f.select(*cols))
-    return latest_rows(union).select(*cols)
-
-
-def upsert_batch(batch: DataFrame, table_path: str) -> DataFrame:
-    """Merge `batch` into the current-ticket table at `table_path` (a new version).
-
-    The merge reads the current version and writes the next one beside it, so
-    the job never overwrites what it reads.  Returns the new current table.
-    """
-    spark = batch.sparkSession
-    current = read_table(spark, table_path) if current_version(spark, table_path) else None
-    merged = merge_ticket_versions(current, batch) if current is not None else merge_ticket_versions(batch)
-    replace_table(merged, table_path)
-    return read_table(spark, table_path)
-
-
-def apply_batches(batches: Iterable[DataFrame], table_path: str) -> DataFrame:
-    """Apply batches in order to the current-ticket table at `table_path`."""
-    current = None
-    for batch in batches:
-        current = upsert_batch(batch, table_path)
-    if current is None:
-        raise ValueError("no batches")
-    return current
+from ticketscope.sources.schemas import HELPDESK_TICKETS
+from ticketscope.sources.writers import write_new
+
+TICKET_COLUMNS = [f.name for f in HELPDESK_TICKETS.fields]
+
+
+def upsert_batch(batch: DataFrame, table_dir: str) -> None:
+    """Add `batch`, reduced to the latest row per ticket, to the current-ticket table."""
+    write_new(latest_rows(batch).select(*TICKET_COLUMNS), f"{table_dir.rstrip('/')}/part={uuid.uuid4().hex}")
+
+
+def current_tickets(spark: SparkSession, table_dir: str) -> DataFrame:
+    """The current-ticket table: one row per ticket, the latest of all batches."""
+    return latest_rows(spark.read.schema(HELPDESK_TICKETS).parquet(table_dir).select(*TICKET_COLUMNS))

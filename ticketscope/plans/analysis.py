@@ -23,7 +23,6 @@ from ticketscope.functions import (
     next_month_start,
     tag_list,
 )
-from ticketscope.operators.joins import bounded_broadcast
 from ticketscope.operators.labels import first_rule_match
 from ticketscope.sources.readers import LabelRule
 
@@ -453,7 +452,7 @@ def upcoming_close_calendar(closes: DataFrame, partners: DataFrame, as_of: dt.da
         F.coalesce(F.sum("total_committed_aum"), F.lit(0)).cast("long").alias("aum"),
         F.count_distinct("fund_id").alias("funds"),
     )
-    par = bounded_broadcast(partners.select(F.col("partner_id").alias("__pid"), "partner_name"))
+    par = partners.select(F.col("partner_id").alias("__pid"), "partner_name")
     return agg.join(par, F.col("partner_id") == F.col("__pid"), "left").select(
         "close_month", "partner_id", "partner_name", "closes", "aum", "funds"
     )
@@ -559,3 +558,36 @@ def label_rule_hits(staged_tickets: DataFrame, rules_df: DataFrame, rules: Seque
         F.coalesce(F.col("ticket_rows_first"), F.lit(0).cast("long")).alias("ticket_rows_first"),
         ((la > 0) & (lf == 0)).alias("shadowed"),
     )
+
+
+def partner_capital_ranking(closes: DataFrame, partners: DataFrame) -> DataFrame:
+    """Partners by the capital of all their fund closes, the largest first."""
+    capital = F.coalesce("total_committed_aum", F.lit(0)).cast("long")
+
+    def of(status: str):
+        return F.sum(F.when(F.col("close_status") == status, capital).otherwise(0)).alias(f"{status}_aum_gbp")
+
+    totals = closes.where(F.col("partner_id").isNotNull()).groupBy("partner_id").agg(
+        F.count(F.lit(1)).alias("closes"), F.sum(capital).alias("total_aum_gbp"),
+        of("upcoming"), of("completed"), of("cancelled"),
+    )
+    named = partners.select(F.col("partner_id").alias("__pid"), "partner_name", "partner_type")
+    # One row per partner, so the single ordering is small.
+    rank = F.row_number().over(Window.orderBy(F.col("total_aum_gbp").desc(), "partner_id"))
+    return totals.join(named, F.col("partner_id") == F.col("__pid"), "left").select(
+        rank.alias("rank"), "partner_id", "partner_name", "partner_type", "closes",
+        "total_aum_gbp", "upcoming_aum_gbp", "completed_aum_gbp", "cancelled_aum_gbp",
+    )
+
+
+def resolution_sla(resolved_one: DataFrame) -> DataFrame:
+    """Share of tickets resolved within one, three and seven days, per creation month and partner."""
+
+    def within(hours: int):
+        met = F.sum(F.when(F.col("resolution_hours") <= hours, 1).otherwise(0))
+        return (met / F.count(F.lit(1))).alias(f"share_{hours}h")
+
+    return resolved_one.groupBy(month_start("created_at").alias("month"), "partner_id").agg(
+        F.count(F.lit(1)).alias("tickets"), F.count("resolved_at").alias("resolved_tickets"),
+        within(24), within(72), within(168),
+    )

@@ -13,7 +13,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ticketscope.functions import hour_boundaries, is_staff_email, month_start, norm, space_trim, split_literal
-from ticketscope.operators.joins import bounded_broadcast
 from ticketscope.operators.labels import first_rule_match
 from ticketscope.plans.marts import distinct_joined
 from ticketscope.plans.model import SupportModel
@@ -92,7 +91,7 @@ def scalar_subquery(m: SupportModel) -> DataFrame:
 def join_inner(m: SupportModel) -> DataFrame:
     """Investors with their entity and the entity's partner (both must exist)."""
     ent = m.entities.select(F.col("entity_id").alias("__e"), F.col("partner_id").alias("__p"), "entity_name")
-    par = bounded_broadcast(m.partners.select("partner_id", "partner_name"))
+    par = m.partners.select("partner_id", "partner_name")
     return (
         m.investors.join(ent, F.col("entity_id") == F.col("__e"), "inner")
         .join(par, F.col("__p") == F.col("partner_id"), "inner")

@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ticketscope.functions import month_start, space_trim, tag_list
-from ticketscope.operators.joins import bounded_broadcast, left_join_spread
+from ticketscope.operators.joins import left_join_spread
 
 
 def _count_if(cond) -> F.Column:
@@ -77,7 +77,7 @@ def investor_summary(
     ent = entities.select(
         "entity_id", "entity_name", "entity_type", "kyc_status", F.col("partner_id").alias("__partner")
     )
-    par = bounded_broadcast(partners.select("partner_id", "partner_name", "partner_type"))
+    par = partners.select("partner_id", "partner_name", "partner_type")
     base = inv.join(ent, F.col("__entity") == F.col("entity_id"), "inner").join(
         par, F.col("__partner") == F.col("partner_id"), "inner"
     )
@@ -206,9 +206,7 @@ def pressure_flag(spine: DataFrame) -> DataFrame:
 
 def volume_vs_closes(spine: DataFrame, partners: DataFrame, ordered: bool = True) -> DataFrame:
     """Monthly ticket volume against fund closes per partner, with the pressure flag."""
-    par = bounded_broadcast(
-        partners.select(F.col("partner_id").alias("__pid"), "partner_name", "partner_type")
-    )
+    par = partners.select(F.col("partner_id").alias("__pid"), "partner_name", "partner_type")
     flagged = spine.withColumn("__pressure", pressure_condition(spine))
     out = flagged.join(par, F.col("partner_id") == F.col("__pid"), "left").select(
         F.col("month").alias("ticket_month"),
@@ -258,9 +256,7 @@ def explode_tags(
         F.col("investor_id").alias("__iid"), F.col("full_name").alias("investor_name"), "country"
     )
     mgr = managers.select(F.col("rm_id").alias("__rid"), "rm_name")
-    par = bounded_broadcast(
-        partners.select(F.col("partner_id").alias("__pid"), "partner_name", "partner_type")
-    )
+    par = partners.select(F.col("partner_id").alias("__pid"), "partner_name", "partner_type")
     salt = ["ticket_id", "created_at"]
     rows = left_join_spread(rows, inv, "investor_id", "__iid", salt)
     rows = left_join_spread(rows, mgr, "rm_id", "__rid", salt)

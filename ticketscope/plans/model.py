@@ -6,7 +6,7 @@ an action), and each is built once per model object so that a plan shared by
 several outputs is described once.
 
 `build_support_model` is the batch job: it writes the eleven tables, each
-replacing its previous version, and reads the resolved tickets back from their
+replacing its previous contents, and reads the resolved tickets back from their
 written copy so the three marts do not recompute the resolution.
 """
 
@@ -23,7 +23,7 @@ from ticketscope.operators import staging as stg
 from ticketscope.operators.resolution import Resolver, name_counts
 from ticketscope.plans import marts
 from ticketscope.sources.readers import LabelRule, Sources
-from ticketscope.sources.writers import new_work_dir, read_table, replace_table, write_and_reload
+from ticketscope.sources.writers import new_work_dir, replace_table, write_and_reload
 
 FAITHFUL = "faithful"
 ONE_PER_TICKET = "one_per_ticket"
@@ -115,7 +115,7 @@ class SupportModel:
             self.investors,
             self.entities,
             self.managers,
-            self.label_map,
+            lambda: self.label_map,
             self.staff_domains,
             store=self._store,
         )
@@ -206,24 +206,24 @@ MODEL_TABLES = (
 
 def build_support_model(
     sources: Sources,
-    output_dir: str,
+    output_dir: str | None = None,
     label_rules: Sequence[LabelRule] | None = None,
     staff_domains: Sequence[str] | None = None,
     mode: str = FAITHFUL,
 ) -> DataFrame:
-    """Rebuild all eleven tables under `output_dir`; return (table_name, row_count).
+    """Rebuild the eleven tables of MODEL_TABLES; return (table_name, row_count).
 
-    Each table gets a new version that replaces the previous one for readers
-    (`read_table`); a stop midway leaves the earlier versions current, and a
-    rerun publishes the same eleven tables.  The resolved tickets are written once and read back, so
-    the marts build on the stored copy instead of recomputing the resolution.
-    Row counts are read from the written tables.
+    Each catalog table shows its new contents once they are written (`replace_table`), so a stop midway
+    leaves the earlier ones in place, and a rerun gives the same eleven tables.  The files go to folders
+    named for the tables in `output_dir`, a new folder for each rebuild (by default in the work folder).
+    The marts read the stored resolution instead of computing it again.
     """
     spark = sources.spark
     model = SupportModel(sources, label_rules, staff_domains, mode)
+    output_dir = (output_dir or new_work_dir(spark, "support-model")).rstrip("/")
 
-    def path(name: str) -> str:
-        return f"{output_dir.rstrip('/')}/{name}"
+    def write(name: str, df: DataFrame) -> DataFrame:
+        return replace_table(df, name, f"{output_dir}/{name}")
 
     staged = {
         "stg_tickets": model.tickets,
@@ -235,17 +235,15 @@ def build_support_model(
         "int_label_map": model.label_map,
         "int_resolved_tickets": model.resolved,
     }
-    for name, df in staged.items():
-        replace_table(df, path(name))
-
-    stored = model.with_resolved(read_table(spark, path("int_resolved_tickets")))
-    replace_table(stored.investor_summary, path("mart_investor_summary"))
-    replace_table(stored.volume_vs_closes, path("mart_volume_vs_closes"))
-    replace_table(stored.tags, path("mart_tags"))
+    written = {name: write(name, df) for name, df in staged.items()}
+    stored = model.with_resolved(written["int_resolved_tickets"])
+    written["mart_investor_summary"] = write("mart_investor_summary", stored.investor_summary)
+    written["mart_volume_vs_closes"] = write("mart_volume_vs_closes", stored.volume_vs_closes)
+    written["mart_tags"] = write("mart_tags", stored.tags)
 
     counts = None
     for name in MODEL_TABLES:
-        one = read_table(spark, path(name)).agg(F.count(F.lit(1)).alias("row_count"))
+        one = written[name].agg(F.count(F.lit(1)).alias("row_count"))
         one = one.select(F.lit(name).alias("table_name"), "row_count")
         counts = one if counts is None else counts.unionByName(one)
     return counts

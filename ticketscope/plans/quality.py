@@ -93,14 +93,23 @@ def label_variants(label_map: DataFrame, staged_tickets: DataFrame) -> DataFrame
     label_rows = staged_tickets.where(F.col("partner_label").isNotNull()).groupBy(
         F.col("partner_label").alias("__l")
     ).agg(F.count(F.lit(1)).alias("__rows"))
-    per_label = label_map.groupBy("partner_label", "canonical_partner_name").agg(
-        F.count_distinct("partner_id").alias("__pids"), F.collect_set("partner_id").alias("__pset")
-    )
+    per_label = label_map.select("partner_label", "canonical_partner_name").distinct()
     joined = per_label.join(label_rows, F.col("partner_label") == F.col("__l"), "left")
-    return joined.groupBy("canonical_partner_name").agg(
-        F.count(F.lit(1)).alias("spellings"),
-        F.coalesce(F.sum("__rows"), F.lit(0)).cast("long").alias("ticket_rows"),
-        F.size(F.array_distinct(F.flatten(F.collect_list("__pset")))).cast("long").alias("partner_ids"),
+    # Partner ids are counted from distinct pairs, so no group gathers its labels.
+    partner_ids = (
+        label_map.select(F.col("canonical_partner_name").alias("__name"), "partner_id")
+        .distinct()
+        .groupBy("__name")
+        .agg(F.count("partner_id").alias("partner_ids"))
+    )
+    return (
+        joined.groupBy("canonical_partner_name")
+        .agg(
+            F.count(F.lit(1)).alias("spellings"),
+            F.coalesce(F.sum("__rows"), F.lit(0)).cast("long").alias("ticket_rows"),
+        )
+        .join(partner_ids, F.col("canonical_partner_name").eqNullSafe(F.col("__name")))
+        .drop("__name")
     )
 
 

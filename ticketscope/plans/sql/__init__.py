@@ -1,32 +1,47 @@
-"""DuckDB SQL statements of what the jobs compute, used as test oracles.
+"""DuckDB SQL statements of what the jobs compute, as tests of them.
 
-`base.sql` defines the shared model as common table expressions over the
-source tables; each `<job>.sql` holds that job's final SELECT.
+`base.sql` stages the source tables as common table expressions, and each `<job>.sql` holds that job's
+final SELECT.  Some statements read tables of the support model (`MODEL_VIEWS`) beside the source
+tables: they state a report over the model, not the model itself.
 """
 
 from __future__ import annotations
 
+import re
 from importlib import resources
 
+# Views that a statement may read, and the job whose result each one holds.
+MODEL_VIEWS = {
+    "label_map": "normalise_labels",
+    "resolved": "resolve_requesters",
+    "resolved_one": "resolve_requesters_one_per_ticket",
+    "investor_metrics": "investor_ticket_metrics",
+    "investor_summary": "investor_summary",
+    "spine": "month_partner_spine",
+    "volume": "volume_vs_closes",
+    "tags": "explode_tags",
+}
+
 
 def _read(name: str) -> str:
     return resources.files(__package__).joinpath(name).read_text(encoding="utf-8")
 
 
 def available() -> list[str]:
-    return sorted(
-        p.name[:-4]
-        for p in resources.files(__package__).iterdir()
-        if p.name.endswith(".sql") and p.name != "base.sql"
-    )
+    """Jobs that have a statement."""
+    files = (p.name for p in resources.files(__package__).iterdir())
+    return sorted(name[:-4] for name in files if name.endswith(".sql") and name != "base.sql")
+
+
+def model_views(name: str) -> list[str]:
+    """The MODEL_VIEWS that job `name`'s statement reads."""
+    return [v for v in MODEL_VIEWS if re.search(rf"\b(FROM|JOIN)\s+{v}\b", _read(f"{name}.sql"))]
 
 
 def statement(name: str) -> str:
     """Full DuckDB statement for job `name`: the shared prefix plus its SELECT."""
-    body = _read(f"{name}.sql")
-    body_lines = [ln for ln in body.splitlines() if not ln.startswith("--")]
-    body = "\n".join(body_lines).strip()
-    base = _read("base.sql")
+    body = "\n".join(line for line in _read(f"{name}.sql").splitlines() if not line.startswith("--")).strip()
+    base = _read("base.sql").rstrip()
     if body.upper().startswith("WITH "):
-        return base.rstrip() + ",\n" + body[5:]
-    return base.rstrip() + "\n" + body
+        return base + ",\n" + body[5:]
+    return base + "\n" + body

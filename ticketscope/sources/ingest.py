@@ -2,8 +2,7 @@
 
 Loads never coerce: a file whose columns or types do not fit the declared
 schema fails with SchemaMismatchError before anything is written.  Each load
-publishes a new version of the raw table (see `writers`), so repeating a load
-replaces the table's contents rather than appending to them.
+replaces the raw table's contents (see `writers.replace_table`).
 """
 
 from __future__ import annotations
@@ -13,7 +12,7 @@ from pyspark.sql import functions as F
 
 from ticketscope.sources.readers import read_csv_table, read_parquet_table, table_path
 from ticketscope.sources.schemas import HELPDESK_TICKETS, PLATFORM_TABLES, SOURCE_SCHEMAS
-from ticketscope.sources.writers import read_table, replace_table
+from ticketscope.sources.writers import replace_table
 
 
 def load_export(
@@ -27,26 +26,18 @@ def load_export(
     raise ValueError(f"unsupported export format {fmt!r}")
 
 
-def ingest_helpdesk_export(
-    spark: SparkSession, export_path: str, raw_table_path: str, fmt: str = "parquet"
-) -> DataFrame:
+def ingest_helpdesk_export(spark: SparkSession, export_path: str, table: str = "raw_tickets", fmt: str = "parquet") -> DataFrame:
     """Load the ticket export unchanged into the raw ticket table; return the table."""
-    df = load_export(spark, export_path, HELPDESK_TICKETS, fmt)
-    replace_table(df, raw_table_path)
-    return read_table(spark, raw_table_path)
+    return replace_table(load_export(spark, export_path, HELPDESK_TICKETS, fmt), table)
 
 
-def ingest_platform_tables(spark: SparkSession, source_dir: str, raw_dir: str) -> DataFrame:
+def ingest_platform_tables(spark: SparkSession, source_dir: str, prefix: str = "raw_") -> DataFrame:
     """Load the seven platform and rule tables into raw tables; report row counts."""
     out = None
     for name in PLATFORM_TABLES:
         df = read_parquet_table(spark, table_path(source_dir, name), SOURCE_SCHEMAS[name], name)
-        target = f"{raw_dir.rstrip('/')}/{name}"
-        replace_table(df, target)
+        written = replace_table(df, prefix + name).select(F.count(F.lit(1))).scalar()
         read = df.select(F.count(F.lit(1))).scalar()
-        written = read_table(spark, target).select(F.count(F.lit(1))).scalar()
-        row = spark.range(1).select(
-            F.lit(name).alias("table_name"), read.alias("rows_read"), written.alias("rows_written")
-        )
+        row = spark.range(1).select(F.lit(name).alias("table_name"), read.alias("rows_read"), written.alias("rows_written"))
         out = row if out is None else out.unionByName(row)
     return out

@@ -9,6 +9,7 @@ FAILFAST mode, so a malformed value fails the job instead of turning into null.
 from __future__ import annotations
 
 import os
+from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, SparkSession
@@ -17,6 +18,9 @@ from pyspark.sql.types import StructType
 from ticketscope.sources.schemas import SOURCE_SCHEMAS
 
 
+FOOTERS_AT_ONCE = 16
+
+
 class SchemaMismatchError(ValueError):
     """The input's columns or types do not fit the declared schema."""
 
@@ -26,13 +30,9 @@ def _describe(schema: StructType) -> list[tuple[str, str]]:
 
 
 def check_schema(actual: StructType, declared: StructType, what: str) -> None:
-    """Raise SchemaMismatchError unless every declared column exists with its type.
-
-    Extra columns in the input are tolerated (they are pruned away); missing
-    columns and type differences are not.
-    """
+    """Raise SchemaMismatchError unless the columns are the declared ones, in any order."""
     have = dict(_describe(actual))
-    problems = []
+    problems = [f"undeclared column {name}" for name in have if name not in declared.names]
     for name, dtype in _describe(declared):
         if name not in have:
             problems.append(f"missing column {name} ({dtype})")
@@ -50,9 +50,18 @@ def table_path(source_dir: str, name: str) -> str:
 def read_parquet_table(
     spark: SparkSession, path: str, schema: StructType, what: str | None = None
 ) -> DataFrame:
-    """Read Parquet at `path`, enforce `schema` and return its columns in order."""
+    """Read Parquet at `path`, enforce `schema` on every file and return its columns in order.
+
+    Spark takes a folder's schema from one of its files and reads what others lack as null, so each
+    file's footer is looked at by itself.
+    """
     df = spark.read.parquet(path)
     check_schema(df.schema, schema, what or path)
+    files = df.inputFiles()
+    if len(files) > 1:
+        with ThreadPoolExecutor(FOOTERS_AT_ONCE) as pool:
+            for file, found in zip(files, pool.map(lambda f: spark.read.parquet(f).schema, files)):
+                check_schema(found, schema, file)
     return df.select(*[f.name for f in schema.fields])
 
 
@@ -95,26 +104,15 @@ class LabelRule:
     canonical_name: str
 
 
-# Parameter tables are small configuration, read once to the driver.  The bound
-# protects the driver if a wrong table is pointed at.
-MAX_PARAMETER_ROWS = 10_000
-
-
-def _bounded_rows(df: DataFrame, what: str) -> list:
-    rows = df.limit(MAX_PARAMETER_ROWS + 1).collect()
-    if len(rows) > MAX_PARAMETER_ROWS:
-        raise ValueError(f"{what} has more than {MAX_PARAMETER_ROWS} rows; it is not a parameter table")
-    return rows
-
-
 def rules_from_frame(df: DataFrame) -> list[LabelRule]:
-    rows = _bounded_rows(df.select("rule_order", "keyword", "canonical_name"), "label_rules")
+    # Rules become one expression, so they are read to the driver.
+    rows = df.select("rule_order", "keyword", "canonical_name").collect()
     rules = [LabelRule(int(r.rule_order), r.keyword, r.canonical_name) for r in rows]
     return sorted(rules, key=lambda r: r.rule_order)
 
 
 def domains_from_frame(df: DataFrame) -> list[str]:
-    rows = _bounded_rows(df.select("domain"), "staff_domains")
+    rows = df.select("domain").collect()
     return sorted({r.domain for r in rows if r.domain is not None})
 
 

@@ -1,31 +1,22 @@
 """Table sinks and the shared work folder.
 
-A table is a folder holding versions.  `replace_table` writes the new contents
-as a fresh hidden version folder (`_version=<time>-<id>`) and never deletes
-anything; `read_table` reads the newest version whose write completed (Spark
-marks a finished write with `_SUCCESS`).  So replacing a table is atomic for
-readers, a job stopped midway leaves the previous version current, and a rerun
-publishes the same contents again.  Old versions stay until their owner removes
-them.
-
-`write_new` writes to a folder that must not exist yet (fresh work folders).
-
-The work folder for intermediate tables, checkpoints and stream state is the
-cluster's `spark.checkpoint.dir`, read from the session.  Only a local session
-without one gets a fresh folder of its own.
+`replace_table` writes a table's new contents to a folder of their own and then points the table's name
+in the catalog at it, in one step.  So a plain `spark.table(name)` shows either the old or the new
+contents, never both, a job stopped midway changes nothing, and no file is deleted: expired folders are
+left to whoever owns the storage.
+
+The work folder for intermediate tables, checkpoints and stream state is the cluster's
+`spark.checkpoint.dir`, read from the session.  Only a local session without one gets a fresh folder of
+its own.
 """
 
 from __future__ import annotations
 
-import datetime as dt
 import tempfile
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
-VERSION_PREFIX = "_version="
-
-
 def checkpoint_dir(spark: SparkSession) -> str:
     """The session's checkpoint folder, shared by all executors.
 
@@ -60,12 +51,6 @@ def _fs(spark: SparkSession, path: str):
     return jpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), jpath, jvm
 
 
-def path_exists(spark: SparkSession, path: str) -> bool:
-    """Whether `path` exists, on any Hadoop-compatible file system."""
-    fs, jpath, _ = _fs(spark, path)
-    return bool(fs.exists(jpath))
-
-
 def is_dir(spark: SparkSession, path: str) -> bool:
     fs, jpath, _ = _fs(spark, path)
     return bool(fs.getFileStatus(jpath).isDirectory())
@@ -79,42 +64,16 @@ def write_new(df: DataFrame, path: str, partition_by: list[str] | None = None) -
     writer.parquet(path)
 
 
-def _version_name() -> str:
-    stamp = dt.datetime.now(dt.timezone.utc).strftime("%Y%m%dT%H%M%S%f")
-    return f"{VERSION_PREFIX}{stamp}-{uuid.uuid4().hex[:8]}"
-
-
-def replace_table(df: DataFrame, path: str, partition_by: list[str] | None = None) -> str:
-    """Publish `df` as the new current version of the table at `path`.
+def replace_table(df: DataFrame, table: str, folder: str | None = None) -> DataFrame:
+    """Make `df` the contents of the catalog table `table` and return it read back.
 
-    Writes a new version folder and returns its location; nothing is deleted.
+    The files go to `folder`, which must not exist yet; by default a new one in the work folder.
     """
-    version = f"{path.rstrip('/')}/{_version_name()}"
-    write_new(df, version, partition_by)
-    return version
-
-
-def current_version(spark: SparkSession, path: str) -> str | None:
-    """Location of the newest completely written version of the table at `path`."""
-    fs, jpath, jvm = _fs(spark, path)
-    if not fs.exists(jpath):
-        return None
-    names = sorted(
-        (s.getPath().getName() for s in fs.listStatus(jpath) if s.isDirectory()),
-        reverse=True,
-    )
-    for name in names:
-        if name.startswith(VERSION_PREFIX) and fs.exists(jvm.org.apache.hadoop.fs.Path(jpath, f"{name}/_SUCCESS")):
-            return f"{path.rstrip('/')}/{name}"
-    return None
-
-
-def read_table(spark: SparkSession, path: str) -> DataFrame:
-    """The current version of the table at `path`."""
-    version = current_version(spark, path)
-    if version is None:
-        raise FileNotFoundError(f"no complete version of a table at {path}")
-    return spark.read.parquet(version)
+    spark = df.sparkSession
+    folder = folder or new_work_dir(spark, table)
+    stored = write_and_reload(df, folder)
+    spark.sql(f"CREATE OR REPLACE VIEW {table} AS SELECT * FROM parquet.`{folder}`")
+    return stored
 
 
 def write_and_reload(df: DataFrame, path: str, partition_by: list[str] | None = None) -> DataFrame:

@@ -1,48 +1,20 @@
 """Structured Streaming ingest of the helpdesk export.
 
-Two streaming jobs read the export folder as a file stream (any split into
-files and micro-batches, any row order) and survive restarts through their
-checkpoints:
-
-* `run_export_stream` keeps the current-ticket table.  Each micro-batch
-  reduces its rows to the latest version per ticket and writes them to a new
-  folder of a version log.  The current table is the last-writer-wins merge of
-  the log (`current_tickets`), which is order-free and idempotent: late rows
-  never overwrite newer ones, and a batch replayed after a failure only adds
-  copies the merge collapses.  `compact_log` folds the log into one snapshot.
-* `run_count_stream` keeps ticket counts per (creation month, status) over the
-  latest version of each ticket.  Spark's state store holds each ticket's
-  current cell (`applyInPandasWithState`, keyed by ticket_id); a newer version
-  emits -1 for the old cell and +1 for the new one.  Each micro-batch folds its
-  deltas into the small counts table N-1 and publishes table N; a replayed
-  batch recomputes the same deltas from the same state and publishes the same
-  table again.
-
-Nothing is overwritten or deleted: outputs of one stream are keyed by a run id
-derived from its checkpoint folder, so a stream with a new checkpoint never
-touches another stream's output.
+The export folder is read as a file stream, and each micro-batch is upserted into the current-ticket
+table (`operators.versions`).  Counts per creation month and status are taken from that table, so late
+rows never count twice, and a batch that is replayed after a failure changes nothing.  A stream that is
+started again from its checkpoint goes on where it stopped.
 """
 
 from __future__ import annotations
 
-import hashlib
-import sys
-import uuid
-from collections.abc import Iterator
-
-import pandas as pd
-from pyspark import cloudpickle
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
-from pyspark.sql.types import LongType, StringType, StructField, StructType, TimestampNTZType
 
 from ticketscope.functions import month_start
-from ticketscope.operators.resolution import latest_rows
+from ticketscope.operators.versions import current_tickets, upsert_batch
 from ticketscope.sources.schemas import HELPDESK_TICKETS
-from ticketscope.sources.writers import current_version, is_dir, read_table, replace_table, write_new
-
-TICKET_COLUMNS = [f.name for f in HELPDESK_TICKETS.fields]
+from ticketscope.sources.writers import is_dir
 
 
 def read_export_stream(spark: SparkSession, source: str, max_files_per_trigger: int | None = None) -> DataFrame:
@@ -56,162 +28,28 @@ def read_export_stream(spark: SparkSession, source: str, max_files_per_trigger:
     return reader.parquet(source)
 
 
-def _run(writer, available_now: bool = True):
-    query = (writer.trigger(availableNow=True) if available_now else writer).start()
-    if available_now:
-        query.awaitTermination()
-        if query.exception() is not None:
-            raise query.exception()
-    return query
-
-
-# ---- current-ticket table ------------------------------------------------------
-
-
-def run_id(checkpoint: str) -> str:
-    """Stable id of one stream: the same across restarts from one checkpoint."""
-    return hashlib.sha1(checkpoint.rstrip("/").encode("utf-8")).hexdigest()[:16]
-
-
-def log_dir(sink_dir: str) -> str:
-    return f"{sink_dir.rstrip('/')}/log"
-
-
-def write_versions(batch: DataFrame, batch_id: int, sink_dir: str, run: str) -> None:
-    """Write one micro-batch's latest row per ticket to a new log folder."""
-    folder = f"{log_dir(sink_dir)}/run={run}/batch_id={batch_id}/attempt={uuid.uuid4().hex}"
-    write_new(latest_rows(batch).select(*TICKET_COLUMNS), folder)
-
-
-def current_tickets(spark: SparkSession, sink_dir: str) -> DataFrame:
-    """The current-ticket table: latest version per ticket over the whole log."""
-    log = spark.read.schema(HELPDESK_TICKETS).parquet(log_dir(sink_dir))
-    return latest_rows(log.select(*TICKET_COLUMNS)).select(*TICKET_COLUMNS)
-
-
-def compact_log(spark: SparkSession, sink_dir: str, snapshot_path: str) -> DataFrame:
-    """Fold the log into one snapshot table (one row per ticket)."""
-    replace_table(current_tickets(spark, sink_dir), snapshot_path)
-    return read_table(spark, snapshot_path)
-
-
 def run_export_stream(
     spark: SparkSession,
     source: str,
-    sink_dir: str,
+    table_dir: str,
     checkpoint: str,
     max_files_per_trigger: int | None = None,
     available_now: bool = True,
 ):
-    """Stream the export folder into the versioned current-ticket table."""
-    stream = read_export_stream(spark, source, max_files_per_trigger)
-    run = run_id(checkpoint)
+    """Stream the export folder into the current-ticket table; by default until all files are read."""
     writer = (
-        stream.writeStream.foreachBatch(lambda df, batch_id: write_versions(df, batch_id, sink_dir, run))
+        read_export_stream(spark, source, max_files_per_trigger)
+        .writeStream.foreachBatch(lambda batch, _: upsert_batch(batch, table_dir))
         .option("checkpointLocation", checkpoint)
     )
-    return _run(writer, available_now)
-
-
-# ---- running counts ----------------------------------------------------------------
-
-DELTA_SCHEMA = StructType(
-    [
-        StructField("ticket_month", TimestampNTZType()),
-        StructField("status", StringType()),
-        StructField("delta", LongType()),
-    ]
-)
-
-STATE_SCHEMA = StructType(
-    [
-        StructField("updated_at", TimestampNTZType()),
-        StructField("ticket_month", TimestampNTZType()),
-        StructField("status", StringType()),
-    ]
-)
-
-
-def _cell_deltas(key: tuple, rows: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-    """Move one ticket to the cell of its newest version; emit the count changes."""
-    best = None
-    for pdf in rows:
-        if pdf.empty:
-            continue
-        top = pdf.loc[pdf["updated_at"].idxmax()]
-        if best is None or top["updated_at"] > best["updated_at"]:
-            best = top
-    if best is None:
-        return
-    old = state.get if state.exists else None
-    if old is not None and old[0] >= best["updated_at"]:
-        return
-    out = []
-    if old is not None:
-        out.append((old[1], old[2], -1))
-    out.append((best["ticket_month"], best["status"], 1))
-    state.update((best["updated_at"], best["ticket_month"], best["status"]))
-    yield pd.DataFrame(out, columns=["ticket_month", "status", "delta"])
-
-
-def counts_dir(sink_dir: str, run: str) -> str:
-    return f"{sink_dir.rstrip('/')}/counts/run={run}"
-
-
-COUNT_COLUMNS = ("ticket_month", "status", "tickets")
-
-
-def fold_deltas(spark: SparkSession, deltas: DataFrame, batch_id: int, sink_dir: str, run: str) -> None:
-    """Publish counts table `batch_id` = counts table `batch_id - 1` plus this batch's deltas."""
-    base = counts_dir(sink_dir, run)
-    summed = deltas.groupBy("ticket_month", "status").agg(F.sum("delta").cast("long").alias("tickets"))
-    prev_path = f"{base}/batch_id={batch_id - 1}"
-    if batch_id > 0 and current_version(spark, prev_path):
-        prev = read_table(spark, prev_path).select(*COUNT_COLUMNS)
-        summed = prev.unionByName(summed).groupBy("ticket_month", "status").agg(
-            F.sum("tickets").cast("long").alias("tickets")
-        )
-    replace_table(summed.where(F.col("tickets") != 0), f"{base}/batch_id={batch_id}")
-
-
-def latest_counts(spark: SparkSession, sink_dir: str, checkpoint: str) -> DataFrame:
-    """The newest complete counts table of the stream with this checkpoint."""
-    base = counts_dir(sink_dir, run_id(checkpoint))
-    jvm = spark.sparkContext._jvm
-    jpath = jvm.org.apache.hadoop.fs.Path(base)
-    fs = jpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    ids = sorted(
-        (int(st.getPath().getName().split("=", 1)[1]) for st in fs.listStatus(jpath)
-         if st.getPath().getName().startswith("batch_id=")),
-        reverse=True,
-    )
-    for batch in ids:
-        if current_version(spark, f"{base}/batch_id={batch}"):
-            return read_table(spark, f"{base}/batch_id={batch}").select(*COUNT_COLUMNS)
-    raise FileNotFoundError(f"no counts written under {base}")
+    query = (writer.trigger(availableNow=True) if available_now else writer).start()
+    if available_now:
+        query.awaitTermination()
+    return query
 
 
-def run_count_stream(
-    spark: SparkSession,
-    source: str,
-    sink_dir: str,
-    checkpoint: str,
-    max_files_per_trigger: int | None = None,
-    available_now: bool = True,
-):
-    """Stream the export folder into running counts per (creation month, status)."""
-    # Ship the state function by value so Python workers need not import this package.
-    cloudpickle.register_pickle_by_value(sys.modules[__name__])
-    stream = read_export_stream(spark, source, max_files_per_trigger).select(
-        "ticket_id", "updated_at", month_start("created_at").alias("ticket_month"), "status"
-    )
-    deltas = stream.groupBy("ticket_id").applyInPandasWithState(
-        _cell_deltas, DELTA_SCHEMA, STATE_SCHEMA, "append", GroupStateTimeout.NoTimeout
-    )
-    run = run_id(checkpoint)
-    writer = (
-        deltas.writeStream.foreachBatch(lambda df, batch_id: fold_deltas(spark, df, batch_id, sink_dir, run))
-        .option("checkpointLocation", checkpoint)
-        .outputMode("append")
+def ticket_counts(spark: SparkSession, table_dir: str) -> DataFrame:
+    """Current tickets per creation month and status."""
+    return current_tickets(spark, table_dir).groupBy(month_start("created_at").alias("ticket_month"), "status").agg(
+        F.count(F.lit(1)).alias("tickets")
     )
-    return _run(writer, available_now)
