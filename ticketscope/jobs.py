@@ -11,15 +11,15 @@ from pyspark.sql import functions as F
 
 from ticketscope.functions import is_staff_email
 from ticketscope.operators import components
-from ticketscope.operators.resolution import INVESTOR, MANAGER, NAME_MATCH, STAFF
+from ticketscope.operators.resolution import INVESTOR, MANAGER, NAME_MATCH, STAFF, latest_rows
 from ticketscope.operators.versions import current_tickets, upsert_batch
-from ticketscope.plans import analysis, forecast, quality
+from ticketscope.plans import analysis, contacts, forecast, quality, staffing
 from ticketscope.plans import building_blocks as blocks
 from ticketscope.plans.model import ONE_PER_TICKET, SupportModel
 from ticketscope.plans.model import build_support_model as _build
 from ticketscope.sources import ingest
 from ticketscope.sources.readers import load_sources, read_source, table_path
-from ticketscope.sources.writers import new_work_dir, write_new
+from ticketscope.sources.writers import new_work_dir, write_and_reload, write_new
 from ticketscope.sources.writers import replace_table as _replace
 from ticketscope.streaming import exports
 
@@ -281,9 +281,23 @@ def weekday_hour_load(spark, source_dir):
     return analysis.weekday_hour_load(model(spark, source_dir).resolved_one_per_ticket)
 
 
+def _stored(df: DataFrame, label: str) -> DataFrame:
+    """`df` written to the work folder once, for jobs that read it several times."""
+    return write_and_reload(df, new_work_dir(df.sparkSession, label))
+
+
+def _monthly_volume(m: SupportModel) -> DataFrame:
+    return _stored(forecast.monthly_volume(m.resolved_one_per_ticket), "monthly-volume")
+
+
 def ticket_volume_forecast(spark, source_dir):
-    m = shared_model(spark, source_dir)
-    return forecast.ticket_volume_forecast(m.resolved_one_per_ticket, m.closes, m.partners)
+    m = model(spark, source_dir)
+    return forecast.ticket_volume_forecast(_monthly_volume(m), m.closes, m.partners)
+
+
+def forecast_backtest(spark, source_dir):
+    m = model(spark, source_dir)
+    return forecast.forecast_backtest(_monthly_volume(m), m.closes, m.partners)
 
 
 def label_partner_model(spark, source_dir):
@@ -291,6 +305,50 @@ def label_partner_model(spark, source_dir):
     return forecast.label_partner_model(m.resolved_one_per_ticket, m.label_map, m.tickets, m.partners)
 
 
+def label_model_quality(spark, source_dir):
+    m = shared_model(spark, source_dir)
+    return forecast.label_model_quality(m.resolved_one_per_ticket, m.label_map)
+
+
+def attribute_staff_tickets(spark, source_dir):
+    m = model(spark, source_dir)
+    return contacts.attribute_staff_tickets(m.resolved_one_per_ticket, m.investors, m.entities)
+
+
+def close_window_load(spark, source_dir):
+    m = model(spark, source_dir)
+    return contacts.close_window_load(_stored(contacts.daily_load(m.resolved_one_per_ticket), "daily-load"), m.closes)
+
+
+def contact_episodes(spark, source_dir):
+    found = contacts.daily_contacts(model(spark, source_dir).resolved_one_per_ticket)
+    return contacts.contact_episodes(_stored(found, "daily-contacts"))
+
+
+def investor_segments(spark, source_dir):
+    found = contacts.support_behaviour(model(spark, source_dir).investor_summary)
+    return contacts.investor_segments(_stored(found, "support-behaviour"))
+
+
+def _current_times(m: SupportModel) -> DataFrame:
+    """When each ticket was created and resolved, by its latest version."""
+    times = m.sources.tickets.select("ticket_id", "updated_at", "created_at", "resolved_at")
+    return latest_rows(times).drop("updated_at")
+
+
+def agent_workload_by_month(spark, source_dir):
+    m = model(spark, source_dir)
+    times = _stored(_current_times(m), "ticket-times")
+    return staffing.agent_workload_by_month(times, m.sources.table("ticket_assignments"), m.sources.table("agents"))
+
+
+def staffing_plan(spark, source_dir):
+    m = model(spark, source_dir)
+    tickets = _current_times(m).withColumn("partner_id", F.lit(None).cast("string"))
+    volume = _stored(forecast.monthly_volume(tickets), "monthly-volume")
+    return staffing.staffing_plan(volume, m.closes, m.sources.table("ticket_assignments"))
+
+
 def requester_identity_clusters(spark, source_dir):
     m = model(spark, source_dir)
     return components.requester_identity_clusters(m.tickets, is_staff_email(F.col("requester_email"), m.staff_domains))

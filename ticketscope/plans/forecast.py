@@ -1,212 +1,244 @@
 """Forward-looking and learned jobs built from the resolved tickets.
 
-* `ticket_volume_forecast` projects monthly tickets per partner from each
-  partner's recent level and the extra load fund closes bring, learned from
-  history.
-* `label_partner_model` learns to read unrecognised free-text partner labels
-  from tickets whose partner an email match already settles: a multinomial
-  naive-Bayes model over character trigrams, trained and scored with joins and
-  aggregations on Spark.
+* `ticket_volume_forecast` projects monthly tickets per partner from each partner's recent level, the
+  time of year and the extra load that fund closes bring, all learned from history;
+  `forecast_backtest` measures it on months it has not seen.
+* `label_partner_model` learns to read unrecognised free-text partner labels from tickets whose partner
+  an email match already settles; `label_model_quality` measures it on later tickets.
 """
 
 from __future__ import annotations
 
-import math
+import datetime as dt
 
+from pyspark.ml import Pipeline, PipelineModel
+from pyspark.ml.classification import NaiveBayes
+from pyspark.ml.feature import HashingTF, IndexToString, StringIndexer
+from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from ticketscope.functions import month_start
+from ticketscope.plans.analysis import AS_OF
 
+LEVEL_MONTHS = 6
 
-def _monthly_counts(resolved_one: DataFrame) -> DataFrame:
-    return resolved_one.groupBy(month_start("created_at").alias("month"), "partner_id").agg(
+
+def monthly_volume(tickets: DataFrame) -> DataFrame:
+    """Tickets per partner (null included) and calendar month of creation."""
+    return tickets.groupBy("partner_id", month_start("created_at").alias("month")).agg(
         F.count(F.lit(1)).alias("tickets")
     )
 
 
-def _monthly_closes(closes: DataFrame) -> DataFrame:
-    return closes.where(F.col("close_status") != "cancelled").groupBy(
-        month_start("scheduled_close_date").alias("month"), "partner_id"
-    ).agg(F.count(F.lit(1)).alias("closes"))
+def close_schedule(closes: DataFrame) -> DataFrame:
+    """Fund closes that were not called off, per partner and calendar month."""
+    return (
+        closes.where(F.col("close_status") != "cancelled")
+        .groupBy("partner_id", month_start("scheduled_close_date").alias("month"))
+        .agg(F.count(F.lit(1)).alias("closes"))
+    )
+
+
+def forecast_volume(
+    volume: DataFrame, schedule: DataFrame, series: DataFrame, start: dt.date = AS_OF, horizon: int = 6
+) -> DataFrame:
+    """Expected tickets of each series in the `horizon` months from `start`.
+
+    `volume` is as from `monthly_volume`, `schedule` as from `close_schedule`, and `series` lists the
+    partner_ids to forecast.  Only volume before `start` is read.
+
+        forecast = level * (month_index + close_lift * (closes - usual closes))
+
+    level and usual closes are the series' means over the LEVEL_MONTHS months before `start`, months
+    without tickets included.  month_index tells how busy a month of the year runs against the level
+    before it, and close_lift how much each close above the usual number adds.  Both are learned over all
+    series, weighted by their volume, from months that follow LEVEL_MONTHS full months of the series.
+    A series without tickets is forecast as 0.
+
+    Everything after `volume` works on one row per series and month.
+    """
+    begin = F.lit(start).cast("timestamp_ntz")
+    end = F.add_months(F.lit(start), horizon).cast("timestamp_ntz")
+    history = volume.where(F.col("month") < begin)
+    earliest = F.least(
+        F.to_date(history.select(F.min("month")).scalar()), F.add_months(F.lit(start), -LEVEL_MONTHS)
+    )
+    months = F.sequence(earliest, F.add_months(F.lit(start), horizon - 1), F.expr("interval 1 month")).cast("array<timestamp_ntz>")
+    no_count = F.lit(0).cast("long")
+    grid = series.select("partner_id", F.explode(months).alias("month"))
+    cells = (
+        grid.select("partner_id", "month", no_count.alias("tickets"), no_count.alias("closes"), F.lit(True).alias("asked"))
+        .unionByName(history.select("partner_id", "month", "tickets", no_count.alias("closes"), F.lit(False).alias("asked")))
+        .unionByName(schedule.select("partner_id", "month", no_count.alias("tickets"), "closes", F.lit(False).alias("asked")))
+        .groupBy("partner_id", "month")
+        .agg(F.sum("tickets").alias("tickets"), F.sum("closes").alias("closes"), F.max("asked").alias("asked"))
+        .where("asked")
+    )
+    whole = Window.partitionBy("partner_id")
+    before = whole.orderBy("month").rowsBetween(-LEVEL_MONTHS, -1)
+    cells = (
+        cells.withColumn("level", F.coalesce(F.avg("tickets").over(before), F.lit(0.0)))
+        .withColumn("extra_closes", F.col("closes") - F.coalesce(F.avg("closes").over(before), F.lit(0.0)))
+        .withColumn("first_month", F.min(F.when(F.col("tickets") > 0, F.col("month"))).over(whole))
+        .withColumn("month_of_year", F.month("month"))
+    )
+    learned = cells.where(
+        (F.col("month") < begin)
+        & (F.col("month") >= F.add_months(F.to_date("first_month"), LEVEL_MONTHS).cast("timestamp_ntz"))
+        & (F.col("level") > 0)
+    )
+    index = learned.groupBy("month_of_year").agg((F.sum("tickets") / F.sum("level")).alias("month_index"))
+    # Least squares for the share of the level that one more close adds.
+    load = F.col("level") * F.col("extra_closes")
+    surprise = F.col("tickets") - F.col("level") * F.col("month_index")
+    lift = (
+        learned.join(index, "month_of_year")
+        .select(F.try_divide(F.sum(load * surprise), F.sum(load * load)))
+        .scalar()
+    )
+    at_start = F.when(F.col("month") == begin, F.struct("level", (F.col("closes") - F.col("extra_closes")).alias("closes")))
+    ahead = (
+        cells.withColumn("usual", F.max(at_start).over(whole))
+        .where((F.col("month") >= begin) & (F.col("month") < end))
+        .join(index, "month_of_year", "left")
+        .withColumn("month_index", F.coalesce("month_index", F.lit(1.0)))
+        .withColumn("close_lift", F.coalesce(lift, F.lit(0.0)))
+    )
+    factor = F.col("month_index") + F.col("close_lift") * (F.col("closes") - F.col("usual.closes"))
+    return ahead.select(
+        F.col("month").alias("forecast_month"),
+        "partner_id",
+        F.col("usual.level").alias("baseline_tickets"),
+        F.col("closes").alias("scheduled_closes"),
+        "month_index",
+        "close_lift",
+        F.greatest(F.col("usual.level") * factor, F.lit(0.0)).alias("expected_tickets"),
+    )
 
 
-MAX_CLOSE_BUCKET = 3
+def _all_series(volume: DataFrame, closes: DataFrame, partners: DataFrame) -> DataFrame:
+    ids = volume.select("partner_id").unionByName(closes.select("partner_id")).unionByName(partners.select("partner_id"))
+    return ids.distinct()
 
 
 def ticket_volume_forecast(
-    resolved_one: DataFrame,
-    closes: DataFrame,
-    partners: DataFrame,
-    horizon: int = 6,
-    level_months: int = 6,
-    cutoff=None,
+    volume: DataFrame, closes: DataFrame, partners: DataFrame, start: dt.date = AS_OF, horizon: int = 6
+) -> DataFrame:
+    """`forecast_volume` for every partner known from a ticket, a fund close or the partner table."""
+    found = forecast_volume(volume, close_schedule(closes), _all_series(volume, closes, partners), start, horizon)
+    names = partners.select("partner_id", "partner_name")
+    return found.join(names, "partner_id", "left").select(
+        "forecast_month", "partner_id", "partner_name", "baseline_tickets", "scheduled_closes", "month_index",
+        "close_lift", "expected_tickets",
+    )
+
+
+def forecast_backtest(
+    volume: DataFrame, closes: DataFrame, partners: DataFrame, start: dt.date = dt.date(2026, 1, 1), horizon: int = 6
 ) -> DataFrame:
-    """Expected tickets per partner for the `horizon` months after the history.
-
-    level    = mean monthly tickets of the partner over the last `level_months`
-               months of history (empty months count as zero);
-    lift     = how much busier months with 0, 1, 2 or 3+ scheduled
-               (non-cancelled) closes were than the partner's trailing level,
-               relative to months without closes, learned over all partners
-               (the window per partner holds one row per month);
-    season   = how busy each calendar month runs against the trailing level;
-    forecast = level * season of the month * lift for its number of closes.
-
-    `cutoff` (a timestamp) ends the history early, for back-testing on
-    held-out months.  A null partner is forecast like any other series.
+    """Mean absolute error of the forecast from `start` on, beside that of the recent level.
+
+    One row per partner (null included) with its held-out volumes and their forecasts in month order.  The
+    recent level is the mean of the LEVEL_MONTHS months before `start`.
     """
-    history = resolved_one if cutoff is None else resolved_one.where(F.col("created_at") < F.lit(cutoff))
-    monthly = _monthly_counts(history)
-    last = history.select(F.max(month_start("created_at"))).scalar()
-    first_level = F.add_months(F.to_date(last), -(level_months - 1)).cast("timestamp_ntz")
-    overall = monthly.groupBy("partner_id").agg(
-        F.sum(F.when(F.col("month") >= first_level, F.col("tickets")).otherwise(0)).alias("recent"),
-    ).withColumn("level", F.col("recent") / F.lit(level_months))
-
-    close_cells = _monthly_closes(closes)
-    # Lift table: a month's tickets relative to the partner's own trailing level
-    # (the `level_months` before it, empty months as zero), averaged per number
-    # of closes in the month (0, 1, 2, 3 or more) and divided by the average of
-    # months without closes.  Comparing with the trailing level keeps the growth
-    # of ticket volume over time out of the close effect; the table has at most
-    # four rows.
-    idx = (F.year("month") * 12 + F.month("month")).cast("long")
-    trail = Window.partitionBy("partner_id").orderBy("__idx").rangeBetween(-level_months, -1)
-    joined = monthly.join(close_cells, ["month", "partner_id"], "left").withColumn("__idx", idx)
-    rel = joined.select(
-        F.col("tickets").cast("double").alias("tickets"),
-        (F.sum("tickets").over(trail) / F.lit(level_months)).alias("lvl"),
-        F.month("month").alias("moy"),
-        F.least(F.coalesce(F.col("closes"), F.lit(0)), F.lit(MAX_CLOSE_BUCKET)).alias("bucket"),
-    ).where(F.col("lvl") > 0)
-    # Ratios of sums, so that busy partners weigh by their volume and a series
-    # with a handful of tickets cannot swing the estimate.
-    # Calendar-month index (12 rows): how busy each month of the year runs
-    # against the trailing level; the close lift is measured after removing it.
-    overall_ratio = rel.select(F.sum("tickets") / F.sum("lvl")).scalar()
-    season = rel.groupBy("moy").agg(
-        F.coalesce(F.try_divide(F.sum("tickets") / F.sum("lvl"), overall_ratio), F.lit(1.0)).alias("season")
+    months = forecast_volume(volume, close_schedule(closes), _all_series(volume, closes, partners), start, horizon)
+    forecast = months.select(
+        "partner_id", F.col("forecast_month").alias("month"), F.lit(0).cast("long").alias("tickets"),
+        "expected_tickets", "baseline_tickets",
     )
-    deseason = rel.join(F.broadcast(season), "moy").withColumn("lvl", F.col("lvl") * F.col("season"))
-    base = deseason.where(F.col("bucket") == 0).select(F.sum("tickets") / F.sum("lvl")).scalar()
-    lift = deseason.groupBy("bucket").agg(
-        F.coalesce(F.try_divide(F.sum("tickets") / F.sum("lvl"), base), F.lit(1.0)).alias("lift")
+    begin, end = F.lit(start).cast("timestamp_ntz"), F.add_months(F.lit(start), horizon).cast("timestamp_ntz")
+    seen = volume.where((F.col("month") >= begin) & (F.col("month") < end))
+    cells = (
+        forecast.unionByName(seen, allowMissingColumns=True)
+        .groupBy("partner_id", "month")
+        .agg(F.sum("tickets").alias("actual"), F.max("expected_tickets").alias("forecast"), F.max("baseline_tickets").alias("level"))
     )
-
-    months = overall.select(
-        "partner_id",
-        "level",
-        F.explode(F.sequence(F.lit(1), F.lit(horizon))).alias("step"),
-    ).withColumn("forecast_month", F.add_months(F.to_date(F.lit(last)), F.col("step")).cast("timestamp_ntz"))
-    fut = (
-        months.join(close_cells.withColumnRenamed("month", "forecast_month"), ["forecast_month", "partner_id"], "left")
-        .withColumn("scheduled_closes", F.coalesce(F.col("closes"), F.lit(0)).cast("long"))
-        .withColumn("bucket", F.least(F.col("scheduled_closes"), F.lit(MAX_CLOSE_BUCKET)))
-        .withColumn("moy", F.month("forecast_month"))
-        .join(F.broadcast(lift), "bucket", "left")
-        .join(F.broadcast(season), "moy", "left")
+    in_order = F.array_sort(F.collect_list(F.struct("month", "actual", "forecast")))  # one entry for each month
+    per_partner = cells.groupBy("partner_id").agg(
+        in_order.alias("months"),
+        F.avg(F.abs(F.col("forecast") - F.col("actual"))).alias("forecast_mae"),
+        F.max("level").alias("recent_level"),
+        F.avg(F.abs(F.col("level") - F.col("actual"))).alias("level_mae"),
     )
-    par = partners.select(F.col("partner_id").alias("__pid"), "partner_name")
-    factor = F.coalesce(F.col("lift"), F.lit(1.0))
-    seasonal = F.coalesce(F.col("season"), F.lit(1.0))
-    return fut.join(par, F.col("partner_id") == F.col("__pid"), "left").select(
-        "forecast_month",
+    return per_partner.select(
         "partner_id",
-        "partner_name",
-        F.col("level").cast("double").alias("baseline_tickets"),
-        "scheduled_closes",
-        seasonal.cast("double").alias("month_index"),
-        factor.cast("double").alias("close_lift"),
-        F.greatest(F.col("level") * seasonal * factor, F.lit(0.0)).cast("double").alias("expected_tickets"),
+        F.col("months.actual").alias("actual"),
+        F.col("months.forecast").alias("forecast"),
+        "forecast_mae",
+        "recent_level",
+        "level_mae",
+        (F.col("forecast_mae") < F.col("level_mae")).alias("beats_level"),
     )
 
 
 # ---- label model -----------------------------------------------------------------
 
 SETTLED_TYPES = ("investor", "rm")
-SMOOTHING = 0.5
+LABEL_FEATURES = 1 << 13
 
 
-def _trigrams(label) -> F.Column:
-    padded = F.concat(F.lit(" "), label, F.lit(" "))
-    return F.transform(
-        F.sequence(F.lit(1), F.greatest(F.length(padded) - 2, F.lit(1))), lambda i: F.substring(padded, i, 3)
-    )
-
-
-def label_training_examples(resolved_one: DataFrame) -> DataFrame:
-    """(ticket_id, label, partner_id) where an email match settles the partner."""
+def settled_tickets(resolved_one: DataFrame) -> DataFrame:
+    """Tickets with a label whose partner an email match settles."""
     return resolved_one.where(
         F.col("requester_type").isin(*SETTLED_TYPES)
         & F.col("partner_id").isNotNull()
         & F.col("partner_label").isNotNull()
-        & (F.length("partner_label") > 0)
-    ).select("ticket_id", F.col("partner_label").alias("label"), "partner_id")
+    ).select("created_at", F.col("partner_label").alias("label"), "partner_id")
 
 
-def train_label_model(examples: DataFrame) -> tuple[DataFrame, DataFrame, F.Column]:
-    """Trigram counts per partner, partner totals and the vocabulary size."""
-    grams = examples.select("partner_id", F.explode(_trigrams(F.col("label"))).alias("gram"))
-    counts = grams.groupBy("gram", "partner_id").agg(F.count(F.lit(1)).alias("c"))
-    docs = examples.groupBy("partner_id").agg(F.count(F.lit(1)).alias("docs"))
-    totals = counts.groupBy("partner_id").agg(F.sum("c").alias("n_p")).join(docs, "partner_id")
-    vocab = counts.select(F.count_distinct("gram")).scalar()
-    return counts, totals, vocab
+def _with_pieces(labels: DataFrame) -> DataFrame:
+    """Adds each label's character trigrams and the label itself, the model's features."""
+    padded = F.concat(F.lit(" "), F.col("label"), F.lit(" "))
+    starts = F.sequence(F.lit(1), F.greatest(F.length(padded) - 2, F.lit(1)))
+    trigrams = F.transform(starts, lambda i: F.substring(padded, i, 3))
+    return labels.withColumn("pieces", F.array_append(trigrams, F.concat(F.lit("label:"), F.col("label"))))
 
 
-def score_labels(labels: DataFrame, model: tuple[DataFrame, DataFrame, F.Column]) -> DataFrame:
-    """Best partner per label, with its posterior probability.
+def fit_label_model(settled: DataFrame) -> PipelineModel | None:
+    """Naive Bayes from label pieces to partners; None without settled tickets.
 
-    Only partners sharing at least one trigram with a label are scored (an
-    inverted-index lookup), so no label is paired with every partner.
+    Tickets are first counted per label and partner, so learning works on distinct labels.  The model holds
+    LABEL_FEATURES numbers for each partner.
     """
-    counts, totals, vocab = model
-    all_docs = totals.select(F.sum("docs")).scalar()
-    lg = labels.select("label", F.explode(_trigrams(F.col("label"))).alias("gram"))
-    n_grams = lg.groupBy(F.col("label").alias("__l")).agg(F.count(F.lit(1)).alias("n_grams"))
-    shared = lg.join(counts, "gram").groupBy("label", "partner_id").agg(
-        F.sum(F.log(F.col("c") + SMOOTHING) - math.log(SMOOTHING)).alias("hit")
-    )
-    scored = (
-        shared.join(n_grams, F.col("label") == F.col("__l"))
-        .join(totals, "partner_id")
-        .withColumn(
-            "score",
-            F.col("hit")
-            + F.col("n_grams") * F.log(F.lit(SMOOTHING) / (F.col("n_p") + SMOOTHING * vocab))
-            + F.log(F.col("docs") / all_docs),
+    counted = settled.groupBy("label", "partner_id").agg(F.count(F.lit(1)).cast("double").alias("tickets"))
+    if counted.isEmpty():
+        return None
+    partner = StringIndexer(inputCol="partner_id", outputCol="partner", stringOrderType="alphabetAsc").fit(counted)
+    stages = [
+        HashingTF(inputCol="pieces", outputCol="features", numFeatures=LABEL_FEATURES),
+        NaiveBayes(labelCol="partner", weightCol="tickets", smoothing=0.1),
+        IndexToString(inputCol="prediction", outputCol="predicted_partner_id", labels=partner.labels),
+    ]
+    return Pipeline(stages=stages).fit(partner.transform(_with_pieces(counted)))
+
+
+def predict_partners(labels: DataFrame, model: PipelineModel | None) -> DataFrame:
+    """(label, predicted_partner_id, confidence) for distinct labels; nulls without a model."""
+    if model is None:
+        return labels.select(
+            "label", F.lit(None).cast("string").alias("predicted_partner_id"), F.lit(None).cast("double").alias("confidence")
         )
-    )
-    w = Window.partitionBy("label")
-    probs = scored.withColumn("p", F.exp(F.col("score") - F.max("score").over(w)))
-    probs = probs.withColumn("p", F.col("p") / F.sum("p").over(w))
-    return probs.groupBy("label").agg(
-        F.max_by("partner_id", F.struct("score", "partner_id")).alias("predicted_partner_id"),
-        F.max("p").alias("confidence"),
-    )
+    confidence = F.array_max(vector_to_array("probability"))
+    return model.transform(_with_pieces(labels)).select("label", "predicted_partner_id", confidence.alias("confidence"))
 
 
 def label_partner_model(
     resolved_one: DataFrame, label_map: DataFrame, staged_tickets: DataFrame, partners: DataFrame
 ) -> DataFrame:
     """Predicted partner for every label no keyword rule recognises."""
-    examples = label_training_examples(resolved_one)
-    model = train_label_model(examples)
+    settled = settled_tickets(resolved_one)
     unknown = label_map.where(F.col("is_unrecognised_label") & (F.length("partner_label") > 0)).select(
         F.col("partner_label").alias("label")
     ).distinct()
-    pred = score_labels(unknown, model)
-    support = examples.groupBy(F.col("label").alias("__sl")).agg(F.count(F.lit(1)).alias("training_tickets"))
-    rows = staged_tickets.where(F.col("partner_label").isNotNull()).groupBy(F.col("partner_label").alias("__rl")).agg(
-        F.count(F.lit(1)).alias("ticket_rows")
-    )
-    par = partners.select(F.col("partner_id").alias("__pid"), "partner_name")
+    support = settled.groupBy("label").agg(F.count(F.lit(1)).alias("training_tickets"))
+    rows = staged_tickets.groupBy(F.col("partner_label").alias("label")).agg(F.count(F.lit(1)).alias("ticket_rows"))
+    names = partners.select(F.col("partner_id").alias("predicted_partner_id"), "partner_name")
     out = (
-        unknown.join(pred, "label", "left")
-        .join(support, F.col("label") == F.col("__sl"), "left")
-        .join(rows, F.col("label") == F.col("__rl"), "left")
-        .join(par, F.col("predicted_partner_id") == F.col("__pid"), "left")
+        predict_partners(unknown, fit_label_model(settled))
+        .join(support, "label", "left")
+        .join(rows, "label", "left")
+        .join(names, "predicted_partner_id", "left")
     )
     return out.select(
         F.col("label").alias("partner_label"),
@@ -218,48 +250,34 @@ def label_partner_model(
     )
 
 
-def label_model_holdout_accuracy(resolved_one: DataFrame, folds: int = 5) -> DataFrame:
-    """Accuracy on held-out settled tickets (every `folds`-th ticket by hash)."""
-    examples = label_training_examples(resolved_one).withColumn(
-        "__fold", F.pmod(F.xxhash64("ticket_id"), F.lit(folds))
-    )
-    train = examples.where(F.col("__fold") != 0)
-    test = examples.where(F.col("__fold") == 0)
-    pred = score_labels(test.select("label").distinct(), train_label_model(train))
-    judged = test.join(pred, "label", "left")
-    return judged.agg(
-        F.count(F.lit(1)).alias("held_out_tickets"),
-        F.avg(F.coalesce((F.col("predicted_partner_id") == F.col("partner_id")).cast("double"), F.lit(0.0))).alias(
-            "accuracy"
-        ),
-    )
-
-
-def forecast_backtest(resolved_one: DataFrame, closes: DataFrame, partners: DataFrame, horizon: int = 6) -> DataFrame:
-    """Hold out the last `horizon` months, forecast them from the rest, and score.
+def label_model_quality(
+    resolved_one: DataFrame, label_map: DataFrame, cutoff: dt.date = dt.date(2026, 1, 1)
+) -> DataFrame:
+    """How often the model, learned from tickets before `cutoff`, names the right partner afterwards.
 
-    Returns one row: mean absolute error of the forecast and of the naive
-    baseline (the partner's recent level, no close effect) over every held-out
-    partner-month, empty months counted as zero tickets.
+    One row per partner and kind of label (recognised by a keyword rule or not), with the partners named.
     """
-    last = resolved_one.select(F.max(month_start("created_at"))).scalar()
-    cutoff = F.add_months(F.to_date(last), -(horizon - 1)).cast("timestamp_ntz")
-    fc = ticket_volume_forecast(resolved_one, closes, partners, horizon=horizon, cutoff=cutoff)
-    actual = _monthly_counts(resolved_one.where(F.col("created_at") >= cutoff)).select(
-        F.col("month").alias("__m"), F.col("partner_id").alias("__p"), "tickets"
-    )
-    joined = fc.join(
-        actual,
-        (F.col("forecast_month") == F.col("__m")) & F.col("partner_id").eqNullSafe(F.col("__p")),
-        "left",
-    ).select(
-        "forecast_month",
-        "expected_tickets",
-        "baseline_tickets",
-        F.coalesce(F.col("tickets"), F.lit(0)).cast("double").alias("actual"),
+    settled = settled_tickets(resolved_one)
+    later = F.col("created_at") >= F.lit(cutoff).cast("timestamp_ntz")
+    held_out = settled.where(later).groupBy("label", "partner_id").agg(F.count(F.lit(1)).alias("tickets"))
+    named = predict_partners(held_out.select("label").distinct(), fit_label_model(settled.where(~later)))
+    kinds = label_map.select(F.col("partner_label").alias("label"), "is_unrecognised_label").distinct()
+    answers = (
+        held_out.join(named, "label")
+        .join(kinds, "label")
+        .groupBy("partner_id", "is_unrecognised_label", "predicted_partner_id")
+        .agg(F.sum("tickets").alias("tickets"))
     )
-    return joined.agg(
-        F.count(F.lit(1)).alias("cells"),
-        F.avg(F.abs(F.col("expected_tickets") - F.col("actual"))).alias("model_mae"),
-        F.avg(F.abs(F.col("baseline_tickets") - F.col("actual"))).alias("naive_mae"),
+    right = F.when(F.col("predicted_partner_id") == F.col("partner_id"), F.col("tickets")).otherwise(0)
+    return (
+        answers.groupBy("partner_id", "is_unrecognised_label")
+        .agg(
+            F.sum("tickets").alias("held_out"),
+            F.sum(right).alias("correct"),
+            F.collect_list(F.struct("predicted_partner_id", "tickets")).alias("confusion"),  # one entry per partner
+        )
+        .select(
+            "partner_id", "is_unrecognised_label", "held_out", "correct",
+            (F.col("correct") / F.col("held_out")).alias("accuracy"), "confusion",
+        )
     )

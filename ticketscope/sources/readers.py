@@ -118,7 +118,7 @@ def domains_from_frame(df: DataFrame) -> list[str]:
 
 @dataclass
 class Sources:
-    """The eight source tables of one snapshot, read lazily and memoised."""
+    """The source tables of one snapshot, read lazily and memoised."""
 
     spark: SparkSession
     source_dir: str

@@ -86,6 +86,19 @@ LABEL_RULES = _schema(
 
 STAFF_DOMAINS = _schema(("domain", StringType()))
 
+AGENTS = _schema(
+    ("agent_id", StringType()),
+    ("name", StringType()),
+    ("email", StringType()),
+    ("team", StringType()),
+)
+
+TICKET_ASSIGNMENTS = _schema(
+    ("ticket_id", LongType()),
+    ("agent_id", StringType()),
+    ("assigned_at", TimestampNTZType()),
+)
+
 SOURCE_SCHEMAS: dict[str, StructType] = {
     "helpdesk_tickets": HELPDESK_TICKETS,
     "investors": INVESTORS,
@@ -95,6 +108,8 @@ SOURCE_SCHEMAS: dict[str, StructType] = {
     "fund_closes": FUND_CLOSES,
     "label_rules": LABEL_RULES,
     "staff_domains": STAFF_DOMAINS,
+    "agents": AGENTS,
+    "ticket_assignments": TICKET_ASSIGNMENTS,
 }
 
 PLATFORM_TABLES = (
