@@ -38,6 +38,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from ticketscope.functions import hour_boundaries, is_staff_email
+from ticketscope.operators.joins import hot_keys, join_hot_spread
 
 SIGNATURE = ("requester_email", "requester_name_norm", "partner_label")
 
@@ -149,12 +150,12 @@ class Resolver:
     # ---- signatures -------------------------------------------------------
 
     def signatures(self, rows: DataFrame | None = None) -> DataFrame:
-        """Distinct (email, name, label) triples that can match anything.
+        """Distinct (email, name, label) triples that can match anything, with their number of `rows`.
 
         Rows with a null email can never match, so they are left out.
         """
         rows = self.tickets if rows is None else rows
-        return rows.select(*SIGNATURE).where(F.col("requester_email").isNotNull()).distinct()
+        return rows.where(F.col("requester_email").isNotNull()).groupBy(*SIGNATURE).agg(F.count(F.lit(1)).alias("rows"))
 
     def _label_partners(self) -> DataFrame:
         return self.label_map().select(
@@ -233,13 +234,8 @@ class Resolver:
             )
         )
 
-    def signature_matches(self, sigs: DataFrame | None = None) -> DataFrame:
-        """All matches of every signature, as a bag (repeats are meaningful).
-
-        The four match kinds all read the signatures, so they are stored once
-        rather than recomputed from the ticket table by each branch.
-        """
-        sigs = self.store(self.signatures() if sigs is None else sigs, "signatures")
+    def signature_matches(self, sigs: DataFrame) -> DataFrame:
+        """All matches of every signature, as a bag (repeats are meaningful)."""
         return (
             self.investor_email_matches(sigs)
             .unionByName(self.manager_email_matches(sigs))
@@ -250,35 +246,35 @@ class Resolver:
     # ---- attaching matches to ticket rows ----------------------------------
 
     @staticmethod
-    def attach(rows: DataFrame, sig_matches: DataFrame, how: str = "inner") -> DataFrame:
-        """(ticket_id, match columns) for each row and each match of its signature."""
-        m = sig_matches.select(
-            *[F.col(c).alias("__m_" + c) for c in SIGNATURE], *[F.col(c) for c in MATCH_COLUMNS]
-        )
-        cond = (
-            (F.col("requester_email") == F.col("__m_requester_email"))
-            & F.col("requester_name_norm").eqNullSafe(F.col("__m_requester_name_norm"))
-            & F.col("partner_label").eqNullSafe(F.col("__m_partner_label"))
-        )
+    def attach(rows: DataFrame, sig_matches: DataFrame, sigs: DataFrame, how: str = "inner") -> DataFrame:
+        """(ticket_id, match columns) for each row and each match of its signature.
+
+        `sigs` tells which signatures are hot: the rows of a busy mailbox are spread over many tasks.
+        """
         narrow = rows.select("ticket_id", *SIGNATURE)
-        return narrow.join(m, cond, how).select("ticket_id", *MATCH_COLUMNS)
+        if how == "inner":
+            narrow = narrow.where(F.col("requester_email").isNotNull())
+        keys = list(SIGNATURE)
+        joined = join_hot_spread(narrow, sig_matches, keys, hot_keys(sigs, keys), "ticket_id", how)
+        return joined.select("ticket_id", *MATCH_COLUMNS)
 
     def match_rows(self, kind: str) -> DataFrame:
         """Per ticket row, the matches of one kind (the match_* tables)."""
-        sigs = self.signatures()
+        sigs = self.store(self.signatures(), "signatures")
         fn = {
             INVESTOR: self.investor_email_matches,
             MANAGER: self.manager_email_matches,
             STAFF: self.staff_domain_matches,
             NAME_MATCH: self.name_fallback_matches,
         }[kind]
-        return self.attach(self.tickets, fn(sigs))
+        return self.attach(self.tickets, fn(sigs), sigs)
 
     # ---- resolved tickets ---------------------------------------------------
 
     def resolve_faithful(self) -> DataFrame:
         """Every match of every export row, paired with every row of its ticket."""
-        matches = self.attach(self.tickets, self.signature_matches())
+        sigs = self.store(self.signatures(), "signatures")
+        matches = self.attach(self.tickets, self.signature_matches(sigs), sigs)
         rows = self.tickets.select(*TICKET_COLUMNS)
         return finish_resolved(rows.join(matches, "ticket_id", "inner"))
 
@@ -293,8 +289,9 @@ class Resolver:
         """
         narrow = latest_rows(self.tickets.select("ticket_id", "updated_at", *SIGNATURE))
         latest = latest_rows(self.tickets)
-        best = best_signature_match(self.signature_matches(self.signatures(narrow)))
-        matched = self.attach(narrow, best, how="left")
+        sigs = self.store(self.signatures(narrow), "signatures")
+        best = best_signature_match(self.signature_matches(sigs))
+        matched = self.attach(narrow, best, sigs, how="left")
         outcome = matched.select(
             "ticket_id",
             F.coalesce(F.col("requester_type"), F.lit(UNRESOLVED)).alias("requester_type"),

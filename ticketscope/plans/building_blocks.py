@@ -163,7 +163,8 @@ def union_all(m: SupportModel) -> DataFrame:
     r = m.resolver
     cols = ["ticket_id", "requester_type", "investor_id", "relationship_manager_id", "entity_id",
             "partner_id", "rm_id", "investor_resolved", "is_ambiguous_match"]
-    return r.attach(m.tickets, r.signature_matches()).select(*cols)
+    sigs = r.store(r.signatures(), "signatures")
+    return r.attach(m.tickets, r.signature_matches(sigs), sigs).select(*cols)
 
 
 # ---- scalar functions ------------------------------------------------------------------

@@ -52,7 +52,9 @@ def column_profile(tables: dict[str, DataFrame]) -> DataFrame:
             i = len(names)
             names.append(f.name)
             aggs.append(_count_if(c.isNull()).alias(f"n{i}"))
-            aggs.append(F.count_distinct(c).alias(f"d{i}"))
+            # Counting distinct values shuffles them, so a text goes as its 256-bit hash.
+            value = F.unhex(F.sha2(c, 256)) if isinstance(f.dataType, StringType) else c
+            aggs.append(F.count_distinct(value).alias(f"d{i}"))
             if isinstance(f.dataType, StringType):
                 aggs.append(_count_if(c != norm(c)).alias(f"c{i}"))
             else:
