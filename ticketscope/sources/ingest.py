@@ -7,6 +7,8 @@ replaces the raw table's contents (see `writers.replace_table`).
 
 from __future__ import annotations
 
+from collections.abc import Iterable
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -41,3 +43,15 @@ def ingest_platform_tables(spark: SparkSession, source_dir: str, prefix: str = "
         row = spark.range(1).select(F.lit(name).alias("table_name"), read.alias("rows_read"), written.alias("rows_written"))
         out = row if out is None else out.unionByName(row)
     return out
+
+
+def ingest_csv_tables(
+    spark: SparkSession, folder: str, tables: Iterable[str] = tuple(SOURCE_SCHEMAS), csv_null: str = "", prefix: str = "raw_"
+) -> DataFrame:
+    """Load `<folder>/<table>` from CSV into the raw table of each of `tables`; report (table_name, row_count)."""
+    counts = None
+    for name in tables:
+        loaded = replace_table(load_export(spark, f"{folder}/{name}", SOURCE_SCHEMAS[name], "csv", csv_null), prefix + name)
+        row = loaded.agg(F.count(F.lit(1)).alias("row_count")).select(F.lit(name).alias("table_name"), "row_count")
+        counts = row if counts is None else counts.unionByName(row)
+    return counts
