@@ -39,6 +39,13 @@ def test_components_on_a_long_chain(spark):
     assert got == {n: (99 if n == 99 else 0) for n, _ in edges}
 
 
+def test_components_with_a_key_that_a_third_of_the_nodes_share(spark):
+    # 0, 3, 6, ... share one key; the others share theirs with their neighbours
+    edges = [(i, "busy" if i % 3 == 0 else f"k{i // 6}") for i in range(3000)]
+    got = {r.node: r.component for r in connected_components(spark.createDataFrame(edges, "node long, key string")).collect()}
+    assert got == union_find(edges)
+
+
 def test_identity_clusters_match_union_find(spark):
     source_dir = helpers.data_dir("odd")
     got = {r.ticket_id: (r.identity_id, r.identity_size) for r in jobs.requester_identity_clusters(spark, source_dir).collect()}

@@ -29,7 +29,7 @@ def model(spark: SparkSession, source_dir: str, mode: str = "faithful", store_re
 
 
 def shared_model(spark: SparkSession, source_dir: str) -> SupportModel:
-    """A model whose resolutions are stored once, for jobs that read them twice."""
+    """A model whose resolutions are stored once, for jobs that read them more than once."""
     return model(spark, source_dir, store_resolved=True)
 
 
@@ -138,7 +138,7 @@ def volume_vs_closes_one_per_ticket(spark, source_dir):
 
 
 def explode_tags(spark, source_dir):
-    return _replace(model(spark, source_dir).tags, "mart_tags")
+    return _replace(shared_model(spark, source_dir).tags, "mart_tags")
 
 
 def build_support_model(spark, source_dir):

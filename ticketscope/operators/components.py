@@ -4,14 +4,14 @@ Nodes sharing a key are linked; components are the transitive closure.  Each
 round is two partial aggregations over the edge table:
 
 1. every key takes the smallest label among its nodes;
-2. every node takes the smallest label among its keys, then jumps to its
-   label's own label (pointer jumping), which halves chain lengths.
+2. every node takes the smallest label among its keys, or its label's own label
+   if that is smaller (pointer jumping), which shortens long chains.
 
 Labels only decrease and always name a node of the same component, so the loop
 ends when no label changes; the component id is its smallest node.  Labels are
 checkpointed each round to keep the lineage short and survive lost executors.
-A key held by a third of all nodes costs one partial aggregate per task, not
-one oversized group.
+A key or component that holds a third of all nodes is no oversized group: its
+rows are pre-aggregated, and spread over many tasks where they are joined.
 """
 
 from __future__ import annotations
@@ -19,6 +19,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from ticketscope.operators.joins import count_rows, hot_keys, join_hot_spread
 from ticketscope.sources.writers import checkpoint_dir
 
 
@@ -33,18 +34,17 @@ def connected_components(
     spark = edges.sparkSession
     checkpoint_dir(spark)
     e = edges.select(F.col(node).alias("n"), F.col(key).alias("k")).distinct().checkpoint(eager=True)
+    hot = hot_keys(count_rows(e, "k"), ["k"]).checkpoint(eager=True)
     all_nodes = e.select("n") if nodes is None else nodes.select(F.col(node).alias("n"))
     labels = all_nodes.distinct().withColumn("l", F.col("n")).checkpoint(eager=True)
     while True:
         key_min = e.join(labels, "n").groupBy("k").agg(F.min("l").alias("kl"))
-        via_keys = e.join(key_min, "k").groupBy("n").agg(F.min("kl").alias("l1"))
-        stepped = labels.join(via_keys, "n", "left").select(
-            "n", "l", F.least(F.col("l"), F.coalesce(F.col("l1"), F.col("l"))).alias("s")
-        )
-        jump = stepped.select(F.col("n").alias("jn"), F.col("s").alias("js"))
+        via_keys = join_hot_spread(e, key_min, ["k"], hot, "n").groupBy("n").agg(F.min("kl").alias("l1"))
+        jump = labels.select(F.col("n").alias("l"), F.col("l").alias("jl"))
         jumped = (
-            stepped.join(jump, F.col("s") == F.col("jn"), "left")
-            .select("n", F.least(F.col("s"), F.coalesce(F.col("js"), F.col("s"))).alias("new"), "l")
+            join_hot_spread(labels, jump, ["l"], hot_keys(count_rows(labels, "l"), ["l"]), "n")
+            .join(via_keys, "n", "left")
+            .select("n", F.least("l", "jl", "l1").alias("new"), "l")
             .select("n", F.col("new").alias("l"), (F.col("new") < F.col("l")).alias("changed"))
             .checkpoint(eager=True)
         )
@@ -74,7 +74,6 @@ def requester_identity_clusters(staged_tickets: DataFrame, is_staff: F.Column) -
     edges = by_email.unionByName(by_name)
     # Tickets with no usable key still form a component of their own.
     comp = connected_components(edges, "ticket_id", "key", nodes=rows.select("ticket_id"))
-    sizes = comp.groupBy(F.col("component").alias("__c")).agg(F.count(F.lit(1)).alias("identity_size"))
-    return comp.join(sizes, F.col("component") == F.col("__c"), "inner").select(
-        "ticket_id", F.col("component").alias("identity_id"), "identity_size"
-    )
+    sizes = count_rows(comp, "component")
+    sized = join_hot_spread(comp, sizes, ["component"], hot_keys(sizes, ["component"]), "ticket_id")
+    return sized.select("ticket_id", F.col("component").alias("identity_id"), F.col("rows").alias("identity_size"))

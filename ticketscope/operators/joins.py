@@ -15,6 +15,11 @@ HOT_SALTS = 64
 HOT_KEYS_AT_MOST = 200
 
 
+def count_rows(df: DataFrame, key: str) -> DataFrame:
+    """(key, rows): how many rows of `df` have each value of `key`, as `hot_keys` takes it."""
+    return df.groupBy(key).agg(F.count(F.lit(1)).alias("rows"))
+
+
 def hot_keys(counted: DataFrame, keys: list[str]) -> DataFrame:
     """Keys with more than 1/HOT_KEYS_AT_MOST of all rows, hence fewer than HOT_KEYS_AT_MOST keys.
 

@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ticketscope.functions import month_start, space_trim, tag_list
-from ticketscope.operators.joins import left_join_spread
+from ticketscope.operators.joins import count_rows, hot_keys, join_hot_spread, left_join_spread
 
 
 def _count_if(cond) -> F.Column:
@@ -235,8 +235,9 @@ def explode_tags(
 ) -> DataFrame:
     """One row per resolved row per comma-separated tag, with context columns.
 
-    Lookups run before the explode, on the narrow resolved rows; null ids are
-    spread across partitions because most rows carry no investor or manager.
+    Lookups run before the explode, on the narrow resolved rows.  Rows without an investor or manager,
+    and those of a busy one, are spread over many tasks.  `resolved` is read three times, so pass a
+    stored table.
     """
     rows = resolved.where(F.col("tags").isNotNull()).select(
         "ticket_id",
@@ -252,14 +253,12 @@ def explode_tags(
         "resolution_hours",
         "tags",
     )
-    inv = investors.select(
-        F.col("investor_id").alias("__iid"), F.col("full_name").alias("investor_name"), "country"
-    )
-    mgr = managers.select(F.col("rm_id").alias("__rid"), "rm_name")
+    inv = investors.select("investor_id", F.col("full_name").alias("investor_name"), "country")
+    mgr = managers.select("rm_id", "rm_name")
     par = partners.select(F.col("partner_id").alias("__pid"), "partner_name", "partner_type")
-    salt = ["ticket_id", "created_at"]
-    rows = left_join_spread(rows, inv, "investor_id", "__iid", salt)
-    rows = left_join_spread(rows, mgr, "rm_id", "__rid", salt)
+    busy_investors, busy_managers = (hot_keys(count_rows(rows, key), [key]) for key in ("investor_id", "rm_id"))
+    rows = join_hot_spread(rows, inv, ["investor_id"], busy_investors, "ticket_id", "left")
+    rows = join_hot_spread(rows, mgr, ["rm_id"], busy_managers, "ticket_id", "left")
     rows = rows.join(par, F.col("partner_id") == F.col("__pid"), "left")
     return rows.select(
         "ticket_id",
