@@ -15,7 +15,7 @@ from dataclasses import dataclass
 import numpy as np
 import pandas as pd
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ticketscope.llm.buffers import pieces, sums
@@ -101,14 +101,18 @@ def build_trees(counts: pd.DataFrame, order: int) -> ContextTrees:
 
 
 def fit(labelled: DataFrame, order: int = ORDER, fit_texts: int = FIT_TEXTS) -> ContextTrees:
-    """Trees from `text` and `lang` of at most `fit_texts` texts a language, chosen by a hash.
+    """Trees from `text` and `lang` of at most `fit_texts` distinct texts a language.
 
-    Only counts reach the driver, no more than the sampled texts have distinct strings of order + 1
-    bytes.  Without any labelled text there is no language to predict.
+    A language's texts are dealt into `fit_texts` slots by their hash, and each slot gives the one with the
+    smallest hash, so only hashes are compared and no task gathers a language.  Only counts reach the
+    driver, no more than the sampled texts have distinct strings of order + 1 bytes.  Without any labelled
+    text there is no language to predict.
     """
-    place = F.row_number().over(Window.partitionBy("lang").orderBy(F.xxhash64("text"), "text"))
-    usable = labelled.where(F.col("lang").isNotNull() & (F.length("text") > 0)).select("lang", "text")
-    sample = usable.withColumn("place", place).where(F.col("place") <= fit_texts).select("lang", "text")
+    usable = labelled.where(F.col("lang").isNotNull() & (F.length("text") > 0)).select(
+        "lang", "text", F.xxhash64("text").alias("hash")
+    )
+    chosen = usable.groupBy("lang", F.pmod("hash", F.lit(fit_texts))).agg(F.min("hash").alias("hash")).select("lang", "hash")
+    sample = usable.join(F.broadcast(chosen), ["lang", "hash"]).dropDuplicates(["lang", "hash"]).select("lang", "text")
 
     def grams(batches):
         for batch in batches:
