@@ -159,7 +159,7 @@ def benchmark_windows(benchmark: DataFrame, item_col: str, text_col: str, window
     )
 
 
-def _filter(prints: DataFrame) -> np.ndarray:
+def hash_filter(prints: DataFrame) -> np.ndarray:
     """The items' fingerprints as a bitmap: at most FILTER_BITS / 8 bytes reach the driver."""
     place = F.shiftrightunsigned("hash", 64 - (FILTER_BITS.bit_length() - 1))
     blocks = (
@@ -192,7 +192,7 @@ def mark_contaminated(
     spark = docs.sparkSession
     prints = stored(benchmark_windows(benchmark, item_col, item_text_col, window_words), "benchmark")
     lengths = sorted(r.n for r in prints.select("n").distinct().collect())  # window_words at most
-    known = spark.sparkContext.broadcast(_filter(prints))
+    known = spark.sparkContext.broadcast(hash_filter(prints))
     shift = np.uint64(64 - (FILTER_BITS.bit_length() - 1))
 
     @F.arrow_udf(FOUND)
