@@ -10,6 +10,7 @@ from __future__ import annotations
 
 import hashlib
 import hmac
+import ipaddress
 import re
 
 import pandas as pd
@@ -22,11 +23,22 @@ MALE, FEMALE = "Mr|Herr|Sr|Señor|M|Monsieur|Κύριος|Господин", "Mr
 FOUND = re.compile(
     r"(?P<email>[A-Za-z0-9][\w.+-]*@[A-Za-z0-9-]+(?:\.[A-Za-z0-9-]+)+)"
     r"|(?P<ip>(?<![\d.])(?:(?:25[0-5]|2[0-4]\d|1?\d?\d)\.){3}(?:25[0-5]|2[0-4]\d|1?\d?\d)(?![\d.]*\d))"
-    r"|(?P<phone>\+\d{1,3}[ -]?\(?\d{2,4}\)?[ -]?\d{3}[ -]?\d{4}(?!\d))"
+    r"|(?P<ipv6>(?<![\w:.])(?=[a-fA-F:]*\d)(?:[0-9a-fA-F]{0,4}:){2,7}[0-9a-fA-F]{0,4}(?![\w:]))"
+    r"|(?P<iban>\b[A-Z]{2}\d{2}(?: ?[A-Z0-9]{4}){2,7}(?: ?[A-Z0-9]{1,3})?\b)"
+    r"|(?P<phone>\+\d{1,3}[ -]?\(?\d{2,4}\)?[ -]?\d{3}[ -]?\d{4}(?!\d)"
+    r"|\+\d(?:[ ./()-]{0,3}\d){7,14}(?!\d))"
     r"|(?P<card>(?<!\d)(?:\d{16}|\d{4}(?:[ -]\d{4}){3})(?!\d))"
-    r"|(?P<secret>(?<![A-Za-z0-9])(?=[a-fA-F]*\d)[0-9a-fA-F]{32,64}(?![A-Za-z0-9]))"
+    r"|(?P<other_card>(?<![\w.,-])[2-6]\d{3}(?:[ -]?\d){9,15}(?![\w-]))"
+    # Without a country code: (212) 555-0100, 212-555-0100, and 020 7946 0958, but no dates.
+    r"|(?P<national>(?<![\w.,+-])(?:\(\d{2,5}\)[ -]?\d{2,4}(?:[ -]?\d{2,4}){1,3}|\d{3}(?P<gap>[-. ])\d{3}(?P=gap)\d{4}"
+    r"|(?!\d\d[-/ ]\d\d[-/ ]\d{4}\b)0\d{1,4}[ /-]\d{2,4}(?:[ -]?\d{2,4}){1,3})(?![\w-]))"
+    r"|(?P<secret>(?<![A-Za-z0-9])(?=[a-fA-F]*\d)[0-9a-fA-F]{32,128}(?![A-Za-z0-9]))"
+    r"|(?P<token>(?<![A-Za-z0-9])(?:(?:sk|pk|rk|gh[opsu]|github_pat|glpat|xox[abp]|hf|AKIA|AIza)(?=[\w-]*\d)[\w-]{16,}"
+    r"|(?=[A-Za-z]*\d)(?=[A-Z0-9]*[a-z])(?=[a-z0-9]*[A-Z])[A-Za-z0-9]{24,})(?![A-Za-z0-9]))"
     rf"|\b(?P<title>{MALE}|{FEMALE})\.? (?P<name>[^\W\d_]+(?: (?=[^\W\d_a-zа-яα-ω])[^\W\d_]+)?)"
 )
+SAME_KIND = {"other_card": "card", "national": "phone"}
+NAME_KINDS = ("male", "female", "family")
 # Every text with a match has one of these; the others are passed on unread.
 HINT = rf"[0-9@]|\b({MALE}|{FEMALE})\.? "
 
@@ -50,24 +62,64 @@ def mentions(text: str) -> list[tuple[str, str, int, int]]:
     """(kind, canonical value, start, end) of each entity, in order.
 
     Case and separators do not tell values apart.  A full name is two entities, so that a family name
-    alone stays linked to it; given names are of the kind male or female, after the title.
+    alone stays linked to it; given names are of the kind male or female, after the title.  Names that
+    the text has after a title are found in the rest of it without one, too.
     """
-    found = []
+    found, names = [], {}
     for match in FOUND.finditer(text):
-        kind = match.lastgroup
+        kind = "national" if match["national"] else match.lastgroup
         if kind != "name":
-            value = match[0].lower()
-            value = re.sub(r"\D", "", value) if kind in ("phone", "card") else value
-            found.append((kind, value, *match.span()))
+            value = _canonical(kind, match[0])
+            if value:
+                found.append((SAME_KIND.get(kind, kind), value, *match.span()))
             continue
         gender = "male" if re.fullmatch(MALE, match["title"]) else "female"
         start, parts = match.start("name"), match["name"].split(" ")
         for part, own in zip(parts, [gender, "family"] if len(parts) == 2 else ["family"]):
             found.append((own, part.lower(), start, start + len(part)))
+            names.setdefault(part, own)
             start += len(part) + 1
+    forms = {form: (own, part.lower()) for part, own in names.items() for form in (part.upper(), part) if len(part) > 1}
+    if sum(text.count(form) for form in forms) > sum(kind in NAME_KINDS for kind, *_ in found):
+        taken = {at for _, _, start, end, in found for at in range(start, end)}
+        for match in re.finditer(r"[^\W\d_]+", text):
+            if match[0] in forms and match.start() not in taken:
+                found.append((*forms[match[0]], *match.span()))
+        found.sort(key=lambda mention: mention[2])
     return found
 
 
+def _canonical(kind: str, found: str) -> str | None:
+    """The value without case and separators, or None if its check digits or length rule it out."""
+    if kind == "token":
+        return found
+    if kind == "ipv6":
+        try:
+            return str(ipaddress.IPv6Address(found))
+        except ValueError:
+            return None
+    if kind == "iban":
+        value = found.replace(" ", "").lower()
+        return value if _iban_rest(value[4:] + value[:4]) == 1 else None
+    if kind not in ("phone", "card", "other_card", "national"):
+        return found.lower()
+    digits = re.sub(r"\D", "", found)
+    if kind == "other_card" and _check_digit(digits[:-1]) != digits[-1] or kind == "national" and not 9 <= len(digits) <= 13:
+        return None
+    return digits
+
+
+def _iban_rest(text: str) -> int:
+    return int("".join(str(int(c, 36)) for c in text)) % 97
+
+
+def _like(value: str, digest: bytes) -> str:
+    """Other letters and digits in the places of those of `value`."""
+    kinds = ("0123456789", "abcdefghijklmnopqrstuvwxyz", "ABCDEFGHIJKLMNOPQRSTUVWXYZ")
+    drawn = hashlib.shake_256(digest).digest(len(value))
+    return "".join(next((k[b % len(k)] for k in kinds if c in k), c) for c, b in zip(value, drawn))
+
+
 def _check_digit(digits: str) -> str:
     total = sum(sum(divmod(int(d) * (2 - i % 2), 10)) for i, d in enumerate(reversed(digits)))
     return str(-total % 10)
@@ -82,9 +134,17 @@ def propose(kind: str, value: str, attempt: int, key: bytes) -> str:
     if kind == "phone":
         return value[:-7] + "555" + f"{number % 10**4:04d}" if attempt < 8 else value[:-7] + f"{number % 10**7:07d}"
     if kind == "card":
-        body = value[0] + f"{number % 10**14:014d}"
+        size = len(value) - 2
+        body = value[0] + f"{number % 10**size:0{size}d}"
         valid = _check_digit(value[:-1]) == value[-1]
         return body + (_check_digit(body) if valid else str((int(_check_digit(body)) + 1 + number % 9) % 10))
+    if kind == "ipv6":
+        return str(ipaddress.IPv6Address((0x20010DB8 << 96) + number % 2**96))
+    if kind == "iban":
+        body = _like(value[4:], digest)
+        return f"{value[:2]}{98 - _iban_rest(body + value[:2] + '00'):02d}{body}"
+    if kind == "token":
+        return _like(value, digest)
     if kind == "secret":
         return (digest.hex())[: len(value)]
     if kind == "email":
@@ -100,9 +160,14 @@ def render(surrogate: str, kind: str, original: str) -> str:
     if kind in ("phone", "card"):
         digits = iter(surrogate)
         return re.sub(r"\d", lambda _: next(digits), original)
+    if kind == "iban":
+        signs = iter(surrogate.upper())
+        return re.sub(r"\w", lambda _: next(signs), original)
+    if kind == "token":
+        return surrogate
     if original.isupper():
         return surrogate.upper()
-    return surrogate.title() if kind in ("male", "female", "family") else surrogate
+    return surrogate.title() if kind in NAME_KINDS else surrogate
 
 
 def surrogate_table(values: DataFrame, key: bytes) -> DataFrame:
