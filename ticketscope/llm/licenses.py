@@ -31,12 +31,37 @@ TEMPLATES = {
     ),
     "Apache-2.0": "Licensed under the Apache License, Version 2.0.",
     "GPL-3.0": "This work is licensed under the GNU General Public License, version 3.",
+    "GPL-2.0": "This work is licensed under the GNU General Public License, version 2.",
+    "LGPL-3.0": "This work is licensed under the GNU Lesser General Public License, version 3.",
+    "LGPL-2.1": "This work is licensed under the GNU Lesser General Public License, version 2.1.",
+    "AGPL-3.0": "This work is licensed under the GNU Affero General Public License, version 3.",
+    "MPL-2.0": "This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0.",
+    "ISC": (
+        "Permission to use, copy, modify, and/or distribute this software for any purpose with or without fee is hereby "
+        "granted, provided that the above copyright notice and this permission notice appear in all copies."
+    ),
+    "BSD": (
+        "Redistribution and use in source and binary forms, with or without modification, are permitted provided that "
+        "the following conditions are met: Redistributions of source code must retain the above copyright notice, this "
+        "list of conditions and the following disclaimer."
+    ),
+    "CC0-1.0": "Licensed under CC0 1.0.",
+    "CC-BY-ND-4.0": "Licensed under CC BY-ND 4.0.",
+    "CC-BY-NC-SA-4.0": "Licensed under CC BY-NC-SA 4.0.",
+    "CC-BY-NC-ND-4.0": "Licensed under CC BY-NC-ND 4.0.",
     "CC-BY-4.0": "Licensed under CC BY 4.0.",
     "CC-BY-SA-4.0": "Licensed under CC BY-SA 4.0.",
     "CC-BY-NC-4.0": "Licensed under CC BY-NC 4.0.",
     "All-rights-reserved": "All rights reserved.",
 }
 
+# Words that tell one license from another.  From the first to the last of them, a notice has to have the
+# template's words with nothing between them.
+DECIDING = {
+    *b"mit apache gnu lesser affero general mozilla public version v cc cc0 by sa nc nd".split(),
+    *b"0 1 2 3 4 5".split(),
+}
+
 # Lower-cases A-Z and reads everything but letters, digits and the bytes of other scripts as a space.
 WORD_BYTES = bytes(
     b + 32 if 65 <= b <= 90 else b if 48 <= b <= 57 or 97 <= b <= 122 or b >= 128 else 32 for b in range(256)
@@ -94,6 +119,16 @@ def align(template: list[bytes], text: list[bytes]) -> list[tuple[int, int]]:
     return sorted(found)
 
 
+def same_license(template: list[bytes], pairs: list[tuple[int, int]]) -> bool:
+    """Whether the template's deciding words are all aligned, with nothing between them."""
+    deciding = [i for i, word in enumerate(template) if word in DECIDING]
+    if not deciding:
+        return True
+    places = dict(pairs)
+    shift = places.get(deciding[0], -1) - deciding[0]
+    return deciding[0] in places and all(places.get(i) == i + shift for i in range(deciding[0], deciding[-1] + 1))
+
+
 def notices(template: list[bytes], text: list[bytes]) -> list[tuple[int, int, int]]:
     """(aligned words, start, end) of each place in the text that has COVERAGE of the template."""
     first = {word: i for i, word in reversed(list(enumerate(template)))}
@@ -105,7 +140,7 @@ def notices(template: list[bytes], text: list[bytes]) -> list[tuple[int, int, in
     for place in (i for i, w in enumerate(text) if w in rare):
         start = max(0, place - rare[text[place]] - slack)
         pairs = align(template, text[start : start + len(template) + 2 * slack])
-        if len(pairs) >= COVERAGE * len(template):
+        if len(pairs) >= COVERAGE * len(template) and same_license(template, pairs):
             found.append((len(pairs), start + pairs[0][1], start + pairs[-1][1] + 1))
     return found
 
