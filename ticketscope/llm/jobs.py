@@ -11,13 +11,16 @@ from ticketscope.llm import (
     decontaminate,
     exact_copies,
     language,
+    lexical_search,
     licenses,
     main_text,
     mixture,
+    repetition,
     simhash,
     surrogates,
     token_counts,
     toxicity,
+    whitening,
 )
 
 
@@ -105,3 +108,40 @@ def pseudonymised_documents(spark: SparkSession, source_dir: str) -> DataFrame:
     key = os.environ.get("SURROGATE_KEY", "unkeyed").encode()
     found = surrogates.replace_personal_data(_read(spark, source_dir, "documents", "doc_id", "text"), key)
     return found.select("doc.doc_id", F.col("safe_text").alias("text"), "n_replaced")
+
+
+def ranked_documents(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The ten documents that match each benchmark item best by its words."""
+    docs = _read(spark, source_dir, "documents", "doc_id", "text")
+    return lexical_search.search(docs, _read(spark, source_dir, "benchmark", "item_id", "text"))
+
+
+def whitened_embeddings(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Embeddings on the leading components of their covariance, one row for each vector and component."""
+    found = whitening.whiten(_read(spark, source_dir, "embeddings", "vec_id", "embedding"))
+    return found.select("*", F.posexplode("whitened").alias("place", "value")).select(
+        "doc.vec_id",
+        (F.col("place") + 1).alias("component"),
+        "n",
+        F.col("deviation").cast("long").alias("deviation"),
+        F.col("value").alias("whitened"),
+        F.get("explained", F.col("place")).alias("explained"),
+        "identity_error",
+    )
+
+
+def repetitive_documents(spark: SparkSession, source_dir: str) -> DataFrame:
+    """What each document repeats, and whether it may stay."""
+    found = repetition.measure_repetition(_read(spark, source_dir, "documents", "doc_id", "text"))
+    failed = repetition.is_too_short_or_repetitive()
+    return found.select(
+        "doc.doc_id",
+        "n_words",
+        "word_chars",
+        "n_symbols",
+        "n_dup_lines",
+        "n_repeat_words",
+        failed.alias("base_failed"),
+        (~failed & repetition.repeats_within_limits()).alias("kept"),
+        "longest_repeat",
+    )

@@ -80,7 +80,7 @@ def block_masks(max_bits: int) -> list[int]:
 def near_links(fingerprints: DataFrame, max_bits: int) -> DataFrame:
     """(a, b): links between distinct `fingerprint`s that connect all within `max_bits` of each other."""
     files = F.array(*[F.struct(F.lit(i).alias("pair"), F.col("fingerprint").bitwiseAND(F.lit(m)).alias("bits"))
-                      for i, m in enumerate(block_masks(max_bits))])
+                      for i, m in enumerate(block_masks(max_bits))])
     filed = fingerprints.select("fingerprint", F.explode(files).alias("file"))
     filed = filed.select("fingerprint", F.xxhash64("file.pair", "file.bits").alias("file"))
     sizes = stored(filed.groupBy("file").agg(F.count(F.lit(1)).alias("n")).where("n > 1"), "simhash-files")
@@ -90,7 +90,7 @@ def near_links(fingerprints: DataFrame, max_bits: int) -> DataFrame:
         .where("n is not null")
         .select("fingerprint", "file", F.pmod(F.xxhash64("fingerprint"), chunks).cast("int").alias("own"),
                 F.explode(F.sequence(F.lit(0), chunks - 1)).alias("other"))
-    )
+    )
     together = chunked.groupBy("file", F.least("own", "other"), F.greatest("own", "other")).agg(
         F.collect_list("fingerprint").alias("members")
     )
