@@ -9,8 +9,8 @@ from pyspark.sql import functions as F
 import helpers
 from ticketscope import jobs
 from ticketscope.plans import forecast
-from ticketscope.plans.model import MODEL_TABLES, build_support_model
-from ticketscope.sources import ingest, schemas
+from ticketscope.plans.model import MODEL_TABLES, SupportModel, build_support_model
+from ticketscope.sources import ingest, readers, schemas, writers
 from ticketscope.sources.readers import SchemaMismatchError, load_sources
 
 
@@ -132,3 +132,82 @@ def test_backtest_beats_the_level_and_ignores_later_tickets(spark):
     earlier = volume.where("month < timestamp_ntz '2026-01-01'")
     again = forecast.forecast_backtest(earlier, m.closes, m.partners).collect()
     assert all(r.forecast == pytest.approx(rows[r.partner_id].forecast) for r in again)
+
+
+def test_footers_are_checked_in_one_job(spark, scratch):
+    good = spark.range(1000).select("id", F.lit("x").alias("name"))
+    folder = os.path.join(scratch, "many")
+    good.repartition(40).write.parquet(folder)
+    files = spark.read.parquet(folder).inputFiles()
+    tracker = spark.sparkContext.statusTracker()
+    spark.sparkContext.setJobGroup("footers", "")
+    assert len(files) > 30 and readers.files_in_doubt(spark, files, good.schema) == []
+    assert len(tracker.getJobIdsForGroup("footers")) == 1
+    other = good.withColumnRenamed("name", "title").schema
+    assert sorted(readers.files_in_doubt(spark, [*files, "odd://nowhere/x"], other)) == sorted([*files, "odd://nowhere/x"])
+    spark.sparkContext.setJobGroup("other", "")
+
+
+def test_large_csv_files_are_split_unless_texts_hold_line_breaks(spark, scratch):
+    # made-up rows for the test
+    rows = spark.range(20_000).select(F.col("id").cast("string").alias("rm_id"), F.lit("p").alias("partner_id"),
+                                      F.lit("Ann, \"the\" manager").alias("name"), F.lit(None).cast("string").alias("email"))
+    path = os.path.join(scratch, "managers")
+    rows.coalesce(1).write.option("header", True).option("escape", '"').csv(path)
+    before = spark.conf.get("spark.sql.files.maxPartitionBytes")
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "100k")
+    try:
+        split, whole = (readers.read_csv_table(spark, path, schemas.MANAGERS, line_breaks=b) for b in (False, True))
+        assert split.select(F.spark_partition_id()).distinct().count() > 3
+        assert whole.select(F.spark_partition_id()).distinct().count() == 1
+        assert split.exceptAll(rows).isEmpty() and split.count() == 20_000
+    finally:
+        spark.conf.set("spark.sql.files.maxPartitionBytes", before)
+
+
+def files_below(*folders):
+    return {name for folder in folders for _, _, names in os.walk(folder.removeprefix("file:")) for name in names}
+
+
+@pytest.mark.parametrize("earlier", ["managed", "external", "other columns", "view", "none"])
+def test_replace_takes_over_whatever_has_the_name(spark, scratch, earlier):
+    name, old, new = f"replaced_{earlier.replace(' ', '_')}", spark.range(3), spark.range(5)
+    if earlier == "managed":
+        old.write.saveAsTable(name)
+    elif earlier == "external":
+        old.write.option("path", os.path.join(scratch, "old")).saveAsTable(name)
+    elif earlier == "other columns":
+        old.selectExpr("id AS other").write.saveAsTable(name)
+    elif earlier == "view":
+        spark.sql(f"CREATE VIEW {name} AS SELECT 1 AS id")
+    warehouse = spark.conf.get("spark.sql.warehouse.dir")
+    before = files_below(warehouse, scratch)
+    assert writers.replace_table(new, name).count() == 5
+    assert spark.table(name).count() == 5 and spark.newSession().table(name).count() == 5
+    assert spark.catalog.getTable(name).tableType in ("EXTERNAL", "MANAGED")
+    writers.replace_table(spark.range(7), name)
+    assert spark.table(name).count() == 7
+    assert before <= files_below(warehouse, scratch)  # nothing is deleted
+    assert spark.sparkContext.getCheckpointDir() not in writers.table_location(spark, name)
+
+
+def test_tables_of_a_model_are_moved_together(spark, monkeypatch):
+    sources = load_sources(spark, helpers.data_dir("sf0.001"))
+    build_support_model(sources)
+    before = {name: writers.table_location(spark, name) for name in MODEL_TABLES}
+    with monkeypatch.context() as patch:
+        patch.setattr(SupportModel, "tags", property(lambda self: self.tickets.select(F.raise_error(F.lit("stop")))))
+        with pytest.raises(Exception, match="stop"):
+            build_support_model(sources)
+    assert {name: writers.table_location(spark, name) for name in MODEL_TABLES} == before
+    point = writers.point_table
+
+    def fail_at_last(session, table, folder):
+        if table == "mart_tags" and folder != before[table]:
+            raise RuntimeError("stop")
+        point(session, table, folder)
+
+    monkeypatch.setattr(writers, "point_table", fail_at_last)
+    with pytest.raises(RuntimeError):
+        build_support_model(sources)
+    assert {name: writers.table_location(spark, name) for name in MODEL_TABLES} == before

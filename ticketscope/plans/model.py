@@ -23,7 +23,7 @@ from ticketscope.operators import staging as stg
 from ticketscope.operators.resolution import Resolver, name_counts
 from ticketscope.plans import marts
 from ticketscope.sources.readers import LabelRule, Sources
-from ticketscope.sources.writers import new_work_dir, replace_table, write_and_reload
+from ticketscope.sources.writers import new_table_dir, new_work_dir, point_tables, write_and_reload
 
 FAITHFUL = "faithful"
 ONE_PER_TICKET = "one_per_ticket"
@@ -213,17 +213,18 @@ def build_support_model(
 ) -> DataFrame:
     """Rebuild the eleven tables of MODEL_TABLES; return (table_name, row_count).
 
-    Each catalog table shows its new contents once they are written (`replace_table`), so a stop midway
-    leaves the earlier ones in place, and a rerun gives the same eleven tables.  The files go to folders
-    named for the tables in `output_dir`, a new folder for each rebuild (by default in the work folder).
+    The catalog tables are moved to their new contents together, once the files of all are written, so a
+    stop or a failure midway leaves the earlier ones in place, and a rerun gives the same eleven tables.  The
+    files go to folders named for the tables in `output_dir`, a new folder for each rebuild (by default in
+    the current database).
     The marts read the stored resolution instead of computing it again.
     """
     spark = sources.spark
     model = SupportModel(sources, label_rules, staff_domains, mode)
-    output_dir = (output_dir or new_work_dir(spark, "support-model")).rstrip("/")
+    output_dir = (output_dir or new_table_dir(spark, "support-model")).rstrip("/")
 
     def write(name: str, df: DataFrame) -> DataFrame:
-        return replace_table(df, name, f"{output_dir}/{name}")
+        return write_and_reload(df, f"{output_dir}/{name}")
 
     staged = {
         "stg_tickets": model.tickets,
@@ -240,6 +241,7 @@ def build_support_model(
     written["mart_investor_summary"] = write("mart_investor_summary", stored.investor_summary)
     written["mart_volume_vs_closes"] = write("mart_volume_vs_closes", stored.volume_vs_closes)
     written["mart_tags"] = write("mart_tags", stored.tags)
+    point_tables(spark, {name: f"{output_dir}/{name}" for name in MODEL_TABLES})
 
     counts = None
     for name in MODEL_TABLES:

@@ -13,18 +13,26 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ticketscope.sources.readers import read_csv_table, read_parquet_table, table_path
-from ticketscope.sources.schemas import HELPDESK_TICKETS, PLATFORM_TABLES, SOURCE_SCHEMAS
+from ticketscope.sources.schemas import HELPDESK_TICKETS, PLATFORM_TABLES, SOURCE_SCHEMAS, WITH_LINE_BREAKS
 from ticketscope.sources.writers import replace_table
 
 
 def load_export(
-    spark: SparkSession, path: str, schema=HELPDESK_TICKETS, fmt: str = "parquet", csv_null: str = ""
+    spark: SparkSession,
+    path: str,
+    schema=HELPDESK_TICKETS,
+    fmt: str = "parquet",
+    csv_null: str = "",
+    line_breaks: bool = True,
 ) -> DataFrame:
-    """Read an export (Parquet or CSV) with `schema` enforced."""
+    """Read an export (Parquet or CSV) with `schema` enforced.
+
+    Say `line_breaks=False` if no text of a CSV export holds any: its files are then read in splits.
+    """
     if fmt == "parquet":
         return read_parquet_table(spark, path, schema)
     if fmt == "csv":
-        return read_csv_table(spark, path, schema, null_value=csv_null)
+        return read_csv_table(spark, path, schema, null_value=csv_null, line_breaks=line_breaks)
     raise ValueError(f"unsupported export format {fmt!r}")
 
 
@@ -51,7 +59,8 @@ def ingest_csv_tables(
     """Load `<folder>/<table>` from CSV into the raw table of each of `tables`; report (table_name, row_count)."""
     counts = None
     for name in tables:
-        loaded = replace_table(load_export(spark, f"{folder}/{name}", SOURCE_SCHEMAS[name], "csv", csv_null), prefix + name)
+        export = load_export(spark, f"{folder}/{name}", SOURCE_SCHEMAS[name], "csv", csv_null, name in WITH_LINE_BREAKS)
+        loaded = replace_table(export, prefix + name)
         row = loaded.agg(F.count(F.lit(1)).alias("row_count")).select(F.lit(name).alias("table_name"), "row_count")
         counts = row if counts is None else counts.unionByName(row)
     return counts

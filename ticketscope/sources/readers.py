@@ -1,6 +1,6 @@
 """Readers for the source tables, with declared schemas enforced on read.
 
-Parquet files carry their own schema; we read it from the file footers (no data
+Parquet files carry their own schema; Spark tasks read it from the file footers (no data
 is scanned), compare it with the declared one and refuse the load on any
 difference rather than coercing.  CSV files are read with the declared schema in
 FAILFAST mode, so a malformed value fails the job instead of turning into null.
@@ -9,10 +9,15 @@ FAILFAST mode, so a malformed value fails the job instead of turning into null.
 from __future__ import annotations
 
 import os
+from collections.abc import Iterator
 from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass, field
 
+import pyarrow as pa
+import pyarrow.parquet as pq
+from pyarrow import fs
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from ticketscope.sources.schemas import SOURCE_SCHEMAS
@@ -42,6 +47,29 @@ def check_schema(actual: StructType, declared: StructType, what: str) -> None:
         raise SchemaMismatchError(f"{what}: " + "; ".join(problems))
 
 
+def files_in_doubt(spark: SparkSession, files: list[str], declared: StructType) -> list[str]:
+    """Files whose footer doesn't plainly have the declared columns, found in one Spark job.
+
+    A footer that only Spark can read, or one with another notation of the same type, counts as in doubt.
+    """
+    expected = {f.name: f.type for f in to_arrow_schema(declared)}
+
+    def fits(file: str) -> bool:
+        try:
+            storage, path = fs.FileSystem.from_uri(file.replace("s3a://", "s3://", 1))
+            with storage.open_input_file(path) as opened:
+                return {f.name: f.type for f in pq.read_schema(opened)} == expected
+        except (OSError, ValueError):  # ArrowInvalid is a ValueError
+            return False
+
+    def check(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            yield batch.filter(pa.array([not fits(file) for file in batch.column("file").to_pylist()], pa.bool_()))
+
+    rows = spark.createDataFrame([(file,) for file in files], "file string")
+    return [row.file for row in rows.mapInArrow(check, "file string").collect()]
+
+
 def table_path(source_dir: str, name: str) -> str:
     """Location of a source table: `<dir>/<name>.parquet` (file or folder)."""
     return os.path.join(source_dir, f"{name}.parquet")
@@ -52,24 +80,33 @@ def read_parquet_table(
 ) -> DataFrame:
     """Read Parquet at `path`, enforce `schema` on every file and return its columns in order.
 
-    Spark takes a folder's schema from one of its files and reads what others lack as null, so each
-    file's footer is looked at by itself.
+    Spark takes a folder's schema from one of its files and reads what others lack as null, so every
+    file's footer is checked: by Spark tasks first, and where they are in doubt, by Spark's own reader.
     """
     df = spark.read.parquet(path)
     check_schema(df.schema, schema, what or path)
     files = df.inputFiles()
     if len(files) > 1:
+        doubtful = files_in_doubt(spark, files, schema)
         with ThreadPoolExecutor(FOOTERS_AT_ONCE) as pool:
-            for file, found in zip(files, pool.map(lambda f: spark.read.parquet(f).schema, files)):
+            for file, found in zip(doubtful, pool.map(lambda f: spark.read.parquet(f).schema, doubtful)):
                 check_schema(found, schema, file)
     return df.select(*[f.name for f in schema.fields])
 
 
 def read_csv_table(
-    spark: SparkSession, path: str, schema: StructType, header: bool = True, null_value: str = ""
+    spark: SparkSession,
+    path: str,
+    schema: StructType,
+    header: bool = True,
+    null_value: str = "",
+    line_breaks: bool = False,
 ) -> DataFrame:
     """Read CSV with a declared schema; malformed rows fail the load.
 
+    Large files are read in splits by many tasks.  A file whose quoted texts hold `line_breaks` can't be
+    split, so one task reads it whole; have such tables exported as many files.
+
     With the default `null_value` an empty field reads as null.  Exports that
     must keep empty strings apart from nulls write nulls as a marker such as
     `\\N` and pass it here; empty fields then stay ''.
@@ -80,7 +117,7 @@ def read_csv_table(
         .option("mode", "FAILFAST")
         .option("enforceSchema", False)
         .option("escape", '"')
-        .option("multiLine", True)
+        .option("multiLine", line_breaks)
         .option("emptyValue", "")
         .option("ignoreLeadingWhiteSpace", False)
         .option("ignoreTrailingWhiteSpace", False)

@@ -21,6 +21,9 @@ def _schema(*fields: tuple[str, object]) -> StructType:
     return StructType([StructField(name, dtype, True) for name, dtype in fields])
 
 
+# Tables with free text that can hold line breaks, such as pasted messages.
+WITH_LINE_BREAKS = {"helpdesk_tickets"}
+
 HELPDESK_TICKETS = _schema(
     ("ticket_id", LongType()),
     ("requester_email", StringType()),

@@ -1,9 +1,10 @@
 """Table sinks and the shared work folder.
 
-`replace_table` writes a table's new contents to a folder of their own and then points the table's name
-in the catalog at it, in one step.  So a plain `spark.table(name)` shows either the old or the new
-contents, never both, a job stopped midway changes nothing, and no file is deleted: expired folders are
-left to whoever owns the storage.
+`replace_table` writes a table's new contents to a folder of their own, beside the other tables of the
+database, and then moves the catalog table's location there, in one step.  So a plain `spark.table(name)`
+shows either the old or the new contents, never both, a job stopped midway changes nothing, and no file is
+deleted: expired folders are left to whoever owns the storage.  `point_tables` does
+the last step for several tables that belong together, once the files of all are written.
 
 The work folder for intermediate tables, checkpoints and stream state is the cluster's
 `spark.checkpoint.dir`, read from the session.  Only a local session without one gets a fresh folder of
@@ -17,6 +18,7 @@ import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
+
 def checkpoint_dir(spark: SparkSession) -> str:
     """The session's checkpoint folder, shared by all executors.
 
@@ -64,18 +66,66 @@ def write_new(df: DataFrame, path: str, partition_by: list[str] | None = None) -
     writer.parquet(path)
 
 
+def new_table_dir(spark: SparkSession, label: str) -> str:
+    """A fresh, uniquely named folder where the current database keeps its tables."""
+    database = spark.catalog.getDatabase(spark.catalog.currentDatabase()).locationUri
+    return f"{database.rstrip('/')}/{label}-{uuid.uuid4().hex[:12]}"
+
+
+def table_location(spark: SparkSession, table: str) -> str | None:
+    """The folder of a catalog table; None if there is no such table, or only a view."""
+    if not spark.catalog.tableExists(table) or spark.catalog.getTable(table).tableType in ("VIEW", "TEMPORARY"):
+        return None
+    described = spark.sql(f"DESCRIBE TABLE EXTENDED {table}").where("col_name = 'Location'")
+    return described.first().data_type
+
+
+def point_table(spark: SparkSession, table: str, folder: str) -> None:
+    """Make the Parquet files in `folder` the contents of `table`, which may exist; no file is deleted.
+
+    A table with the same columns only gets the new location.  One with others is kept under a new name,
+    `<table>_before_<id>`, and a view gives way.  Sessions that have read the table before see the new
+    contents after REFRESH TABLE.
+    """
+    schema = spark.read.parquet(folder).schema
+    exists = spark.catalog.tableExists(table)
+    if exists and table_location(spark, table) is None:
+        spark.sql(f"DROP VIEW {table}")
+    elif exists and spark.table(table).schema == schema:
+        spark.sql(f"ALTER TABLE {table} SET LOCATION '{folder}'")
+        spark.catalog.refreshTable(table)
+        return
+    elif exists:
+        spark.sql(f"ALTER TABLE {table} RENAME TO {table}_before_{uuid.uuid4().hex[:12]}")
+    spark.catalog.createTable(table, path=folder, source="parquet", schema=schema)
+
+
 def replace_table(df: DataFrame, table: str, folder: str | None = None) -> DataFrame:
     """Make `df` the contents of the catalog table `table` and return it read back.
 
-    The files go to `folder`, which must not exist yet; by default a new one in the work folder.
+    The files go to `folder`, which must not exist yet; by default a new one in the current database.
     """
-    spark = df.sparkSession
-    folder = folder or new_work_dir(spark, table)
+    folder = folder or new_table_dir(df.sparkSession, table)
     stored = write_and_reload(df, folder)
-    spark.sql(f"CREATE OR REPLACE VIEW {table} AS SELECT * FROM parquet.`{folder}`")
+    point_table(df.sparkSession, table, folder)
     return stored
 
 
+def point_tables(spark: SparkSession, folders: dict[str, str]) -> None:
+    """`point_table` for tables that belong together; if one fails, those already moved are moved back."""
+    before = {table: table_location(spark, table) for table in folders}
+    moved = []
+    try:
+        for table, folder in folders.items():
+            moved.append(table)
+            point_table(spark, table, folder)
+    except Exception:
+        for table in moved:
+            if before[table] and table_location(spark, table) != before[table]:
+                point_table(spark, table, before[table])
+        raise
+
+
 def write_and_reload(df: DataFrame, path: str, partition_by: list[str] | None = None) -> DataFrame:
     """Materialise `df` in a new folder and return a DataFrame reading it back.
 
