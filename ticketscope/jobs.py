@@ -226,7 +226,7 @@ def label_rule_hits(spark, source_dir):
 
 
 def tag_pairs(spark, source_dir):
-    return analysis.tag_pairs(model(spark, source_dir).resolved_one_per_ticket)
+    return analysis.tag_pairs(_latest(model(spark, source_dir), "tags"))
 
 
 def partner_volume_anomalies(spark, source_dir):
@@ -264,7 +264,7 @@ def monthly_workload(spark, source_dir):
 
 
 def open_backlog_by_month(spark, source_dir):
-    return analysis.open_backlog_by_month(model(spark, source_dir).resolved_one_per_ticket)
+    return analysis.open_backlog_by_month(_stored(_latest(model(spark, source_dir), "created_at", "resolved_at"), "ticket-times"))
 
 
 def tickets_around_closes(spark, source_dir):
@@ -278,7 +278,7 @@ def upcoming_close_calendar(spark, source_dir):
 
 
 def weekday_hour_load(spark, source_dir):
-    return analysis.weekday_hour_load(model(spark, source_dir).resolved_one_per_ticket)
+    return analysis.weekday_hour_load(_stored(_latest(model(spark, source_dir), "created_at", "priority"), "ticket-times"))
 
 
 def _stored(df: DataFrame, label: str) -> DataFrame:
@@ -286,6 +286,11 @@ def _stored(df: DataFrame, label: str) -> DataFrame:
     return write_and_reload(df, new_work_dir(df.sparkSession, label))
 
 
+def _latest(m: SupportModel, *columns: str) -> DataFrame:
+    """ticket_id and `columns` of each ticket's latest version, for reports that don't ask who raised it."""
+    return latest_rows(m.sources.tickets.select("ticket_id", "updated_at", *columns)).drop("updated_at")
+
+
 def _monthly_volume(m: SupportModel) -> DataFrame:
     return _stored(forecast.monthly_volume(m.resolved_one_per_ticket), "monthly-volume")
 
@@ -330,21 +335,15 @@ def investor_segments(spark, source_dir):
     return contacts.investor_segments(_stored(found, "support-behaviour"))
 
 
-def _current_times(m: SupportModel) -> DataFrame:
-    """When each ticket was created and resolved, by its latest version."""
-    times = m.sources.tickets.select("ticket_id", "updated_at", "created_at", "resolved_at")
-    return latest_rows(times).drop("updated_at")
-
-
 def agent_workload_by_month(spark, source_dir):
     m = model(spark, source_dir)
-    times = _stored(_current_times(m), "ticket-times")
+    times = _stored(_latest(m, "created_at", "resolved_at"), "ticket-times")
     return staffing.agent_workload_by_month(times, m.sources.table("ticket_assignments"), m.sources.table("agents"))
 
 
 def staffing_plan(spark, source_dir):
     m = model(spark, source_dir)
-    tickets = _current_times(m).withColumn("partner_id", F.lit(None).cast("string"))
+    tickets = _latest(m, "created_at", "resolved_at").withColumn("partner_id", F.lit(None).cast("string"))
     volume = _stored(forecast.monthly_volume(tickets), "monthly-volume")
     return staffing.staffing_plan(volume, m.closes, m.sources.table("ticket_assignments"))
 

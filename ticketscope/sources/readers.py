@@ -23,7 +23,7 @@ from pyspark.sql.types import StructType
 from ticketscope.sources.schemas import SOURCE_SCHEMAS
 
 
-FOOTERS_AT_ONCE = 16
+FOOTERS_AT_ONCE = 16  # footers that the driver reads at a time; of more files, Spark tasks read them
 
 
 class SchemaMismatchError(ValueError):
@@ -47,24 +47,29 @@ def check_schema(actual: StructType, declared: StructType, what: str) -> None:
         raise SchemaMismatchError(f"{what}: " + "; ".join(problems))
 
 
+def _has_columns(file: str, columns: dict[str, pa.DataType]) -> bool:
+    """Whether the footer plainly has these columns; not so if only Spark can read it."""
+    try:
+        storage, path = fs.FileSystem.from_uri(file.replace("s3a://", "s3://", 1))
+        with storage.open_input_file(path) as opened:
+            return {f.name: f.type for f in pq.read_schema(opened)} == columns
+    except (OSError, ValueError):  # ArrowInvalid is a ValueError
+        return False
+
+
 def files_in_doubt(spark: SparkSession, files: list[str], declared: StructType) -> list[str]:
-    """Files whose footer doesn't plainly have the declared columns, found in one Spark job.
+    """Files whose footer doesn't plainly have the declared columns; many files are checked in one Spark job.
 
     A footer that only Spark can read, or one with another notation of the same type, counts as in doubt.
     """
-    expected = {f.name: f.type for f in to_arrow_schema(declared)}
-
-    def fits(file: str) -> bool:
-        try:
-            storage, path = fs.FileSystem.from_uri(file.replace("s3a://", "s3://", 1))
-            with storage.open_input_file(path) as opened:
-                return {f.name: f.type for f in pq.read_schema(opened)} == expected
-        except (OSError, ValueError):  # ArrowInvalid is a ValueError
-            return False
+    columns = {f.name: f.type for f in to_arrow_schema(declared)}
+    if len(files) <= FOOTERS_AT_ONCE:
+        return [file for file in files if not _has_columns(file, columns)]
 
     def check(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            yield batch.filter(pa.array([not fits(file) for file in batch.column("file").to_pylist()], pa.bool_()))
+            doubtful = [not _has_columns(file, columns) for file in batch.column("file").to_pylist()]
+            yield batch.filter(pa.array(doubtful, pa.bool_()))
 
     rows = spark.createDataFrame([(file,) for file in files], "file string")
     return [row.file for row in rows.mapInArrow(check, "file string").collect()]
@@ -80,17 +85,14 @@ def read_parquet_table(
 ) -> DataFrame:
     """Read Parquet at `path`, enforce `schema` on every file and return its columns in order.
 
-    Spark takes a folder's schema from one of its files and reads what others lack as null, so every
-    file's footer is checked: by Spark tasks first, and where they are in doubt, by Spark's own reader.
+    Spark reads what a file lacks as null, so every file's footer is checked, and where that leaves a doubt,
+    Spark's own reader is asked for the file's schema.
     """
-    df = spark.read.parquet(path)
-    check_schema(df.schema, schema, what or path)
-    files = df.inputFiles()
-    if len(files) > 1:
-        doubtful = files_in_doubt(spark, files, schema)
-        with ThreadPoolExecutor(FOOTERS_AT_ONCE) as pool:
-            for file, found in zip(doubtful, pool.map(lambda f: spark.read.parquet(f).schema, doubtful)):
-                check_schema(found, schema, file)
+    df = spark.read.schema(schema).parquet(path)
+    doubtful = files_in_doubt(spark, df.inputFiles(), schema)
+    with ThreadPoolExecutor(FOOTERS_AT_ONCE) as pool:
+        for file, found in zip(doubtful, pool.map(lambda f: spark.read.parquet(f).schema, doubtful)):
+            check_schema(found, schema, f"{what or path}: {file}")
     return df.select(*[f.name for f in schema.fields])
 
 

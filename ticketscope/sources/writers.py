@@ -133,4 +133,4 @@ def write_and_reload(df: DataFrame, path: str, partition_by: list[str] | None =
     without recomputing it.
     """
     write_new(df, path, partition_by)
-    return df.sparkSession.read.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
