@@ -3,11 +3,12 @@
 Each source's target is its weight times a common level, but at most `max_epochs` times its size.
 Whatever a capped source cannot take raises the level for the others, until no further source is
 capped.  Documents are then taken in whole repetitions, plus one more for a seeded choice of them
-that makes up the fraction.
+that makes up the fraction as nearly as their sizes allow.
 """
 
 from __future__ import annotations
 
+import numpy as np
 import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -17,6 +18,7 @@ from ticketscope.llm.frames import attach, stored
 # Documents of a source are dealt into so many bins by a seeded hash; the extra repetition is
 # decided for whole bins, so a group that settles it has at most this many rows.
 BINS = 4096
+SUM_STEPS = 1 << 17
 
 
 def n_words(text: Column) -> Column:
@@ -48,25 +50,35 @@ def water_level(sources: DataFrame, budget: float, max_epochs: float) -> float:
         level = raised
 
 
-def _pick_bins(bins: pd.DataFrame) -> pd.DataFrame:
-    """For one source, the bins that get one repetition more, as a string of 0 and 1.
+def nearest_subset(sizes: np.ndarray, wanted: float) -> np.ndarray:
+    """Which of `sizes` to take so that their sum comes as near to `wanted` as any choice can.
 
-    Walks the bins in order and takes each that still fits the fraction to fill; a last one is added
-    if that comes nearer to it.
+    Finds all sums that can be reached, as bits of one long number.  Sums above SUM_STEPS are counted in coarser
+    units, so the result is exact for small sources and off by a fraction of a percent at most for large ones.
     """
+    unit = max(1.0, sizes.sum() / SUM_STEPS)
+    steps = np.rint(sizes / unit).astype(np.int64).tolist()
+    reached = [1]
+    for step in steps:
+        reached.append(reached[-1] | reached[-1] << step)
+    sums = np.frombuffer(reached[-1].to_bytes(sum(steps) // 8 + 1, "little"), np.uint8)
+    sums = np.flatnonzero(np.unpackbits(sums, bitorder="little"))
+    left = int(sums[np.argmin(np.abs(sums - wanted / unit))])
+    taken = np.zeros(len(sizes), bool)
+    for i in range(len(steps) - 1, -1, -1):
+        if not reached[i] >> left & 1:
+            taken[i] = True
+            left -= steps[i]
+    return taken
+
+
+def _pick_bins(bins: pd.DataFrame) -> pd.DataFrame:
+    """For one source, the bins that get one repetition more, as a string of 0 and 1."""
     first = bins.iloc[0]
     size, target = int(first.source_size), float(first.target)
     whole = int(target // size) if size else 0
-    need, chosen, missed = target - whole * size, ["0"] * BINS, None
-    for place, words in zip(bins.bin.to_numpy(), bins.words.to_numpy()):
-        if words <= need:
-            chosen[place] = "1"
-            need -= words
-    for place, words in zip(bins.bin.to_numpy(), bins.words.to_numpy()):
-        if chosen[place] == "0" and words - need < need and (missed is None or words < missed[0]):
-            missed = (words, place)
-    if missed:
-        chosen[missed[1]] = "1"
+    chosen = np.zeros(BINS, np.uint8)
+    chosen[bins.bin.to_numpy()] = nearest_subset(bins.words.to_numpy(), target - whole * size)
     return pd.DataFrame(
         {
             "source_key": [first.source_key],
@@ -74,7 +86,7 @@ def _pick_bins(bins: pd.DataFrame) -> pd.DataFrame:
             "source_rows": [int(bins.n.sum())],
             "target": [target],
             "whole": [whole],
-            "extra": ["".join(chosen)],
+            "extra": ["".join(map(str, chosen))],
         }
     )
 
@@ -94,7 +106,8 @@ def mix_sources(
     `weights` takes a table with one row per source (`source_key`, `source`) and returns it with a
     positive `weight`.  Returns `doc` (the row as a struct), `size` in words, `source_size`, `target`
     and `copies` (0 up to `max_epochs`, rounded up).  The same seed gives the same mix.  A source
-    without words has the target 0, and an empty table gives an empty mix.
+    without words has the target 0, documents without words get no repetition beyond the whole ones, and an
+    empty table gives an empty mix.
     """
     source = F.col(f"doc.{source_col}")
     dealt = docs.select(F.struct("*").alias("doc"), n_words(F.col(text_col)).alias("size")).select(

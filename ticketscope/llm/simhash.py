@@ -163,6 +163,20 @@ def near_duplicate_groups(
 
 
 def drop_near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
-    """`docs` with one document of each near-duplicate group, the one with the smallest id."""
+    """`docs` with one document of each near-duplicate group, the one with the smallest id.
+
+    If several rows bear that id, one of them stays, also where they are equal in all columns.
+    """
     groups = near_duplicate_groups(docs, id_col, text_col)
-    return without(docs, groups.where("not first"), id_col, text_col)
+    heads = groups.where("first").groupBy("id", "fingerprint").agg(F.min("text_key").alias("text_key"), F.count(F.lit(1)).alias("n"))
+    several = stored(heads.where("n > 1").drop("n"), "simhash-repeated")
+    gone = groups.where("not first").select("id", "text_key")
+    if several.isEmpty():
+        return without(docs, gone, id_col, text_col)
+    bearers = several.select(F.col("id").alias("head_id"), F.col("fingerprint").alias("head"))
+    same = F.col("id").eqNullSafe(F.col("head_id")) & (F.col("fingerprint") == F.col("head"))
+    doubled = groups.where("first").join(bearers, same, "left_semi").select("id", "text_key")
+    chosen = several.select(F.col("id").alias("__id"), F.col("text_key").alias("__key"))
+    rows = docs.select(F.struct("*").alias("doc"), F.col(id_col).alias("id"), text_key(F.col(text_col)).alias("text_key"))
+    one = rows.join(chosen, F.col("id").eqNullSafe(F.col("__id")) & (F.col("text_key") == F.col("__key")), "left_semi")
+    return without(docs, gone.union(doubled), id_col, text_col).union(one.dropDuplicates(["id", "text_key"]).select("doc.*"))
