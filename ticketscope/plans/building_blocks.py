@@ -41,9 +41,18 @@ def project(m: SupportModel) -> DataFrame:
     )
 
 
+SLOW_HOURS = 72
+
+
+def slow_or_urgent(tickets: DataFrame) -> DataFrame:
+    """Investors' tickets that took over SLOW_HOURS, and urgent ones.  A null passes no comparison."""
+    slow = (F.col("investor_resolved") == F.lit(True)) & (F.col("resolution_hours") > SLOW_HOURS)
+    return tickets.where(slow | (F.col("priority") == "urgent"))
+
+
 def filter_compare(m: SupportModel) -> DataFrame:
-    """Resolved rows attributed to an investor (boolean comparison filter)."""
-    return m.resolved_faithful.where(F.col("investor_resolved") == F.lit(True))
+    """Resolved rows that were slow or urgent (comparisons joined by AND and OR)."""
+    return slow_or_urgent(m.resolved_faithful)
 
 
 def filter_null(m: SupportModel) -> DataFrame:
