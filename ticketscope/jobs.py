@@ -13,8 +13,9 @@ from ticketscope.functions import is_staff_email
 from ticketscope.operators import components
 from ticketscope.operators.resolution import INVESTOR, MANAGER, NAME_MATCH, STAFF, latest_rows
 from ticketscope.operators.versions import current_tickets, upsert_batch
-from ticketscope.plans import analysis, contacts, forecast, quality, staffing
+from ticketscope.plans import analysis, contacts, forecast, quality, staffing, topics
 from ticketscope.plans import building_blocks as blocks
+from ticketscope.plans import close_effects as effects
 from ticketscope.plans.model import ONE_PER_TICKET, SupportModel
 from ticketscope.plans.model import build_support_model as _build
 from ticketscope.sources import ingest
@@ -320,6 +321,22 @@ def attribute_staff_tickets(spark, source_dir):
     return contacts.attribute_staff_tickets(m.resolved_one_per_ticket, m.investors, m.entities)
 
 
+def match_misspelt_names(spark, source_dir):
+    m = model(spark, source_dir)
+    typed = _stored(contacts.unsettled_names(m.resolved_one_per_ticket), "typed-names")
+    return contacts.match_misspelt_names(typed, m.investors)
+
+
+def suggest_tags(spark, source_dir):
+    current = _latest(model(spark, source_dir), "subject", "tags")
+    return topics.suggest_tags(_stored(topics.ticket_topics(current), "ticket-topics"))
+
+
+def close_effects(spark, source_dir):
+    m = model(spark, source_dir)
+    return effects.close_effects(_stored(effects.close_cells(_monthly_volume(m), m.closes, m.partners), "close-cells"))
+
+
 def close_window_load(spark, source_dir):
     m = model(spark, source_dir)
     return contacts.close_window_load(_stored(contacts.daily_load(m.resolved_one_per_ticket), "daily-load"), m.closes)

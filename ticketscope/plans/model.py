@@ -202,6 +202,8 @@ MODEL_TABLES = (
     "mart_volume_vs_closes",
     "mart_tags",
 )
+# Log of the exports that `refresh_support_model` has applied since the last rebuild.
+APPLIED_EXPORTS = "support_model_exports"
 
 
 def build_support_model(
@@ -241,7 +243,8 @@ def build_support_model(
     written["mart_investor_summary"] = write("mart_investor_summary", stored.investor_summary)
     written["mart_volume_vs_closes"] = write("mart_volume_vs_closes", stored.volume_vs_closes)
     written["mart_tags"] = write("mart_tags", stored.tags)
-    point_tables(spark, {name: f"{output_dir}/{name}" for name in MODEL_TABLES})
+    write(APPLIED_EXPORTS, spark.createDataFrame([], "export string, table_name string, row_count long, added long, removed long"))
+    point_tables(spark, {name: f"{output_dir}/{name}" for name in (*MODEL_TABLES, APPLIED_EXPORTS)})
 
     counts = None
     for name in MODEL_TABLES:
