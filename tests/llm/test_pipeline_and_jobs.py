@@ -10,7 +10,7 @@ import pytest
 from pyspark.sql import functions as F
 
 import corpus_pipeline
-from ticketscope.llm import jobs, mixture, simhash
+from ticketscope.llm import jobs, mixture, reports, simhash
 
 ENGLISH = "the house and they were walking through this old town where nothing ever changed much before".split()
 GERMAN = "das haus und sie gingen durch diese alte stadt in der sich nichts mehr änderte über nacht".split()
@@ -150,3 +150,36 @@ def test_nearest_subset_against_brute_force():
         assert abs(sizes[taken].sum() - wanted) == pytest.approx(best) and not (taken & (sizes == 0)).any()
     large = np.array([draw.randint(10**8, 10**9) for _ in range(mixture.BINS)], np.int64)
     assert large[mixture.nearest_subset(large, large.sum() / 3)].sum() == pytest.approx(large.sum() / 3, rel=0.002)
+
+
+@pytest.mark.parametrize(
+    "kind, text, mentions",
+    [
+        # made-up addresses and numbers
+        ("email", "ann@mail.example, bob @mail.example x@localhost a@b.c@d.e ü@ä.ö @x.y", 4),
+        ("phone", "+44 20 7946 0958 +1 (555) 010-99 +123  456.78 +12   345678 ++12345678", 4),
+        ("card_number", "4111111111111111 4111 1111 1111 1111 4111-1111 1111-1111 x4111111111111111 41111111111111112", 2),
+        ("card_number", "1111 2222 3333 4444 5555 6666 7777 8888 9999", 2),
+        ("ip_address", "10.0.0.1 256.1.1.1 1.2.3.4.5 1.2.3 v1.2.3.4. 001.2.3.255, 1..2.3.4.5 0001.2.3.4", 4),
+    ],
+)
+def test_mentions_of_personal_data(spark, kind, text, mentions):
+    docs = spark.createDataFrame([("a", text), ("a", None), ("a", text), (None, "x")], "source string, text string")
+    rows = {(r.source, r.kind): tuple(r)[2:] for r in reports.personal_data_rates(docs).collect()}
+    assert rows["a", kind] == (3, 2, 2 * mentions, pytest.approx(2000 * mentions / 3))
+    assert rows[None, kind] == (1, 0, 0, 0) and len(rows) == 8
+
+
+def test_source_report(spark, corpus):
+    rows = {r.source: r for r in corpus_pipeline.source_report(spark, corpus).collect()}
+    docs = documents(spark, corpus).collect()
+    assert set(rows) == {r.source for r in docs}
+    for source, r in rows.items():
+        own = [d for d in docs if d.source == source]
+        assert (r.documents, r.words) == (len(own), sum(len((d.text or "").split()) for d in own)) and r.tokens >= r.words
+        assert {x.lang: x.documents for x in r.languages} == Counter(d.lang for d in own)
+        assert [s.stage for s in r.stages] == [name for name, _ in corpus_pipeline.STAGES]
+        assert r.stages[0].documents_in == r.documents
+        assert all(a.documents_in - a.dropped == b.documents_in for a, b in zip(r.stages, r.stages[1:]))
+    assert rows["s0"].stages[0].dropped == 2 and [x.lang for x in rows["s0"].languages] == ["de", "en", None]
+    assert (rows[None].stages[1].dropped, rows[None].stages[1].share_dropped, rows[None].stages[2].share_dropped) == (1, 1.0, None)

@@ -16,6 +16,7 @@ from ticketscope.llm import (
     main_text,
     mixture,
     repetition,
+    reports,
     simhash,
     surrogates,
     token_counts,
@@ -145,3 +146,8 @@ def repetitive_documents(spark: SparkSession, source_dir: str) -> DataFrame:
         (~failed & repetition.repeats_within_limits()).alias("kept"),
         "longest_repeat",
     )
+
+
+def pii_rate_by_source(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Mentions of personal data per thousand documents, by source and kind."""
+    return reports.personal_data_rates(_read(spark, source_dir, "documents", "text", "source"))
