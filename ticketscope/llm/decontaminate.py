@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 
 from ticketscope.llm.buffers import pieces
 from ticketscope.llm.frames import attach, stored, text_key, without
+from ticketscope.operators.joins import hot_keys, join_hot_spread
 
 WINDOW_WORDS = 13
 # Benchmark hashes are also kept as a bitmap of fixed size (2 MB), so that a document hash that no
@@ -209,25 +210,22 @@ def mark_contaminated(
         "document-fingerprints",
     )
     hits = read.where(F.size("found.hits") > 0).select("id", "text_key", F.explode("found.hits").alias("hit"))
-    hits = hits.select("id", "text_key", "hit.n", "hit.start", "hit.hash", F.col("hit.windows").alias("own"))
-    # Items that share a fingerprint are listed together, so that a hash has one row.
-    shared = stored(
-        hits.groupBy("hash", "n").agg(F.count(F.lit(1)).alias("rows")).join(prints, ["hash", "n"]).select(
-            F.xxhash64("hash", "n").alias("key"), "rows", "item_id", "windows"
-        ),
-        "shared-fingerprints",
-    )
-    window = F.posexplode(F.arrays_zip("own", "windows"))
-    matched = (
-        _attach_items(hits.withColumn("key", F.xxhash64("hash", "n")), shared)
-        .select("id", "text_key", "n", "start", "item_id", window)
-        .where("col.own = col.windows and col.own != 0")
-        .select("id", "text_key", "item_id", (F.col("start") - F.col("pos")).alias("first"), "n")
-    )
-    spans = matched.groupBy("id", "text_key").agg(
-        F.sort_array(F.collect_set(F.struct("first", "n"))).alias("spans"),
-        F.array_sort(F.collect_set("item_id")).alias("items"),
+    hits = hits.select("id", "text_key", "hit.n", "hit.start", F.posexplode("hit.windows").alias("before", "window")).where("window != 0")
+    hits = hits.select("id", "text_key", "n", (F.col("start") - F.col("before")).alias("first"), F.xxhash64("n", "window").alias("key"))
+    # Windows are matched first and items are named last, so a window that many items share is compared once.
+    counted = hits.groupBy("key").agg(F.count(F.lit(1)).alias("rows"))
+    windows = stored(
+        prints.select("item_id", "n", F.explode("windows").alias("window")).where("window != 0").select(
+            F.xxhash64("n", "window").alias("key"), "item_id"
+        ).distinct(),
+        "benchmark-windows",
     )
+    shared = stored(counted.join(windows, "key", "left_semi"), "shared-windows")
+    matched = stored(attach(hits, shared, "key", "rows", ["id", "first"]).where("rows is not null").drop("rows"), "matched-windows")
+    named = matched.select("id", "text_key", "key").distinct()
+    named = join_hot_spread(named, windows, ["key"], hot_keys(shared, ["key"]), "text_key")
+    items = named.groupBy("id", "text_key").agg(F.array_sort(F.collect_set("item_id")).alias("items"))
+    spans = matched.groupBy("id", "text_key").agg(F.sort_array(F.collect_set(F.struct("first", "n"))).alias("spans"))
     covered = F.aggregate(
         "spans",
         F.struct(F.lit(0).alias("hit"), F.lit(0).alias("end")),
@@ -236,8 +234,10 @@ def mark_contaminated(
             F.greatest(done["end"], span["first"] + span["n"]).alias("end"),
         ),
     )["hit"]
-    found = spans.select(F.col("id").alias("hit_id"), F.col("text_key").alias("hit_key"), covered.alias("n_hit"), "items")
+    found = spans.select(F.col("id").alias("hit_id"), F.col("text_key").alias("hit_key"), covered.alias("n_hit"))
     same = F.col("id").eqNullSafe(F.col("hit_id")) & (F.col("text_key") == F.col("hit_key"))
+    listed = items.select(F.col("id").alias("item_doc"), F.col("text_key").alias("item_doc_key"), "items")
+    found = found.join(listed, F.col("hit_id").eqNullSafe(F.col("item_doc")) & (F.col("hit_key") == F.col("item_doc_key")))
     return read.join(found, same, "left").select(
         "id",
         "text_key",
@@ -247,15 +247,6 @@ def mark_contaminated(
     )
 
 
-def _attach_items(hits: DataFrame, shared: DataFrame) -> DataFrame:
-    """Each hit with every item that has its fingerprint, however many share either."""
-    items = shared.groupBy("key").agg(
-        F.first("rows").alias("rows"), F.collect_list(F.struct("item_id", "windows")).alias("items")
-    )
-    found = attach(hits, items, "key", "rows", ["id", "start"])
-    return found.select(*hits.columns, F.explode("items").alias("item")).select(*hits.columns, "item.*")
-
-
 def is_contaminated():
     """A document is contaminated if at least one word in twenty is hit."""
     return (F.col("n_hit") > 0) & (20 * F.col("n_hit") >= F.col("n_words"))

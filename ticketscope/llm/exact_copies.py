@@ -14,9 +14,9 @@ from pyspark.sql import functions as F
 from ticketscope.llm.frames import attach, stored
 
 BITS_IN_BLOCK = 32768  # what bitmap_construct_agg packs into one 4 KB value
-# 128 Mbit, so the broadcast filter is 16 MB at most.  About ten bits for each distinct text keep
-# needless shuffling low; give more for corpora of over ten million documents.
-FILTER_BITS = 1 << 27
+BITS_FOR_TEXT = 16  # at least; so about one text in a hundred is shuffled needlessly
+# 1 Gbit, so the broadcast filter is 128 MB at most.  Beyond 64 million texts, more are shuffled needlessly.
+MOST_FILTER_BITS = 1 << 30
 
 
 def normalised(text: Column) -> Column:
@@ -24,6 +24,11 @@ def normalised(text: Column) -> Column:
     return F.regexp_replace(F.coalesce(text, F.lit("")), r"[\x20\x09-\x0D]+", " ")
 
 
+def filter_size(texts: int) -> int:
+    """Bits of the filter for so many texts, a power of two."""
+    return min(MOST_FILTER_BITS, max(BITS_IN_BLOCK, 1 << (texts * BITS_FOR_TEXT).bit_length()))
+
+
 def _filter_places(docs: DataFrame, text_col: str, filter_bits: int) -> DataFrame:
     """`docs` packed into `doc`, with the text's filter block and its two bits in that block."""
     blocks = max(1, filter_bits // BITS_IN_BLOCK)
@@ -59,16 +64,18 @@ def _is_set(bit: str) -> Column:
 
 
 def mark_exact_copies(
-    docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", filter_bits: int = FILTER_BITS
+    docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", filter_bits: int | None = None
 ) -> DataFrame:
     """Every row of `docs` with the row that stands for its text.
 
     Returns `doc` (the row as a struct, so no column name can clash), `keep_id`, `group_size`,
     `kept` and `text_sha256`.  Texts are equal if they agree after `normalised`; null equals empty.
     The smallest id of a group stays, nulls only where all ids are null.  Rows that repeat both id
-    and text cannot be told apart and are marked alike.  An empty table gives an empty result.
+    and text cannot be told apart and are marked alike.  An empty table gives an empty result.  By default the
+    filter grows with the number of rows.
     """
-    repeated = F.broadcast(_repeated_bits(docs, text_col, filter_bits))
+    filter_bits = filter_bits or filter_size(docs.count())
+    repeated = F.broadcast(stored(_repeated_bits(docs, text_col, filter_bits), "repeated-bits"))
     tested = (
         _filter_places(docs, text_col, filter_bits)
         .join(repeated, F.col("block") == F.col("hit_block"), "left")
