@@ -26,6 +26,16 @@ def pieces(texts: pa.Array, most: int = PIECE_BYTES) -> Iterator[tuple[slice, np
         row = end
 
 
+def spaced_punctuation(data: np.ndarray) -> np.ndarray:
+    """UTF-8 bytes with spaces in place of curly quotes, long dashes and the like (U+2010 to U+203F)."""
+    at = np.flatnonzero(data[:-2] == 0xE2)
+    at = at[(data[at + 1] == 0x80) & (data[at + 2] >= 0x90)]
+    if len(at):
+        data = data.copy()
+        data[(at[:, None] + np.arange(3)).ravel()] = 32
+    return data
+
+
 def sums(values: np.ndarray, edges: np.ndarray) -> np.ndarray:
     """Sum of `values` between each pair of consecutive edges, 0 where there are none."""
     total = np.concatenate([np.zeros((1, *values.shape[1:])), np.cumsum(values, axis=0, dtype=np.float64)])

@@ -175,6 +175,12 @@ def hash_filter(prints: DataFrame) -> np.ndarray:
     return bits.ravel()
 
 
+def in_filter(bits: np.ndarray, hashes: np.ndarray) -> np.ndarray:
+    """Whether each hash may be among those that `bits` was made of."""
+    place = hashes >> np.uint64(64 - (FILTER_BITS.bit_length() - 1))
+    return (bits[place >> np.uint64(3)] >> (place & np.uint64(7)).astype(np.uint8)) & 1 == 1
+
+
 def mark_contaminated(
     docs: DataFrame,
     benchmark: DataFrame,
@@ -194,15 +200,10 @@ def mark_contaminated(
     prints = stored(benchmark_windows(benchmark, item_col, item_text_col, window_words), "benchmark")
     lengths = sorted(r.n for r in prints.select("n").distinct().collect())  # window_words at most
     known = spark.sparkContext.broadcast(hash_filter(prints))
-    shift = np.uint64(64 - (FILTER_BITS.bit_length() - 1))
 
     @F.arrow_udf(FOUND)
     def document_fingerprints(texts: pa.Array) -> pa.Array:
-        def passes(grams: np.ndarray) -> np.ndarray:
-            place = (grams >> shift).astype(np.int64)
-            return (known.value[place >> 3] >> (place & 7).astype(np.uint8)) & 1 > 0
-
-        return _fingerprints(texts, lengths, own_length=False, passes=passes)
+        return _fingerprints(texts, lengths, own_length=False, passes=lambda grams: in_filter(known.value, grams))
 
     text = F.col(text_col)
     read = stored(

@@ -8,6 +8,7 @@ instead of hiding the notice.
 
 from __future__ import annotations
 
+import re
 from bisect import bisect_left
 from collections import Counter
 from math import ceil
@@ -18,7 +19,16 @@ from pyspark.sql import functions as F
 
 COVERAGE = 0.8
 
-# Common notices, and the permission text of the MIT License.
+GPL_HEADER = (
+    "This program is free software: you can redistribute it and/or modify it under the terms of the GNU General Public "
+    "License as published by the Free Software Foundation, either version {} of the License, or (at your option) any later version."
+)
+SPDX_NAMES = (
+    "MIT Apache-2.0 GPL-2.0 GPL-3.0 LGPL-2.1 LGPL-3.0 AGPL-3.0 MPL-2.0 ISC BSD-2-Clause BSD-3-Clause CC0-1.0 "
+    "CC-BY-4.0 CC-BY-SA-4.0 CC-BY-NC-4.0"
+).split()
+
+# Common notices, file headers and tags, and the permission text of the MIT License.
 TEMPLATES = {
     "MIT": "Released under the MIT License.",
     "MIT-text": (
@@ -53,12 +63,21 @@ TEMPLATES = {
     "CC-BY-SA-4.0": "Licensed under CC BY-SA 4.0.",
     "CC-BY-NC-4.0": "Licensed under CC BY-NC 4.0.",
     "All-rights-reserved": "All rights reserved.",
+    "Apache-2.0-header": (
+        "Licensed under the Apache License, Version 2.0 (the \"License\"); you may not use this file except in compliance "
+        "with the License. You may obtain a copy of the License at"
+    ),
+    "GPL-2.0-header": GPL_HEADER.format(2),
+    "GPL-3.0-header": GPL_HEADER.format(3),
+    **{f"CC-{kind}-4.0-name": f"CC {kind} 4.0" for kind in "BY BY-SA BY-NC BY-ND BY-NC-SA BY-NC-ND".split()},
+    **{f"{name}-tag": f"SPDX-License-Identifier: {name}" for name in SPDX_NAMES},
 }
 
 # Words that tell one license from another.  From the first to the last of them, a notice has to have the
 # template's words with nothing between them.
 DECIDING = {
     *b"mit apache gnu lesser affero general mozilla public version v cc cc0 by sa nc nd".split(),
+    *b"gpl lgpl agpl mpl isc bsd clause".split(),
     *b"0 1 2 3 4 5".split(),
 }
 
@@ -68,8 +87,12 @@ WORD_BYTES = bytes(
 )
 
 
+# Curly quotes, long dashes and the like (U+2010 to U+203F).
+PUNCTUATION = re.compile(rb"\xe2\x80[\x90-\xbf]")
+
+
 def words_of(text: str | None) -> list[bytes]:
-    return (text or "").encode().translate(WORD_BYTES).split()
+    return PUNCTUATION.sub(b" ", (text or "").encode()).translate(WORD_BYTES).split()
 
 
 def _longest_rising(pairs: list[tuple[int, int]]) -> list[tuple[int, int]]:

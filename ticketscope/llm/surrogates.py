@@ -13,12 +13,17 @@ import hmac
 import ipaddress
 import re
 
+import numpy as np
 import pandas as pd
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from ticketscope.llm.decontaminate import hash_filter, in_filter
 from ticketscope.llm.frames import attach, stored, text_key
 
+# Titles that tell the gender, and those that don't.
+NEUTRAL = "Dr|Prof|Professor|Docteur|Doctor|Profesor|Δρ|Доктор"
 MALE, FEMALE = "Mr|Herr|Sr|Señor|M|Monsieur|Κύριος|Господин", "Mrs|Ms|Miss|Frau|Sra|Señora|Mme|Madame|Κυρία|Госпожа"
 FOUND = re.compile(
     r"(?P<email>[A-Za-z0-9][\w.+-]*@[A-Za-z0-9-]+(?:\.[A-Za-z0-9-]+)+)"
@@ -35,19 +40,22 @@ FOUND = re.compile(
     r"|(?P<secret>(?<![A-Za-z0-9])(?=[a-fA-F]*\d)[0-9a-fA-F]{32,128}(?![A-Za-z0-9]))"
     r"|(?P<token>(?<![A-Za-z0-9])(?:(?:sk|pk|rk|gh[opsu]|github_pat|glpat|xox[abp]|hf|AKIA|AIza)(?=[\w-]*\d)[\w-]{16,}"
     r"|(?=[A-Za-z]*\d)(?=[A-Z0-9]*[a-z])(?=[a-z0-9]*[A-Z])[A-Za-z0-9]{24,})(?![A-Za-z0-9]))"
-    rf"|\b(?P<title>{MALE}|{FEMALE})\.? (?P<name>[^\W\d_]+(?: (?=[^\W\d_a-zа-яα-ω])[^\W\d_]+)?)"
+    rf"|\b(?P<title>{MALE}|{FEMALE}|{NEUTRAL})\.? (?P<name>[^\W\d_]+(?: (?=[^\W\d_a-zа-яα-ω])[^\W\d_]+)?)"
 )
 SAME_KIND = {"other_card": "card", "national": "phone"}
-NAME_KINDS = ("male", "female", "family")
+NAME_KINDS = ("male", "female", "given", "family")
 # Every text with a match has one of these; the others are passed on unread.
-HINT = rf"[0-9@]|\b({MALE}|{FEMALE})\.? "
+HINT = rf"[0-9@]|\b({MALE}|{FEMALE}|{NEUTRAL})\.? "
 
-# Names to draw from, by script and gender; the last entry of each script has family names.
+# Names to draw from, by script and gender; the last entry of each script has family names.  Latin ones are made of
+# a beginning and an ending, so there are many.
+BEGINNINGS = "Ash Bar Cal Dal Els Far Hal Kel Lang Mar Nor Ost Pres Rad Sel Thorn Wal Win".split()
+ENDINGS = "berg bury dale feld ford gate ley man mont ner ridge ser stone ton well wood".split()
 NAMES = {
     "latin": (
         "James Peter Martin Daniel Thomas David Simon Victor Oscar Adam Felix Hugo".split(),
         "Anna Clara Laura Julia Emma Nora Alice Sarah Helen Marie Vera Olivia".split(),
-        "Miller Fischer Moreau Garcia Bennett Keller Laurent Navarro Hughes Brandt Fontaine Ortega".split(),
+        [a + b for a in BEGINNINGS for b in ENDINGS],
     ),
     "greek": ("Νίκος Γιώργος Πέτρος Ανδρέας".split(), "Ελένη Μαρία Άννα Σοφία".split(), "Παππάς Νικολάου Γεωργίου Δήμου".split()),
     "cyrillic": ("Иван Пётр Олег Борис".split(), "Анна Ольга Мария Вера".split(), "Орлов Волков Зайцев Морозов".split()),
@@ -62,7 +70,7 @@ def mentions(text: str) -> list[tuple[str, str, int, int]]:
     """(kind, canonical value, start, end) of each entity, in order.
 
     Case and separators do not tell values apart.  A full name is two entities, so that a family name
-    alone stays linked to it; given names are of the kind male or female, after the title.  Names that
+    alone stays linked to it; given names are of the kind male or female after such a title, otherwise given.  Names that
     the text has after a title are found in the rest of it without one, too.
     """
     found, names = [], {}
@@ -73,7 +81,8 @@ def mentions(text: str) -> list[tuple[str, str, int, int]]:
             if value:
                 found.append((SAME_KIND.get(kind, kind), value, *match.span()))
             continue
-        gender = "male" if re.fullmatch(MALE, match["title"]) else "female"
+        titles = {"male": MALE, "female": FEMALE, "given": NEUTRAL}
+        gender = next(kind for kind, names_of in titles.items() if re.fullmatch(names_of, match["title"]))
         start, parts = match.start("name"), match["name"].split(" ")
         for part, own in zip(parts, [gender, "family"] if len(parts) == 2 else ["family"]):
             found.append((own, part.lower(), start, start + len(part)))
@@ -150,9 +159,11 @@ def propose(kind: str, value: str, attempt: int, key: bytes) -> str:
     if kind == "email":
         local = "".join("bcdfghklmnprstvz"[b >> 4] + "aeiou"[b % 5] for b in digest[:6])
         return f"{local}.{number % 1000:03d}@example.{('com', 'net', 'org')[number % 3]}"
-    names = NAMES[_script(value)][("male", "female", "family").index(kind)]
-    # Each further attempt may combine more names, so there are always enough.
-    return "-".join(names[b % len(names)] for b in digest[: 1 + attempt // 2]).lower()
+    male, female, family = NAMES[_script(value)]
+    names = {"male": male, "female": female, "given": male + female, "family": family}[kind]
+    # Later attempts combine more names, so there are always enough.
+    drawn = (int.from_bytes(digest[i : i + 2], "big") for i in range(0, 2 + 2 * (attempt // 4), 2))
+    return "-".join(names[n % len(names)] for n in drawn).lower()
 
 
 def render(surrogate: str, kind: str, original: str) -> str:
@@ -200,7 +211,7 @@ def replace_personal_data(docs: DataFrame, key: bytes, id_col: str = "doc_id", t
     """`doc` (the row as a struct), `safe_text` with surrogates, and `n_replaced` mentions.
 
     The same key gives the same surrogates.  Texts without personal data, null and empty ones included,
-    are returned as they are and not shuffled.
+    are returned as they are, and with few exceptions they are not shuffled.
     """
     rows = docs.select(F.struct("*").alias("doc"), F.col(id_col).alias("id"), F.col(text_col).alias("text"))
     hinted = F.coalesce(F.col("text").rlike(HINT), F.lit(False))
@@ -234,12 +245,19 @@ def replace_personal_data(docs: DataFrame, key: bytes, id_col: str = "doc_id", t
             at, n = end, n + 1
         return "".join([*out, text[at:]]), n
 
+    concerned = docs.sparkSession.sparkContext.broadcast(hash_filter(entities.select(F.col("text_key").alias("hash"))))
+
+    @F.arrow_udf("boolean")
+    def may_have_some(keys: pa.Array) -> pa.Array:
+        return pa.array(in_filter(concerned.value, keys.to_numpy().view(np.uint64)))
+
+    rows = rows.withColumn("concerned", F.when(hinted, may_have_some(text_key(F.col("text")))).otherwise(F.lit(False)))
     same = F.col("id").eqNullSafe(F.col("own_id")) & (text_key(F.col("text")) == F.col("own_key"))
-    joined = rows.where(hinted).join(known, same, "left")
+    joined = rows.where("concerned").join(known, same, "left")
     changed = joined.where("known is not null").select("doc", replace("text", "known").alias("new"))
     plain = F.lit(0).alias("n_replaced")
     return (
-        rows.where(~hinted)
+        rows.where("not concerned")
         .select("doc", F.col("text").alias("safe_text"), plain)
         .unionByName(joined.where("known is null").select("doc", F.col("text").alias("safe_text"), plain))
         .unionByName(changed.select("doc", F.col("new.text").alias("safe_text"), F.col("new.n").alias("n_replaced")))

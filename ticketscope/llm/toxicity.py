@@ -16,15 +16,18 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ticketscope.llm.buffers import pieces
+from ticketscope.llm.buffers import pieces, spaced_punctuation
 from ticketscope.llm.decontaminate import word_hashes, word_spans
 from ticketscope.llm.language import trained_rows
 
 FIT_TEXTS = 20_000  # labelled texts to learn from, at most
-EVIDENCE = 12.0  # log-likelihood ratio from which a word counts as an insult
+EVIDENCE = 8.0  # log-likelihood ratio from which a word counts as an insult; chance gives it to one word in 10,000
 
 # Words that set the scene, in English, German, French and Spanish.
-THREATS = "kill murder hurt destroy shoot stab strangle töten umbringen erschießen tuer frapper matar golpear disparar"
+THREATS = (
+    "kill kills killing murder murdering hurt hurting destroy destroying shoot shooting stab stabbing strangle strangling "
+    "töten umbringen erschießen tuer frapper matar golpear disparar"
+)
 TARGETS = "you your yourself he she they them him her du dich dir ihr euch tu toi vous ils elles tú usted ustedes ellos"
 NEGATIONS = "not never no isn aren wasn don nicht kein keine nie niemals pas jamais aucun nunca jamás ningún"
 REPORTS = "said says told called wrote quoted claimed sagte nannte schrieb behauptete dit écrit déclaré dijo escribió llamó"
@@ -102,6 +105,7 @@ def features(texts: pa.Array, lexicon: Lexicon) -> np.ndarray:
     counts = np.zeros((len(texts), len(COUNTED) + 1))
     column = {symbol: i for i, symbol in enumerate(COUNTED)}
     for rows, data, edges in pieces(texts):
+        data = spaced_punctuation(data)
         words, word_edges = word_hashes(data, edges)
         counts[rows, -1] = np.diff(word_edges)
         symbols = lexicon.read(words)
@@ -157,7 +161,7 @@ def fit(docs: DataFrame, labels: DataFrame, fit_texts: int = FIT_TEXTS) -> tuple
             for toxic in (0, 1):
                 texts = pa.array(batch.text[batch.toxic == toxic], pa.string())
                 for _, data, edges in pieces(texts):
-                    words, word_edges = word_hashes(data, edges)
+                    words, word_edges = word_hashes(spaced_punctuation(data), edges)
                     before = np.concatenate([np.zeros(1, np.uint64), words])[:-1]
                     before[word_edges[:-1][word_edges[:-1] < len(words)]] = 0
                     pairs = np.unique(np.column_stack([words, before]).view(np.int64), axis=0)
