@@ -543,7 +543,7 @@ def label_rule_hits(staged_tickets: DataFrame, rules_df: DataFrame, rules: Seque
         F.count(F.lit(1)).alias("labels_first"), F.sum("rows").cast("long").alias("ticket_rows_first")
     )
     out = (
-        F.broadcast(rules_df.select("rule_order", "keyword", "canonical_name"))
+        rules_df.select("rule_order", "keyword", "canonical_name")
         .join(anyhit, F.col("rule_order") == F.col("__o"), "left")
         .join(first, F.col("rule_order") == F.col("__f"), "left")
     )

@@ -24,8 +24,7 @@ RECOMMENDED_CONF = {
 # Settings for a large cluster reading tens of terabytes.  Adaptive execution
 # starts from many shuffle partitions and coalesces them to about 256 MB each,
 # so one setting serves every job size; skewed join partitions above 512 MB
-# are split.  The running-count stream keeps per-ticket state in RocksDB, which
-# spills to local disk instead of holding billions of keys on the JVM heap.
+# are split.
 CLUSTER_CONF = {
     "spark.sql.shuffle.partitions": "20000",
     "spark.sql.adaptive.coalescePartitions.initialPartitionNum": "20000",
@@ -33,8 +32,6 @@ CLUSTER_CONF = {
     "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "512m",
     "spark.sql.files.maxPartitionBytes": "256m",
     "spark.sql.autoBroadcastJoinThreshold": "64m",
-    "spark.sql.streaming.stateStore.providerClass":
-        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
 }
 
 
