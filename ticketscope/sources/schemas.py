@@ -21,8 +21,9 @@ def _schema(*fields: tuple[str, object]) -> StructType:
     return StructType([StructField(name, dtype, True) for name, dtype in fields])
 
 
-# Tables with free text that can hold line breaks, such as pasted messages.
-WITH_LINE_BREAKS = {"helpdesk_tickets"}
+# Tables with names and other text that people typed or pasted, which can hold line breaks.  The others have only
+# keys, times and keywords.
+WITH_LINE_BREAKS = {"helpdesk_tickets", "investors", "entities", "managers", "partners", "fund_closes", "agents"}
 
 HELPDESK_TICKETS = _schema(
     ("ticket_id", LongType()),
