@@ -9,6 +9,7 @@ import pandas as pd
 from pyspark.sql import functions as F
 
 import helpers
+from ticketscope.operators import versions
 from ticketscope.operators.versions import current_tickets, upsert_batch
 from ticketscope.sources.readers import read_source
 from ticketscope.streaming import exports
@@ -51,6 +52,20 @@ def test_merge_is_order_free_and_idempotent(spark, scratch):
     assert as_set(current_tickets(spark, table)) == want
 
 
+def test_reading_does_not_slow_down_with_the_number_of_batches(spark, scratch, monkeypatch):
+    monkeypatch.setattr(versions, "COMPACT_AFTER", 3)
+    raw = read_source(spark, helpers.data_dir("odd"), "helpdesk_tickets").where("ticket_id % 20 = 0").cache()
+    table = os.path.join(scratch, "current")
+    assert current_tickets(spark, table).count() == 0
+    for n, batch in enumerate(split_export(raw, 8, seed=5), start=1):
+        upsert_batch(batch, table)
+        snapshot, covered, parts = versions.stored_parts(spark, table)
+        assert len(parts) == n % 3 and len(covered) == n - n % 3 and (snapshot is None) == (n < 3)
+    # A snapshot that was stopped midway is passed over.
+    os.makedirs(os.path.join(table, "snapshot=999999999-x", "rows"))
+    assert as_set(current_tickets(spark, table)) == brute_latest(raw.toPandas())
+
+
 def test_export_stream_survives_restart(spark, scratch):
     raw = read_source(spark, helpers.data_dir("odd"), "helpdesk_tickets")
     want = brute_latest(raw.toPandas())

@@ -5,7 +5,9 @@ with the greatest updated_at.  That merge is associative, commutative and idempo
 arrive in any split and order, and re-applying a batch changes nothing.
 
 An upsert writes only the batch, as a new part of the table, and the parts are merged when the table is
-read.  `sources.writers.replace_table` can store the merged table for readers that come often.
+read.  After every COMPACT_AFTER parts they are merged into a snapshot, so reading doesn't slow down with the
+number of batches.  A snapshot lists the parts that it covers; those may be removed by whoever owns the storage,
+as nothing reads them any more.
 """
 
 from __future__ import annotations
@@ -16,16 +18,54 @@ from pyspark.sql import DataFrame, SparkSession
 
 from ticketscope.operators.resolution import latest_rows
 from ticketscope.sources.schemas import HELPDESK_TICKETS
-from ticketscope.sources.writers import write_new
+from ticketscope.sources.writers import names_in, write_new
 
 TICKET_COLUMNS = [f.name for f in HELPDESK_TICKETS.fields]
+COMPACT_AFTER = 16
 
 
 def upsert_batch(batch: DataFrame, table_dir: str) -> None:
     """Add `batch`, reduced to the latest row per ticket, to the current-ticket table."""
-    write_new(latest_rows(batch).select(*TICKET_COLUMNS), f"{table_dir.rstrip('/')}/part={uuid.uuid4().hex}")
+    table_dir = table_dir.rstrip("/")
+    write_new(latest_rows(batch).select(*TICKET_COLUMNS), f"{table_dir}/part={uuid.uuid4().hex}")
+    _compact(batch.sparkSession, table_dir)
+
+
+def stored_parts(spark: SparkSession, table_dir: str) -> tuple[str | None, set[str], list[str]]:
+    """(latest snapshot, the parts it covers, the parts since)."""
+    names = names_in(spark, table_dir)
+    for snapshot in sorted((n for n in names if n.startswith("snapshot=")), reverse=True):
+        # The list of parts is written last, so a snapshot without one was never finished.
+        if "_SUCCESS" in names_in(spark, f"{table_dir}/{snapshot}/covers"):
+            covered = {row.part for row in spark.read.schema("part string").parquet(f"{table_dir}/{snapshot}/covers").collect()}
+            break
+    else:
+        snapshot, covered = None, set()
+    return snapshot, covered, sorted(n for n in names if n.startswith("part=") and n not in covered)
+
+
+def _merged(spark: SparkSession, table_dir: str, snapshot: str | None, parts: list[str]) -> DataFrame:
+    folders = [f"{table_dir}/{part}" for part in parts] + ([f"{table_dir}/{snapshot}/rows"] if snapshot else [])
+    if not folders:
+        return spark.createDataFrame([], HELPDESK_TICKETS)
+    return latest_rows(spark.read.schema(HELPDESK_TICKETS).parquet(*folders).select(*TICKET_COLUMNS))
+
+
+def _compact(spark: SparkSession, table_dir: str) -> None:
+    """Merge the parts since the last snapshot into a new one, once there are COMPACT_AFTER."""
+    snapshot, covered, parts = stored_parts(spark, table_dir)
+    if len(parts) < COMPACT_AFTER:
+        return
+    parts = [part for part in parts if "_SUCCESS" in names_in(spark, f"{table_dir}/{part}")]
+    number = int(snapshot.removeprefix("snapshot=").split("-")[0]) + 1 if snapshot else 0
+    folder = f"{table_dir}/snapshot={number:09d}-{uuid.uuid4().hex}"
+    write_new(_merged(spark, table_dir, snapshot, parts), f"{folder}/rows")
+    names = [(part,) for part in sorted(covered | set(parts))]
+    write_new(spark.createDataFrame(names, "part string").coalesce(1), f"{folder}/covers")
 
 
 def current_tickets(spark: SparkSession, table_dir: str) -> DataFrame:
     """The current-ticket table: one row per ticket, the latest of all batches."""
-    return latest_rows(spark.read.schema(HELPDESK_TICKETS).parquet(table_dir).select(*TICKET_COLUMNS))
+    table_dir = table_dir.rstrip("/")
+    snapshot, _, parts = stored_parts(spark, table_dir)
+    return _merged(spark, table_dir, snapshot, parts)

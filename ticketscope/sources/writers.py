@@ -58,6 +58,12 @@ def is_dir(spark: SparkSession, path: str) -> bool:
     return bool(fs.getFileStatus(jpath).isDirectory())
 
 
+def names_in(spark: SparkSession, path: str) -> list[str]:
+    """Names of the files and folders in `path`; none if there is no such folder."""
+    fs, jpath, _ = _fs(spark, path)
+    return [status.getPath().getName() for status in fs.listStatus(jpath)] if fs.exists(jpath) else []
+
+
 def write_new(df: DataFrame, path: str, partition_by: list[str] | None = None) -> None:
     """Write `df` as Parquet into a folder that does not exist yet."""
     writer = df.write.mode("errorifexists")
