@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 import helpers
 from ticketscope.operators import versions
-from ticketscope.operators.versions import current_tickets, upsert_batch
+from ticketscope.operators.versions import current_tickets, ticket_counts, upsert_batch
 from ticketscope.sources.readers import read_source
 from ticketscope.streaming import exports
 
@@ -81,18 +81,43 @@ def test_export_stream_survives_restart(spark, scratch):
     assert as_set(current_tickets(spark, sink)) == want
 
 
-def test_count_stream_matches_latest_versions(spark, scratch):
-    raw = read_source(spark, helpers.data_dir("odd"), "helpdesk_tickets")
-    pdf = raw.toPandas()
+def brute_counts(pdf: pd.DataFrame) -> set:
     latest = pdf.sort_values("updated_at").groupby("ticket_id").tail(1)
     latest = latest.assign(m=latest["created_at"].dt.to_period("M").dt.to_timestamp())
-    counts = latest.groupby(["m", "status"]).size()
-    want = {(k[0].to_pydatetime(), k[1], int(v)) for k, v in counts.items()}
+    return {(m.to_pydatetime(), status, int(n)) for (m, status), n in latest.groupby(["m", "status"]).size().items()}
+
+
+def counts_of(df) -> set:
+    return {(r.ticket_month, r.status, r.tickets) for r in df.collect()}
+
+
+def test_count_stream_matches_latest_versions(spark, scratch, monkeypatch):
+    monkeypatch.setattr(versions, "COMPACT_AFTER", 2)  # counts go on over snapshots
+    raw = read_source(spark, helpers.data_dir("odd"), "helpdesk_tickets")
     src = os.path.join(scratch, "export")
     parts = split_export(raw, 3, seed=11)
     table, ckpt = os.path.join(scratch, "table"), os.path.join(scratch, "ckpt")
     for i, part in enumerate(parts):  # the stream stops after each file and is started again
         drop_file(part, src, f"batch-{i}", scratch)
-        exports.run_export_stream(spark, src, table, ckpt)
-    got = {(r.ticket_month, r.status, r.tickets) for r in exports.ticket_counts(spark, table).collect()}
-    assert got == want
+        exports.run_export_stream(spark, src, table, ckpt, counted=True)
+    stored = sorted(name for name in os.listdir(table) if name.startswith("counts="))
+    assert len(stored) == 3  # one for each batch
+    want = brute_counts(raw.toPandas())
+    assert counts_of(spark.read.parquet(os.path.join(table, stored[-1], "rows"))) == want
+    assert counts_of(ticket_counts(spark, table)) == want
+
+
+def test_counts_catch_up_after_a_stop(spark, scratch, monkeypatch):
+    raw = read_source(spark, helpers.data_dir("odd"), "helpdesk_tickets").where("ticket_id % 10 = 0").cache()
+    want = brute_counts(raw.toPandas())
+    first, second, third, fourth = split_export(raw, 4, seed=2)
+    table = os.path.join(scratch, "table")
+    assert ticket_counts(spark, table).count() == 0
+    upsert_batch(first, table, counted=True)
+    upsert_batch(second, table)  # stopped before it was counted ...
+    upsert_batch(second, table, counted=True)  # ... and applied again
+    assert counts_of(ticket_counts(spark, table)) == brute_counts(first.unionByName(second).toPandas())
+    monkeypatch.setattr(versions, "COMPACT_AFTER", 2)
+    upsert_batch(third, table)  # merged into a snapshot before it was counted
+    upsert_batch(fourth, table, counted=True)
+    assert counts_of(ticket_counts(spark, table)) == want

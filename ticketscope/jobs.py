@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from ticketscope.functions import is_staff_email
 from ticketscope.operators import components
 from ticketscope.operators.resolution import INVESTOR, MANAGER, NAME_MATCH, STAFF, latest_rows
-from ticketscope.operators.versions import current_tickets, upsert_batch
+from ticketscope.operators.versions import current_tickets, ticket_counts, upsert_batch
 from ticketscope.plans import analysis, contacts, forecast, quality, staffing, topics
 from ticketscope.plans import building_blocks as blocks
 from ticketscope.plans import close_effects as effects
@@ -462,9 +462,10 @@ def merge_ticket_exports(spark, source_dir):
     return current_tickets(spark, table)
 
 
-def _stream(spark, source_dir):
+def _stream(spark, source_dir, counted=False):
     base = new_work_dir(spark, "ticket-stream")
-    exports.run_export_stream(spark, table_path(source_dir, "helpdesk_tickets"), f"{base}/table", f"{base}/checkpoint")
+    source = table_path(source_dir, "helpdesk_tickets")
+    exports.run_export_stream(spark, source, f"{base}/table", f"{base}/checkpoint", counted=counted)
     return f"{base}/table"
 
 
@@ -473,7 +474,7 @@ def stream_ticket_exports(spark, source_dir):
 
 
 def stream_ticket_counts(spark, source_dir):
-    return _replace(exports.ticket_counts(spark, _stream(spark, source_dir)), "ticket_counts")
+    return _replace(ticket_counts(spark, _stream(spark, source_dir, counted=True)), "ticket_counts")
 
 
 # ---- relational building blocks of the model ------------------------------------------

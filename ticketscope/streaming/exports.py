@@ -1,7 +1,7 @@
 """Structured Streaming ingest of the helpdesk export.
 
 The export folder is read as a file stream, and each micro-batch is upserted into the current-ticket
-table (`operators.versions`).  Counts per creation month and status are taken from that table, so late
+table (`operators.versions`), on request together with its counts per creation month and status.  Late
 rows never count twice, and a batch that is replayed after a failure changes nothing.  A stream that is
 started again from its checkpoint goes on where it stopped.
 """
@@ -9,10 +9,8 @@ started again from its checkpoint goes on where it stopped.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
-from ticketscope.functions import month_start
-from ticketscope.operators.versions import current_tickets, upsert_batch
+from ticketscope.operators.versions import upsert_batch
 from ticketscope.sources.schemas import HELPDESK_TICKETS
 from ticketscope.sources.writers import is_dir
 
@@ -35,21 +33,18 @@ def run_export_stream(
     checkpoint: str,
     max_files_per_trigger: int | None = None,
     available_now: bool = True,
+    counted: bool = False,
 ):
-    """Stream the export folder into the current-ticket table; by default until all files are read."""
+    """Stream the export folder into the current-ticket table; by default until all files are read.
+
+    If `counted`, each batch also updates the counts of the cells that its tickets leave and enter.
+    """
     writer = (
         read_export_stream(spark, source, max_files_per_trigger)
-        .writeStream.foreachBatch(lambda batch, _: upsert_batch(batch, table_dir))
+        .writeStream.foreachBatch(lambda batch, _: upsert_batch(batch, table_dir, counted))
         .option("checkpointLocation", checkpoint)
     )
     query = (writer.trigger(availableNow=True) if available_now else writer).start()
     if available_now:
         query.awaitTermination()
     return query
-
-
-def ticket_counts(spark: SparkSession, table_dir: str) -> DataFrame:
-    """Current tickets per creation month and status."""
-    return current_tickets(spark, table_dir).groupBy(month_start("created_at").alias("ticket_month"), "status").agg(
-        F.count(F.lit(1)).alias("tickets")
-    )
