@@ -135,7 +135,7 @@ def _search(vectors: DataFrame, queries, least: np.ndarray, top: int) -> DataFra
     """(item, id, score): the best documents that each task finds, all those among the `top` included."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        best: dict[int, tuple[np.ndarray, np.ndarray]] = {}
+        block, best = Queries(*queries.value), {}
         bar = least.copy()
         for batch in batches:
             lists = batch.column("terms"), batch.column("impacts")
@@ -143,7 +143,7 @@ def _search(vectors: DataFrame, queries, least: np.ndarray, top: int) -> DataFra
             terms, scores = (x.flatten().to_numpy() for x in lists)
             ids, lengths = batch.column("id").to_numpy(), batch.column("length").to_numpy()
             bucket = Bucket(ids, lengths, edges - edges[0], terms, scores)
-            for query, ids, found in search_bucket(bucket, queries.value, bar):
+            for query, ids, found in search_bucket(bucket, block, bar):
                 if query in best:
                     ids, found = np.append(best[query][0], ids), np.append(best[query][1], found)
                 kept = best_of(ids, found, top)
@@ -151,7 +151,7 @@ def _search(vectors: DataFrame, queries, least: np.ndarray, top: int) -> DataFra
                 if len(kept) == top:
                     bar[query] = found[kept[-1]]
         for query, (ids, found) in best.items():
-            item = np.full(len(ids), queries.value.items[query])
+            item = np.full(len(ids), block.items[query])
             yield pa.RecordBatch.from_arrays([pa.array(x) for x in (item, ids, found)], ["item", "id", "score"])
 
     return vectors.select("id", "length", "terms", "impacts").mapInArrow(run, "item long, id long, score long")
@@ -235,7 +235,8 @@ def _search_block(docs: DataFrame, asked: DataFrame, top: int) -> DataFrame:
     vectors, weights = _vectors(docs, vocabulary)
     edges = lists.offsets.to_numpy()
     queries = Queries.of(items, np.split(place, edges[1:-1] - edges[0]), weights)
-    shared = docs.sparkSession.sparkContext.broadcast(queries)
+    # Plain arrays, as executors may have no copy of the class.
+    shared = docs.sparkSession.sparkContext.broadcast((queries.items, queries.weights, queries.terms, queries.bounds))
     whole = np.array([bounds[0] for bounds in queries.bounds])
     least, above, best = np.zeros(len(items), np.int64), math.inf, None
     for bound in _buckets(vectors):
