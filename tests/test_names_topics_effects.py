@@ -46,6 +46,13 @@ def test_similar_pairs(spark, names, edits):
     assert sorted(map(tuple, found.collect())) == sorted(pair for pair in expected if pair[2] <= edits)
 
 
+def test_keys_of_names_are_not_broadcast(spark):
+    # Spark knows that this table is small, but not how many keys its names have
+    names = spark.range(50).select(F.concat(F.lit("investor "), "id").alias("name"))
+    plan = similar_pairs(names, names)._jdf.queryExecution().executedPlan().toString()
+    assert "SortMergeJoin" in plan and "Broadcast" not in plan
+
+
 def test_misspelt_names_by_hand(spark):
     investors = [("I1", "ann lee"), ("I2", "ann leed"), ("I3", "bob stone"), ("I4", "bob stone"), ("I5", None), ("I6", "carl marsh")]
     tickets = [(1, "ann lee"), (2, "ann leex"), (3, "bob stonne"), (4, None), (5, "carl mrash"), (6, "nobody"), (7, "ann lee")]
