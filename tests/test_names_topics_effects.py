@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 import helpers
 from ticketscope import jobs
 from ticketscope.operators.similar_names import LONG_NAME, similar_pairs
-from ticketscope.plans import close_effects, contacts, topics
+from ticketscope.plans import analysis, close_effects, contacts, topics
 
 
 def distance(a, b):
@@ -160,3 +160,19 @@ def test_cells_cover_every_partner_and_month(spark):
     assert sorted((r.partner_id, r.month.month, r.tickets, r.closes, r.cancelled_closes, r.capital) for r in cells.collect()) == [
         ("p", 1, 4, 0, 0, 0), ("p", 2, 0, 1, 1, 1), ("p", 3, 0, 0, 0, 0), ("q", 1, 0, 0, 0, 0), ("q", 2, 0, 0, 0, 0), ("q", 3, 0, 0, 0, 0)
     ]
+
+
+def test_tickets_around_closes_by_hand(spark):
+    day = dt.date(2025, 3, 20)
+    closes = [("C1", "P1", day, "upcoming"), ("C2", "P1", day, "cancelled"), ("C3", "P2", day, "upcoming"), ("C4", None, day, "upcoming")]
+    offsets = [-15, -14, -1, -1, 0, 14, 15]
+    tickets = [("P1", dt.datetime(2025, 3, 20, 23, 59) + dt.timedelta(days=n)) for n in offsets] + [(None, dt.datetime(2025, 3, 20))]
+    found = analysis.tickets_around_closes(
+        spark.createDataFrame(closes, "close_id string, partner_id string, scheduled_close_date date, close_status string"),
+        spark.createDataFrame(tickets, "partner_id string, created_at timestamp_ntz"),
+    )
+    # closes are many, so none is copied for each day around it
+    assert "explode" not in found._jdf.queryExecution().optimizedPlan().toString()
+    assert sorted(map(tuple, found.collect())) == [
+        ("C1", "P1", day, "upcoming", 3, 2), ("C2", "P1", day, "cancelled", 3, 2), ("C3", "P2", day, "upcoming", 0, 0),
+    ]

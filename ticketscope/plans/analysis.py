@@ -404,38 +404,34 @@ def open_backlog_by_month(resolved_one: DataFrame) -> DataFrame:
 def tickets_around_closes(closes: DataFrame, resolved_one: DataFrame, window_days: int = 14) -> DataFrame:
     """Tickets of the close's partner in the days before and from each close.
 
-    Tickets are first reduced to counts per (partner, day); each close is
-    expanded to its 2w+1 window days and equi-joined on (partner, day), which
-    turns the range join into a bounded equi-join.
+    Tickets are first reduced to counts per partner and day.  The days with closes join them, and a window
+    over each partner's days adds up the counts around each, so a close is never expanded to the days around it.
     """
-    daily = (
-        resolved_one.where(F.col("partner_id").isNotNull())
-        .groupBy(F.col("partner_id").alias("__p"), F.to_date("created_at").alias("__d"))
-        .agg(F.count(F.lit(1)).alias("__n"))
-    )
     c = closes.where(F.col("partner_id").isNotNull()).select(
         "close_id", "partner_id", "scheduled_close_date", "close_status"
     )
-    days = c.select(
-        "close_id",
-        "partner_id",
-        "scheduled_close_date",
-        F.explode(F.sequence(F.lit(-window_days), F.lit(window_days))).alias("__off"),
-    ).withColumn("__day", F.date_add("scheduled_close_date", F.col("__off")))
-    hits = days.join(
-        daily, (F.col("partner_id") == F.col("__p")) & (F.col("__day") == F.col("__d")), "inner"
-    ).groupBy(F.col("close_id").alias("__cid")).agg(
-        F.sum(F.when(F.col("__off") < 0, F.col("__n")).otherwise(0)).cast("long").alias("tickets_before"),
-        F.sum(F.when(F.col("__off") >= 0, F.col("__n")).otherwise(0)).cast("long").alias("tickets_on_or_after"),
-    )
-    out = c.join(hits, F.col("close_id") == F.col("__cid"), "left")
-    return out.select(
+    daily = (
+        resolved_one.where(F.col("partner_id").isNotNull())
+        .groupBy("partner_id", F.to_date("created_at").alias("day"))
+        .agg(F.count(F.lit(1)).alias("tickets"))
+    )
+    close_days = c.select("partner_id", F.col("scheduled_close_date").alias("day"), F.lit(0).cast("long").alias("tickets"))
+    days = daily.unionByName(close_days).groupBy("partner_id", "day").agg(F.sum("tickets").alias("tickets"))
+    in_time = Window.partitionBy("partner_id").orderBy(F.unix_date("day"))
+    around = days.select(
+        F.col("partner_id").alias("__p"),
+        F.col("day").alias("__d"),
+        F.sum("tickets").over(in_time.rangeBetween(-window_days, -1)).alias("tickets_before"),
+        F.sum("tickets").over(in_time.rangeBetween(0, window_days)).alias("tickets_on_or_after"),
+    )
+    none = F.lit(0).cast("long")
+    return c.join(around, (F.col("partner_id") == F.col("__p")) & (F.col("scheduled_close_date") == F.col("__d")), "left").select(
         "close_id",
         "partner_id",
         "scheduled_close_date",
         "close_status",
-        F.coalesce(F.col("tickets_before"), F.lit(0).cast("long")).alias("tickets_before"),
-        F.coalesce(F.col("tickets_on_or_after"), F.lit(0).cast("long")).alias("tickets_on_or_after"),
+        F.coalesce("tickets_before", none).alias("tickets_before"),
+        F.coalesce("tickets_on_or_after", none).alias("tickets_on_or_after"),
     )
 
 
