@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 import helpers
 from ticketscope import jobs
 from ticketscope.operators.components import connected_components
+from ticketscope.plans import quality
 
 
 def union_find(edges):
@@ -102,3 +103,15 @@ def test_heavy_requesters_exact(spark):
     counts = staged["requester_email"].value_counts()
     total = len(staged)
     assert got == {e: int(c) for e, c in counts.items() if c >= 0.001 * total}
+
+
+def test_column_profile_by_hand(spark):
+    rows = [(1, "a"), (1, " A"), (2, None), (None, "a")]
+    table = spark.createDataFrame(rows, "number long, word string")
+    found = quality.column_profile({"some": table, "none": table.limit(0)})
+    # one short row for each value: the columns are never expanded to rows as wide as the table
+    assert "Expand" not in found._jdf.queryExecution().optimizedPlan().toString()
+    assert sorted(map(tuple, found.collect())) == [
+        ("none", "number", 0, 0, None, 0, None), ("none", "word", 0, 0, None, 0, 0),
+        ("some", "number", 4, 1, 0.25, 2, None), ("some", "word", 4, 1, 0.25, 2, 1),
+    ]

@@ -40,51 +40,37 @@ def requester_breakdown(resolved_one: DataFrame) -> DataFrame:
 def column_profile(tables: dict[str, DataFrame]) -> DataFrame:
     """Null rates, distinct values and values normalisation would change, per column.
 
-    One aggregation pass per table computes every column's measures; the
-    single result row is then unpivoted to one row per column.
+    Each table is turned into one row per distinct value of each column, with its number of rows.  Such a row is
+    short, however many columns there are, and all measures of a column are sums over its values.
     """
     out = None
     for table_name, df in tables.items():
-        aggs = []
-        names = []
+        values = []
         for f in df.schema.fields:
-            c = F.col(f.name)
-            i = len(names)
-            names.append(f.name)
-            aggs.append(_count_if(c.isNull()).alias(f"n{i}"))
-            # Counting distinct values shuffles them, so a text goes as its 256-bit hash.
-            value = F.unhex(F.sha2(c, 256)) if isinstance(f.dataType, StringType) else c
-            aggs.append(F.count_distinct(value).alias(f"d{i}"))
-            if isinstance(f.dataType, StringType):
-                aggs.append(_count_if(c != norm(c)).alias(f"c{i}"))
-            else:
-                aggs.append(F.lit(None).cast("long").alias(f"c{i}"))
-        aggs.append(F.count(F.lit(1)).alias("rows"))
-        one = df.agg(*aggs)
-        stacked = one.select(
-            "rows",
-            F.explode(
-                F.array(
-                    *[
-                        F.struct(
-                            F.lit(n).alias("column_name"),
-                            F.col(f"n{i}").alias("null_count"),
-                            F.col(f"d{i}").alias("distinct_values"),
-                            F.col(f"c{i}").alias("changed_by_norm"),
-                        )
-                        for i, n in enumerate(names)
-                    ]
-                )
-            ).alias("s"),
+            c, is_text = F.col(f.name), isinstance(f.dataType, StringType)
+            # Values are shuffled and kept in memory, so a text goes as its 256-bit hash.
+            value = F.unhex(F.sha2(c, 256)) if is_text else F.to_binary(c.cast("string"), F.lit("utf-8"))
+            changed = F.coalesce(c != norm(c), F.lit(False)) if is_text else F.lit(None).cast("boolean")
+            values.append(F.struct(F.lit(f.name).alias("column_name"), value.alias("value"), changed.alias("changed")))
+        counted = df.select(F.inline(F.array(*values))).groupBy("column_name", "value", "changed").agg(F.count(F.lit(1)).alias("n"))
+        measured = counted.groupBy("column_name").agg(
+            F.sum("n").alias("row_count"),
+            F.sum(F.when(F.col("value").isNull(), F.col("n"))).alias("null_count"),
+            F.count("value").alias("distinct_values"),
+            F.sum(F.when(F.col("changed"), F.col("n"))).alias("changed_by_norm"),
         )
-        rows = stacked.select(
+        # A table without rows has its columns all the same.
+        columns = [F.struct(F.lit(f.name).alias("column_name"), F.lit(isinstance(f.dataType, StringType)).alias("is_text")) for f in df.schema.fields]
+        none = F.lit(0).cast("long")
+        nulls, total = F.coalesce("null_count", none), F.coalesce("row_count", none)
+        rows = df.sparkSession.range(1).select(F.inline(F.array(*columns))).join(measured, "column_name", "left").select(
             F.lit(table_name).alias("table_name"),
-            F.col("s.column_name").alias("column_name"),
-            F.col("rows").alias("row_count"),
-            F.col("s.null_count").alias("null_count"),
-            F.try_divide(F.col("s.null_count").cast("double"), F.col("rows").cast("double")).alias("null_share"),
-            F.col("s.distinct_values").alias("distinct_values"),
-            F.col("s.changed_by_norm").alias("changed_by_norm"),
+            "column_name",
+            total.alias("row_count"),
+            nulls.alias("null_count"),
+            F.try_divide(nulls.cast("double"), total.cast("double")).alias("null_share"),
+            F.coalesce("distinct_values", none).alias("distinct_values"),
+            F.when(F.col("is_text"), F.coalesce("changed_by_norm", none)).alias("changed_by_norm"),
         )
         out = rows if out is None else out.unionByName(rows)
     return out
