@@ -174,3 +174,9 @@ def test_tags_by_hand(model):
     assert rows(counts, "ticket_id", "tag", "count") == [
         (1, "kyc", 1), (2, "kyc", 1), (3, "kyc", 1), (4, "kyc", 1), (5, "kyc", 2), (8, "kyc", 2), (9, "kyc", 4),
     ]
+
+
+def test_one_per_ticket_is_put_together_by_ticket_once(model):
+    plan = model.resolved_one_per_ticket.select("*")._jdf.queryExecution().executedPlan().toString()
+    # the latest rows and their newest times
+    assert plan.count("Exchange hashpartitioning(ticket_id") <= 2

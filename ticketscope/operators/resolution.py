@@ -14,10 +14,10 @@ Design for scale
 A match depends only on a row's *signature* (email, normalised name, label),
 never on the rest of the row.  So matching runs on the distinct signatures - a
 pre-aggregated, dimension-sized table in which even a mailbox that raises a
-third of all tickets collapses to a handful of rows - and only the narrow
-(ticket_id, signature) projection is joined to the per-signature matches.  The
-wide ticket rows (subjects can be tens of KB) are shuffled once, by ticket_id,
-to attach them to their matches.
+third of all tickets collapses to a handful of rows.  Where a ticket can have
+several matches, only the narrow (ticket_id, signature) projection is joined to
+them, and the wide ticket rows (subjects can be tens of KB) are shuffled once,
+by ticket_id.  Where it has one, its latest row is joined to it by signature.
 
 Two modes:
 
@@ -246,16 +246,14 @@ class Resolver:
     # ---- attaching matches to ticket rows ----------------------------------
 
     @staticmethod
-    def attach(rows: DataFrame, sig_matches: DataFrame, sigs: DataFrame, how: str = "inner") -> DataFrame:
+    def attach(rows: DataFrame, sig_matches: DataFrame, sigs: DataFrame) -> DataFrame:
         """(ticket_id, match columns) for each row and each match of its signature.
 
         `sigs` tells which signatures are hot: the rows of a busy mailbox are spread over many tasks.
         """
-        narrow = rows.select("ticket_id", *SIGNATURE)
-        if how == "inner":
-            narrow = narrow.where(F.col("requester_email").isNotNull())
+        narrow = rows.select("ticket_id", *SIGNATURE).where(F.col("requester_email").isNotNull())
         keys = list(SIGNATURE)
-        joined = join_hot_spread(narrow, sig_matches, keys, hot_keys(sigs, keys), "ticket_id", how)
+        joined = join_hot_spread(narrow, sig_matches, keys, hot_keys(sigs, keys), "ticket_id")
         return joined.select("ticket_id", *MATCH_COLUMNS)
 
     def match_rows(self, kind: str) -> DataFrame:
@@ -281,25 +279,22 @@ class Resolver:
     def resolve_one_per_ticket(self) -> DataFrame:
         """One row per ticket: its latest export row and its first match by precedence.
 
-        The latest version is picked twice from the same rows: once on the
-        narrow (ticket_id, updated_at, signature) projection, which drives the
-        matching, and once on the wide rows, which are shuffled only for the
-        final join.  Rows tied on (ticket_id, updated_at) are identical, so both
-        picks agree.
+        A signature has one first match, so the latest rows are joined to it as they are and needn't be put
+        together again by ticket_id.  The signatures are those of all export rows, which takes no search for
+        the latest; those that only older rows have are joined by none.
         """
-        narrow = latest_rows(self.tickets.select("ticket_id", "updated_at", *SIGNATURE))
-        latest = latest_rows(self.tickets)
-        sigs = self.store(self.signatures(narrow), "signatures")
+        sigs = self.store(self.signatures(), "signatures")
+        keys = list(SIGNATURE)
+        latest = latest_rows(self.tickets).select(*TICKET_COLUMNS, "requester_name_norm")
         best = best_signature_match(self.signature_matches(sigs))
-        matched = self.attach(narrow, best, sigs, how="left")
-        outcome = matched.select(
-            "ticket_id",
-            F.coalesce(F.col("requester_type"), F.lit(UNRESOLVED)).alias("requester_type"),
-            *[F.col(c) for c in ("investor_id", "relationship_manager_id", "entity_id", "partner_id", "rm_id")],
-            F.coalesce(F.col("investor_resolved"), F.lit(False)).alias("investor_resolved"),
-            F.coalesce(F.col("is_ambiguous_match"), F.lit(False)).alias("is_ambiguous_match"),
+        matched = join_hot_spread(latest, best, keys, hot_keys(sigs, keys), "ticket_id", "left")
+        return finish_resolved(
+            matched.withColumns({
+                "requester_type": F.coalesce("requester_type", F.lit(UNRESOLVED)),
+                "investor_resolved": F.coalesce("investor_resolved", F.lit(False)),
+                "is_ambiguous_match": F.coalesce("is_ambiguous_match", F.lit(False)),
+            })
         )
-        return finish_resolved(latest.select(*TICKET_COLUMNS).join(outcome, "ticket_id", "inner"))
 
 
 def best_signature_match(sig_matches: DataFrame) -> DataFrame:
