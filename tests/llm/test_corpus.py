@@ -297,6 +297,22 @@ def test_paragraphs_that_few_articles_share_stay(spark):
     assert texts == {i: f"{text} {quoted}" if i < 2 else text for i, text in enumerate(own)} | {9: " ".join(reversed(own[0].split()))}
 
 
+def test_notices_within_declared_articles_go(spark):
+    """A notice that half of a host's articles have goes; a shared quotation, copied articles and small hosts stay."""
+    notice, quoted = (" ".join(f"{c}{i}" for i in range(10)) for c in "nq")
+    own = [" ".join(f"p{page}w{i}" for i in range(30)) for page in range(24)]
+    article = lambda *blocks: f"<article>{''.join(f'<p>{block}</p>' for block in blocks)}</article>"
+    rows = [(i, "http://a.example/", article(own[i], *[quoted] * (i < 9), *[notice] * (i % 4 > 0))) for i in range(24)]
+    rows += [(100 + i, "http://small.example/", article(own[i], notice)) for i in range(9)]
+    rows += [(200 + i, "http://copies.example/", article(own[0], notice)) for i in range(12)]
+    found = main_text.extract_main_text(spark.createDataFrame(rows, "page_id long, url string, html string").repartition(5))
+    assert {r.doc.page_id: r.text for r in found.collect()} == {
+        **{i: f"{own[i]} {quoted}" if i < 9 else own[i] for i in range(24)},
+        **{100 + i: f"{own[i]} {notice}" for i in range(9)},
+        **{200 + i: f"{own[0]} {notice}" for i in range(12)},
+    }
+
+
 ARTICLE = "<article><h1>Head</h1><p>Real text.</p></article>"
 
 

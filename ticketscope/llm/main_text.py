@@ -6,9 +6,8 @@ over the whole host.  What more pages have than the rest of a page's text is a m
 that such passages cover are dropped, and the rest is kept.  So an article that other pages copy stays, as
 all its text is on equally many pages.  A paragraph that a few articles share stays too: in a section that is
 mostly the page's own, only what half of the host's pages have goes.  The page's markup settles what
-repetition cannot: a declared article stays as it is, and a declared menu or advert goes even if it is the
-only page of its host.
-Repetition is therefore counted only for hosts that have a page without a declared article.
+repetition cannot: a declared menu or advert goes even if it is the only page of its host, and a declared
+article loses only blocks that half of the host's articles have, such as a notice under each of them.
 """
 
 from __future__ import annotations
@@ -29,6 +28,7 @@ from ticketscope.llm.frames import attach, stored
 
 RUN_WORDS = 8  # shortest repeated passage
 OWN_SHARE = 0.2  # of a page's words, those that the fewest pages have show how often its own text is copied
+MANY_ARTICLES = 10  # what fewer articles of a host share may be a quotation, however few the host has
 # Text that a task sorts at once; it bounds memory, not what is compared.
 BYTES_TOGETHER = 8_000_000
 
@@ -236,6 +236,17 @@ def _passages(batch: pa.RecordBatch) -> Iterator[tuple[slice, np.ndarray, np.nda
             yield rows, own[new], hashes, np.cumsum(new)[first] - 1
 
 
+def _passages_in(batch: pa.RecordBatch, wanted: np.ndarray) -> Iterator[tuple[slice, np.ndarray, np.ndarray]]:
+    """(rows, page, hash): each page's distinct passages that may be among those that the filter `wanted` was made of."""
+    texts, hosts = batch.column("texts"), batch.column("host").to_numpy()
+    for rows in _together(texts):
+        words, page, _ = _page_words(texts[rows], hosts[rows])
+        hashes = gram_hashes(words, RUN_WORDS)
+        kept = (page[: len(hashes)] == page[RUN_WORDS - 1 :]) & in_filter(wanted, hashes)
+        found = np.unique(np.stack([page[: len(hashes)][kept], hashes[kept].view(np.int64)]), axis=1)
+        yield rows, found[0], found[1]
+
+
 def _parsed(html: pa.Array) -> pa.Array:
     pages = [blocks(page.as_py()) for page in html]
     kinds = {"texts": pa.string(), "zones": pa.int8(), "sections": pa.int32()}
@@ -303,19 +314,85 @@ def _repeated_passages(parsed: DataFrame) -> DataFrame:
 
     def own(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            ids, texts, hosts = batch.column("page").to_numpy(), batch.column("texts"), batch.column("host").to_numpy()
+            ids, hosts = batch.column("page").to_numpy(), batch.column("host").to_numpy()
             yield pa.RecordBatch.from_arrays([pa.array(ids), pa.array(hosts)], ["page", "passage"])
-            for rows in _together(texts):
-                words, page, _ = _page_words(texts[rows], hosts[rows])
-                hashes = gram_hashes(words, RUN_WORDS)
-                kept = (page[: len(hashes)] == page[RUN_WORDS - 1 :]) & in_filter(passages.value, hashes)
-                found = np.unique(np.stack([ids[rows][page[: len(hashes)][kept]], hashes[kept].view(np.int64)]), axis=1)
-                yield pa.RecordBatch.from_arrays([pa.array(found[0]), pa.array(found[1])], ["page", "passage"])
+            for rows, page, hashes in _passages_in(batch, passages.value):
+                yield pa.RecordBatch.from_arrays([pa.array(ids[rows][page]), pa.array(hashes)], ["page", "passage"])
 
     found = attach(undecided.select("page", "host", "texts").mapInArrow(own, "page long, passage long"), repeated, "passage", "n", ["page", "passage"])
     return found.where("n is not null").groupBy("page").agg(F.collect_list(F.struct("passage", "n")).alias("known"))
 
 
+def _common_passages(articles: DataFrame) -> DataFrame:
+    """(page, known): passages of declared articles that half of their host's articles have, and on how many.
+
+    What half of all articles have, half of those in some task have too, so each task names only the passages
+    that are so frequent among its own.  These are then counted over the whole host.
+    """
+    share = articles.sparkSession.sparkContext.broadcast
+    sizes = articles.groupBy("host").agg(F.count(F.lit(1)).alias("articles")).where(F.col("articles") >= MANY_ARTICLES)
+    large = share(hash_filter(sizes.select(F.col("host").alias("hash"))))
+
+    def on_large_hosts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            yield batch.filter(pa.array(in_filter(large.value, batch.column("host").to_numpy().view(np.uint64))))
+
+    def frequent(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in on_large_hosts(batches):
+            for rows, page, hashes, first in _passages(batch):
+                _, host, size = np.unique(batch.column("host").to_numpy()[rows], return_inverse=True, return_counts=True)
+                n = np.diff(first, append=len(page))
+                yield pa.RecordBatch.from_arrays([pa.array(hashes[first][2 * n >= size[host[page[first]]]])], ["passage"])
+
+    named = articles.select("host", "texts").mapInArrow(frequent, "passage long")
+    passages = share(hash_filter(named.select(F.col("passage").alias("hash"))))
+
+    def own(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in on_large_hosts(batches):
+            for rows, page, hashes in _passages_in(batch, passages.value):
+                ids, hosts = (batch.column(c).to_numpy()[rows][page] for c in ("page", "host"))
+                yield pa.RecordBatch.from_arrays([pa.array(ids), pa.array(hosts), pa.array(hashes)], ["page", "host", "passage"])
+
+    found = stored(articles.mapInArrow(own, "page long, host long, passage long"), "article-passages")
+    counts = found.groupBy("host", "passage").agg(F.count(F.lit(1)).alias("n")).where(F.col("n") >= MANY_ARTICLES)
+    common = stored(counts.join(sizes, "host").where("2 * n >= articles").select("passage", "n"), "common-passages")
+    known = attach(found.select("page", "passage"), common, "passage", "n", ["page", "passage"]).where("n is not null")
+    return known.groupBy("page").agg(F.collect_list(F.struct("passage", "n")).alias("known"))
+
+
+def _without_common(texts: pa.Array, host: pa.Array, known: pa.Array) -> pa.Array:
+    """Articles less the blocks that common passages cover; one that they cover for the most part is a copy and stays."""
+    found: list[str] = []
+    for rows in _together(texts):
+        words, page, edges = _page_words(texts[rows], host.to_numpy()[rows])
+        passages = known[rows].flatten()
+        hashes, first = np.unique(passages.field("passage").to_numpy().view(np.uint64), return_index=True)
+        common = pages_around(words, page, hashes, passages.field("n").to_numpy()[first], RUN_WORDS) > 1
+        is_copy = 2 * np.bincount(page, common, rows.stop - rows.start) > np.bincount(page, minlength=rows.stop - rows.start)
+        covered = 2 * np.diff(np.concatenate([[0], np.cumsum(common)])[edges]) > np.diff(edges)
+        drops = iter(covered)
+        for blocks_of_page, copied in zip(texts[rows].to_pylist(), is_copy):
+            found.append(" ".join([text for text, drop in zip(blocks_of_page, drops) if copied or not drop]))
+    return pa.array(found, pa.string())
+
+
+def _article_texts(articles: DataFrame) -> DataFrame:
+    """`doc` and the text of its declared article, less what is common to the host's articles."""
+    known = stored(_common_passages(articles.select("page", "host", "texts")), "known-passages")
+    touched = articles.sparkSession.sparkContext.broadcast(hash_filter(known.select(F.xxhash64("page").alias("hash"))))
+
+    @F.arrow_udf("boolean")
+    def may_have_common(page: pa.Array) -> pa.Array:
+        return pa.array(in_filter(touched.value, page.to_numpy().view(np.uint64)))
+
+    # Only pages with common passages are shuffled to meet them.
+    marked = articles.withColumn("touched", may_have_common(F.xxhash64("page")))
+    whole = marked.where("not touched").select("doc", F.concat_ws(" ", "texts").alias("text"))
+    none = F.array().cast("array<struct<passage:bigint,n:bigint>>")
+    shared = marked.where("touched").join(known, "page", "left").withColumn("known", F.coalesce("known", none))
+    return whole.unionByName(shared.select("doc", F.arrow_udf(_without_common, "string")("texts", "host", "known").alias("text")))
+
+
 def extract_main_text(pages: DataFrame, url_col: str = "url", html_col: str = "html") -> DataFrame:
     """`doc` (the row of `pages` as a struct) and its main `text`, empty if there is none.
 
@@ -333,8 +410,8 @@ def extract_main_text(pages: DataFrame, url_col: str = "url", html_col: str = "h
         ),
         "page-blocks",
     )
-    article = F.concat_ws(" ", F.filter("texts", lambda _, i: F.get("zones", i) == ARTICLE))
-    decided = parsed.where("not open").select("doc", article.alias("text"))
+    article = F.filter("texts", lambda _, i: F.get("zones", i) == ARTICLE)
+    decided = _article_texts(parsed.where("not open").select("doc", "page", "host", article.alias("texts")))
     if parsed.where("open").isEmpty():
         return decided
     known = F.coalesce("known", F.array().cast("array<struct<passage:bigint,n:bigint>>"))
