@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 import helpers
 from ticketscope import jobs
-from ticketscope.operators.components import connected_components
+from ticketscope.operators.components import connected_components, key_links
 from ticketscope.plans import quality
 
 
@@ -115,3 +115,9 @@ def test_column_profile_by_hand(spark):
         ("none", "number", 0, 0, None, 0, None), ("none", "word", 0, 0, None, 0, 0),
         ("some", "number", 4, 1, 0.25, 2, None), ("some", "word", 4, 1, 0.25, 2, 1),
     ]
+
+
+def test_keys_are_replaced_by_their_smallest_node(spark):
+    edges = [(1, "a"), (5, "a"), (5, "b"), (7, "b"), (5, "only here")]
+    got = sorted(tuple(r) for r in key_links(spark.createDataFrame(edges, "n long, k string")).collect())
+    assert got == [(1, 1), (5, 1), (5, 5), (7, 5)]

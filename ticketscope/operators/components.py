@@ -1,6 +1,7 @@
 """Connected components over a bipartite (node, key) graph, on Spark.
 
-Nodes sharing a key are linked; components are the transitive closure.  Each
+Nodes sharing a key are linked; components are the transitive closure.  Keys can be long texts, so each is
+first replaced by the smallest node that has it: keys that share this node are linked anyway.  Each
 round is two partial aggregations over the edge table:
 
 1. every key takes the smallest label among its nodes;
@@ -23,6 +24,14 @@ from ticketscope.operators.joins import count_rows, hot_keys, join_hot_spread
 from ticketscope.sources.writers import checkpoint_dir
 
 
+def key_links(edges: DataFrame) -> DataFrame:
+    """(n, k) for each node `n` and the smallest node `k` that shares a key with it; keys of one node give none."""
+    keys = edges.groupBy("k").agg(F.min("n").alias("least"), F.max("n").alias("most"), F.count(F.lit(1)).alias("rows"))
+    shared = keys.where("least < most").select("k", "least", "rows").checkpoint(eager=True)
+    linked = join_hot_spread(edges, shared.select("k", "least"), ["k"], hot_keys(shared, ["k"]), "n")
+    return linked.select("n", F.col("least").alias("k")).distinct()
+
+
 def connected_components(
     edges: DataFrame, node: str = "node", key: str = "key", nodes: DataFrame | None = None
 ) -> DataFrame:
@@ -33,10 +42,10 @@ def connected_components(
     """
     spark = edges.sparkSession
     checkpoint_dir(spark)
-    e = edges.select(F.col(node).alias("n"), F.col(key).alias("k")).distinct().checkpoint(eager=True)
+    given = edges.select(F.col(node).alias("n"), F.col(key).alias("k"))
+    e = key_links(given).checkpoint(eager=True)
     hot = hot_keys(count_rows(e, "k"), ["k"]).checkpoint(eager=True)
-    all_nodes = e.select("n") if nodes is None else nodes.select(F.col(node).alias("n"))
-    labels = all_nodes.distinct().withColumn("l", F.col("n")).checkpoint(eager=True)
+    labels = e.groupBy("n").agg(F.min("k").alias("l")).checkpoint(eager=True)
     while True:
         key_min = e.join(labels, "n").groupBy("k").agg(F.min("l").alias("kl"))
         via_keys = join_hot_spread(e, key_min, ["k"], hot, "n").groupBy("n").agg(F.min("kl").alias("l1"))
@@ -53,7 +62,10 @@ def connected_components(
         labels = jumped.select("n", "l")
         if changed == 0:
             break
-    return labels.select(F.col("n").alias(node), F.col("l").alias("component"))
+    # Nodes that share no key are components of their own.
+    all_nodes = given.select("n") if nodes is None else nodes.select(F.col(node).alias("n"))
+    found = all_nodes.distinct().join(labels, "n", "left")
+    return found.select(F.col("n").alias(node), F.coalesce("l", "n").alias("component"))
 
 
 def requester_identity_clusters(staged_tickets: DataFrame, is_staff: F.Column) -> DataFrame:
