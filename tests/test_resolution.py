@@ -8,6 +8,7 @@ import datetime as dt
 import pytest
 from pyspark.sql import functions as F
 
+from ticketscope.operators.resolution import signature_id
 from ticketscope.plans.model import ONE_PER_TICKET, SupportModel
 from ticketscope.sources import schemas
 from ticketscope.sources.readers import Sources
@@ -180,3 +181,11 @@ def test_one_per_ticket_is_put_together_by_ticket_once(model):
     plan = model.resolved_one_per_ticket.select("*")._jdf.queryExecution().executedPlan().toString()
     # the latest rows and their newest times
     assert plan.count("Exchange hashpartitioning(ticket_id") <= 2
+
+
+def test_signatures_are_joined_by_two_numbers(spark):
+    rows = [("a@x.example", None, "n"), ("a@x.example", "n", None), ("a@x.example", "n", ""), ("a@x.example", "", "n"), (None, "n", "n")]
+    signatures = spark.createDataFrame(rows, "requester_email string, requester_name_norm string, partner_label string")
+    *known, without_email = [tuple(r) for r in signatures.select(*signature_id()).collect()]
+    assert len(set(known)) == 4 and all(isinstance(part, int) for pair in known for part in pair)
+    assert without_email == (None, None)

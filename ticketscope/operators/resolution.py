@@ -16,7 +16,7 @@ never on the rest of the row.  So matching runs on the distinct signatures - a
 pre-aggregated, dimension-sized table in which even a mailbox that raises a
 third of all tickets collapses to a handful of rows.  Where a ticket can have
 several matches, only the narrow (ticket_id, signature) projection is joined to
-them, and the wide ticket rows (subjects can be tens of KB) are shuffled once,
+them, each signature as two hashes, and the wide ticket rows (subjects can be tens of KB) are shuffled once,
 by ticket_id.  Where it has one, its latest row is joined to it by signature.
 
 Two modes:
@@ -33,8 +33,9 @@ Two modes:
 from __future__ import annotations
 
 from collections.abc import Callable, Sequence
+from functools import cached_property
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ticketscope.functions import hour_boundaries, is_staff_email
@@ -42,6 +43,8 @@ from ticketscope.operators.joins import hot_keys, join_hot_spread
 
 SIGNATURE = ("requester_email", "requester_name_norm", "partner_label")
 
+SIGNATURE_ID = ("signature_a", "signature_b")
+
 MATCH_COLUMNS = (
     "requester_type",
     "investor_id",
@@ -88,6 +91,13 @@ UNRESOLVED = "unresolved"
 PRECEDENCE = {INVESTOR: 1, MANAGER: 2, STAFF: 3, NAME_MATCH: 4}
 
 
+def signature_id() -> list[Column]:
+    """SIGNATURE_ID of a row: 128 bits that stand for its signature's three texts in joins; null without an email."""
+    texts = [part for c in SIGNATURE for part in (F.col(c), F.col(c).isNull())]
+    hashes = F.xxhash64(*texts), F.xxhash64(F.lit("b"), *reversed(texts))
+    return [F.when(F.col(SIGNATURE[0]).isNotNull(), h).alias(name) for h, name in zip(hashes, SIGNATURE_ID)]
+
+
 def _match_select(
     requester_type: str,
     investor_id=None,
@@ -157,6 +167,10 @@ class Resolver:
         rows = self.tickets if rows is None else rows
         return rows.where(F.col("requester_email").isNotNull()).groupBy(*SIGNATURE).agg(F.count(F.lit(1)).alias("rows"))
 
+    @cached_property
+    def stored_signatures(self) -> DataFrame:
+        return self.store(self.signatures(), "signatures")
+
     def _label_partners(self) -> DataFrame:
         return self.label_map().select(
             F.col("partner_label").alias("__label"), F.col("partner_id").alias("__label_partner")
@@ -251,14 +265,15 @@ class Resolver:
 
         `sigs` tells which signatures are hot: the rows of a busy mailbox are spread over many tasks.
         """
-        narrow = rows.select("ticket_id", *SIGNATURE).where(F.col("requester_email").isNotNull())
-        keys = list(SIGNATURE)
-        joined = join_hot_spread(narrow, sig_matches, keys, hot_keys(sigs, keys), "ticket_id")
+        narrow = rows.where(F.col("requester_email").isNotNull()).select("ticket_id", *signature_id())
+        matches = sig_matches.select(*signature_id(), *MATCH_COLUMNS)
+        hot = hot_keys(sigs, list(SIGNATURE)).select(*signature_id())
+        joined = join_hot_spread(narrow, matches, list(SIGNATURE_ID), hot, "ticket_id")
         return joined.select("ticket_id", *MATCH_COLUMNS)
 
     def match_rows(self, kind: str) -> DataFrame:
         """Per ticket row, the matches of one kind (the match_* tables)."""
-        sigs = self.store(self.signatures(), "signatures")
+        sigs = self.stored_signatures
         fn = {
             INVESTOR: self.investor_email_matches,
             MANAGER: self.manager_email_matches,
@@ -271,7 +286,7 @@ class Resolver:
 
     def resolve_faithful(self) -> DataFrame:
         """Every match of every export row, paired with every row of its ticket."""
-        sigs = self.store(self.signatures(), "signatures")
+        sigs = self.stored_signatures
         matches = self.attach(self.tickets, self.signature_matches(sigs), sigs)
         rows = self.tickets.select(*TICKET_COLUMNS)
         return finish_resolved(rows.join(matches, "ticket_id", "inner"))
@@ -283,11 +298,11 @@ class Resolver:
         together again by ticket_id.  The signatures are those of all export rows, which takes no search for
         the latest; those that only older rows have are joined by none.
         """
-        sigs = self.store(self.signatures(), "signatures")
-        keys = list(SIGNATURE)
-        latest = latest_rows(self.tickets).select(*TICKET_COLUMNS, "requester_name_norm")
+        sigs = self.stored_signatures
+        latest = latest_rows(self.tickets.select(*TICKET_COLUMNS, "updated_at", *signature_id())).drop("updated_at")
+        hot = hot_keys(sigs, list(SIGNATURE)).select(*signature_id())
         best = best_signature_match(self.signature_matches(sigs))
-        matched = join_hot_spread(latest, best, keys, hot_keys(sigs, keys), "ticket_id", "left")
+        matched = join_hot_spread(latest, best, list(SIGNATURE_ID), hot, "ticket_id", "left")
         return finish_resolved(
             matched.withColumns({
                 "requester_type": F.coalesce("requester_type", F.lit(UNRESOLVED)),
@@ -298,7 +313,7 @@ class Resolver:
 
 
 def best_signature_match(sig_matches: DataFrame) -> DataFrame:
-    """Per signature, the first match by precedence, then lowest ids (nulls last)."""
+    """Per SIGNATURE_ID, the first match by precedence, then lowest ids (nulls last)."""
     prec = F.lit(None).cast("int")
     for kind, rank in PRECEDENCE.items():
         prec = F.when(F.col("requester_type") == kind, F.lit(rank)).otherwise(prec)
@@ -312,7 +327,7 @@ def best_signature_match(sig_matches: DataFrame) -> DataFrame:
         F.col("partner_id").alias("q"),
     )
     best = F.min_by(F.struct(*[F.col(c) for c in MATCH_COLUMNS]), order).alias("__best")
-    return sig_matches.groupBy(*SIGNATURE).agg(best).select(*SIGNATURE, "__best.*")
+    return sig_matches.select(*signature_id(), *MATCH_COLUMNS).groupBy(*SIGNATURE_ID).agg(best).select(*SIGNATURE_ID, "__best.*")
 
 
 def latest_rows(rows: DataFrame) -> DataFrame:
