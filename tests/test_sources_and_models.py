@@ -211,3 +211,12 @@ def test_tables_of_a_model_are_moved_together(spark, monkeypatch):
     with pytest.raises(RuntimeError):
         build_support_model(sources)
     assert {name: writers.table_location(spark, name) for name in MODEL_TABLES} == before
+
+
+@pytest.mark.parametrize("job", ["explode_tags"])
+def test_resolved_tickets_are_stored_without_subjects(spark, monkeypatch, job):
+    stored, store = {}, SupportModel._store
+    monkeypatch.setattr(SupportModel, "_store", lambda self, df, label: stored.update({label: df.columns}) or store(self, df, label))
+    getattr(jobs, job)(spark, helpers.data_dir("sf0.001"))
+    resolved = [columns for label, columns in stored.items() if label.startswith("resolved")]
+    assert len(resolved) == 1 and not {"subject", "requester_name"} & set(resolved[0])

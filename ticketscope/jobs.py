@@ -11,11 +11,12 @@ from pyspark.sql import functions as F
 
 from ticketscope.functions import is_staff_email
 from ticketscope.operators import components
-from ticketscope.operators.resolution import INVESTOR, MANAGER, NAME_MATCH, STAFF, latest_rows
+from ticketscope.operators.resolution import INVESTOR, MANAGER, NAME_MATCH, RESOLVED_COLUMNS, STAFF, latest_rows
 from ticketscope.operators.versions import current_tickets, ticket_counts, upsert_batch
 from ticketscope.plans import analysis, contacts, forecast, quality, staffing, topics
 from ticketscope.plans import building_blocks as blocks
 from ticketscope.plans import close_effects as effects
+from ticketscope.plans.marts import TAG_COLUMNS
 from ticketscope.plans.model import ONE_PER_TICKET, SupportModel
 from ticketscope.plans.model import build_support_model as _build
 from ticketscope.sources import ingest
@@ -25,13 +26,13 @@ from ticketscope.sources.writers import replace_table as _replace
 from ticketscope.streaming import exports
 
 
-def model(spark: SparkSession, source_dir: str, mode: str = "faithful", store_resolved: bool = False) -> SupportModel:
-    return SupportModel(load_sources(spark, source_dir), mode=mode, store_resolved=store_resolved)
+def model(spark: SparkSession, source_dir: str, mode: str = "faithful") -> SupportModel:
+    return SupportModel(load_sources(spark, source_dir), mode=mode)
 
 
-def shared_model(spark: SparkSession, source_dir: str) -> SupportModel:
-    """A model whose resolutions are stored once, for jobs that read them more than once."""
-    return model(spark, source_dir, store_resolved=True)
+def shared_model(spark: SparkSession, source_dir: str, *columns: str) -> SupportModel:
+    """A model whose resolutions are stored once, for jobs that read them, or only these `columns`, more than once."""
+    return SupportModel(load_sources(spark, source_dir), store_resolved=True, stored_columns=columns or RESOLVED_COLUMNS)
 
 
 # ---- staging and intermediate ------------------------------------------------------
@@ -139,7 +140,7 @@ def volume_vs_closes_one_per_ticket(spark, source_dir):
 
 
 def explode_tags(spark, source_dir):
-    return _replace(shared_model(spark, source_dir).tags, "mart_tags")
+    return _replace(shared_model(spark, source_dir, *TAG_COLUMNS).tags, "mart_tags")
 
 
 def build_support_model(spark, source_dir):

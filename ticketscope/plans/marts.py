@@ -230,6 +230,23 @@ def volume_vs_closes(spine: DataFrame, partners: DataFrame, ordered: bool = True
     return out
 
 
+# Columns of the resolved tickets that the tag table takes.
+TAG_COLUMNS = (
+    "ticket_id",
+    "created_at",
+    "status",
+    "priority",
+    "requester_type",
+    "investor_id",
+    "rm_id",
+    "partner_id",
+    "investor_resolved",
+    "is_resolved",
+    "resolution_hours",
+    "tags",
+)
+
+
 def explode_tags(
     resolved: DataFrame, investors: DataFrame, partners: DataFrame, managers: DataFrame
 ) -> DataFrame:
@@ -239,20 +256,7 @@ def explode_tags(
     and those of a busy one, are spread over many tasks.  `resolved` is read three times, so pass a
     stored table.
     """
-    rows = resolved.where(F.col("tags").isNotNull()).select(
-        "ticket_id",
-        "created_at",
-        "status",
-        "priority",
-        "requester_type",
-        "investor_id",
-        "rm_id",
-        "partner_id",
-        "investor_resolved",
-        "is_resolved",
-        "resolution_hours",
-        "tags",
-    )
+    rows = resolved.where(F.col("tags").isNotNull()).select(*TAG_COLUMNS)
     inv = investors.select("investor_id", F.col("full_name").alias("investor_name"), "country")
     mgr = managers.select("rm_id", "rm_name")
     par = partners.select(F.col("partner_id").alias("__pid"), "partner_name", "partner_type")

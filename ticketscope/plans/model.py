@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 
 from ticketscope.operators import labels as lab
 from ticketscope.operators import staging as stg
-from ticketscope.operators.resolution import Resolver, name_counts
+from ticketscope.operators.resolution import RESOLVED_COLUMNS, Resolver, name_counts
 from ticketscope.plans import marts
 from ticketscope.sources.readers import LabelRule, Sources
 from ticketscope.sources.writers import new_table_dir, new_work_dir, point_tables, write_and_reload
@@ -39,9 +39,11 @@ class SupportModel:
         staff_domains: Sequence[str] | None = None,
         mode: str = FAITHFUL,
         store_resolved: bool = False,
+        stored_columns: Sequence[str] = RESOLVED_COLUMNS,
     ) -> None:
         """`store_resolved` writes each resolution once to the work folder and
-        reads it back, for jobs that use the resolved tickets more than once."""
+        reads it back, for jobs that use the resolved tickets more than once.  They name the `stored_columns`
+        they read, as subjects and names make up most of a ticket."""
         if mode not in (FAITHFUL, ONE_PER_TICKET):
             raise ValueError(f"unknown resolution mode {mode!r}")
         self.sources = sources
@@ -50,6 +52,7 @@ class SupportModel:
         self._domains = staff_domains
         self.mode = mode
         self.store_resolved = store_resolved
+        self.stored_columns = list(stored_columns)
 
     def _store(self, df: DataFrame, label: str) -> DataFrame:
         """Write `df` under the shared work folder and return it read back."""
@@ -123,12 +126,12 @@ class SupportModel:
     @cached_property
     def resolved_faithful(self) -> DataFrame:
         df = self.resolver.resolve_faithful()
-        return self._store(df, "resolved") if self.store_resolved else df
+        return self._store(df.select(*self.stored_columns), "resolved") if self.store_resolved else df
 
     @cached_property
     def resolved_one_per_ticket(self) -> DataFrame:
         df = self.resolver.resolve_one_per_ticket()
-        return self._store(df, "resolved-one") if self.store_resolved else df
+        return self._store(df.select(*self.stored_columns), "resolved-one") if self.store_resolved else df
 
     @property
     def resolved(self) -> DataFrame:
@@ -181,7 +184,7 @@ class SupportModel:
 
     def with_resolved(self, resolved: DataFrame) -> "SupportModel":
         """A copy whose marts are built from an already materialised resolution."""
-        other = SupportModel(self.sources, self._rules, self._domains, self.mode, self.store_resolved)
+        other = SupportModel(self.sources, self._rules, self._domains, self.mode, self.store_resolved, self.stored_columns)
         for name in ("label_rules", "staff_domains", "tickets", "tickets_versions", "investors",
                      "entities", "managers", "partners", "closes", "label_map"):
             other.__dict__[name] = getattr(self, name)
