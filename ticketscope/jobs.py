@@ -419,9 +419,11 @@ def key_integrity(spark, source_dir):
 
 
 def mart_reconciliation(spark, source_dir):
-    m = shared_model(spark, source_dir)
+    m = shared_model(spark, source_dir, *TAG_COLUMNS, "resolved_at")
+    # Only counted, so it isn't stored.
+    one_per_ticket = m.resolver.resolve_one_per_ticket()
     return quality.mart_reconciliation(
-        spark, m.resolved_faithful, m.resolved_one_per_ticket, m.tickets, m.closes,
+        spark, m.resolved_faithful, one_per_ticket, m.tickets, m.closes,
         m.investor_summary, m.volume_cells, m.tags,
     )
 
