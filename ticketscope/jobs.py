@@ -308,7 +308,7 @@ def forecast_backtest(spark, source_dir):
 
 
 def label_partner_model(spark, source_dir):
-    m = shared_model(spark, source_dir)
+    m = shared_model(spark, source_dir, *forecast.SETTLED_COLUMNS)
     return forecast.label_partner_model(m.resolved_one_per_ticket, m.label_map, m.tickets, m.partners)
 
 

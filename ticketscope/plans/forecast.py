@@ -175,6 +175,7 @@ def forecast_backtest(
 # ---- label model -----------------------------------------------------------------
 
 SETTLED_TYPES = ("investor", "rm")
+SETTLED_COLUMNS = ("created_at", "requester_type", "partner_id", "partner_label")
 LABEL_FEATURES = 1 << 13
 
 
