@@ -213,7 +213,7 @@ def test_tables_of_a_model_are_moved_together(spark, monkeypatch):
     assert {name: writers.table_location(spark, name) for name in MODEL_TABLES} == before
 
 
-@pytest.mark.parametrize("job", ["explode_tags", "mart_reconciliation", "label_partner_model", "label_model_quality"])
+@pytest.mark.parametrize("job", ["explode_tags", "mart_reconciliation", "label_partner_model", "label_model_quality", "tag_trend"])
 def test_resolved_tickets_are_stored_without_subjects(spark, monkeypatch, job):
     stored, store = {}, SupportModel._store
     monkeypatch.setattr(SupportModel, "_store", lambda self, df, label: stored.update({label: df.columns}) or store(self, df, label))

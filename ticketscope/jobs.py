@@ -167,7 +167,7 @@ def tag_frequency(spark, source_dir):
 
 
 def tag_trend(spark, source_dir):
-    return analysis.tag_trend(model(spark, source_dir).tags)
+    return analysis.tag_trend(shared_model(spark, source_dir, *TAG_COLUMNS).tags)
 
 
 def tickets_by_kyc(spark, source_dir):
