@@ -9,6 +9,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from ticketscope.operators.resolution import signature_id
+from ticketscope.plans import marts
 from ticketscope.plans.model import ONE_PER_TICKET, SupportModel
 from ticketscope.sources import schemas
 from ticketscope.sources.readers import Sources
@@ -183,6 +184,28 @@ def test_one_per_ticket_is_put_together_by_ticket_once(model):
     assert plan.count("Exchange hashpartitioning(ticket_id") <= 2
 
 
+@pytest.fixture()
+def no_broadcast(spark):
+    """Tables too large to broadcast, for tests of what is shuffled."""
+    setting = "spark.sql.autoBroadcastJoinThreshold"
+    before = spark.conf.get(setting)
+    spark.conf.set(setting, "-1")
+    yield
+    spark.conf.set(setting, before)
+
+
+def test_resolved_rows_are_shuffled_once_for_their_tags(model, no_broadcast):
+    resolved = model._store(model.resolved_faithful, "resolved-for-tags")
+    tags = marts.explode_tags(resolved, model.investors, model.partners.hint("broadcast"), model.managers)
+    plan = tags._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("SortMergeJoin") == 1  # investors and managers together
+    named = rows(tags.where("ticket_id in (2, 4, 5, 8)").distinct(), "ticket_id", "investor_id", "investor_name", "rm_id", "rm_name")
+    assert named == [
+        (2, None, None, "R1", "Rita"), (4, "I2", "Cat  Park", None, None), (5, None, None, None, None),
+        (8, "I6", "Fay", None, None), (8, None, None, "R2", "Rob"),
+    ]
+
+
 def test_signatures_are_joined_by_two_numbers(spark):
     rows = [("a@x.example", None, "n"), ("a@x.example", "n", None), ("a@x.example", "n", ""), ("a@x.example", "", "n"), (None, "n", "n")]
     signatures = spark.createDataFrame(rows, "requester_email string, requester_name_norm string, partner_label string")

@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ticketscope.functions import month_start, space_trim, tag_list
-from ticketscope.operators.joins import count_rows, hot_keys, join_hot_spread, left_join_spread
+from ticketscope.operators.joins import hot_keys, join_hot_spread, left_join_spread
 
 
 def _count_if(cond) -> F.Column:
@@ -252,17 +252,29 @@ def explode_tags(
 ) -> DataFrame:
     """One row per resolved row per comma-separated tag, with context columns.
 
-    Lookups run before the explode, on the narrow resolved rows.  Rows without an investor or manager,
-    and those of a busy one, are spread over many tasks.  `resolved` is read three times, so pass a
-    stored table.
+    Lookups run before the explode, on the narrow resolved rows.  A ticket is raised by an investor or by a
+    manager, never both, so both are looked up by one requester key and the rows are shuffled once.  Rows
+    without either, and those of a busy one, are spread over many tasks.  `resolved` is read twice, so pass
+    a stored table.
     """
-    rows = resolved.where(F.col("tags").isNotNull()).select(*TAG_COLUMNS)
-    inv = investors.select("investor_id", F.col("full_name").alias("investor_name"), "country")
-    mgr = managers.select("rm_id", "rm_name")
+    key = ["requester_id", "is_investor"]
+    rows = resolved.where(F.col("tags").isNotNull()).select(
+        *[c for c in TAG_COLUMNS if c not in ("investor_id", "rm_id")],
+        F.coalesce("investor_id", "rm_id").alias("requester_id"),
+        F.col("investor_id").isNotNull().alias("is_investor"),
+    )
+    none = F.lit(None).cast("string")
+    inv = investors.select(
+        F.col("investor_id").alias("requester_id"), F.lit(True).alias("is_investor"),
+        F.col("full_name").alias("investor_name"), "country", none.alias("rm_name"),
+    )
+    mgr = managers.select(
+        F.col("rm_id").alias("requester_id"), F.lit(False).alias("is_investor"),
+        none.alias("investor_name"), none.alias("country"), "rm_name",
+    )
     par = partners.select(F.col("partner_id").alias("__pid"), "partner_name", "partner_type")
-    busy_investors, busy_managers = (hot_keys(count_rows(rows, key), [key]) for key in ("investor_id", "rm_id"))
-    rows = join_hot_spread(rows, inv, ["investor_id"], busy_investors, "ticket_id", "left")
-    rows = join_hot_spread(rows, mgr, ["rm_id"], busy_managers, "ticket_id", "left")
+    counted = rows.where(F.col("requester_id").isNotNull()).groupBy(*key).agg(F.count(F.lit(1)).alias("rows"))
+    rows = join_hot_spread(rows, inv.unionByName(mgr), key, hot_keys(counted, key), "ticket_id", "left")
     rows = rows.join(par, F.col("partner_id") == F.col("__pid"), "left")
     return rows.select(
         "ticket_id",
@@ -270,8 +282,8 @@ def explode_tags(
         "status",
         "priority",
         "requester_type",
-        "investor_id",
-        "rm_id",
+        F.when(F.col("is_investor"), F.col("requester_id")).alias("investor_id"),
+        F.when(~F.col("is_investor"), F.col("requester_id")).alias("rm_id"),
         "partner_id",
         "investor_resolved",
         "is_resolved",
