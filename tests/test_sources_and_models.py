@@ -220,3 +220,9 @@ def test_resolved_tickets_are_stored_without_subjects(spark, monkeypatch, job):
     getattr(jobs, job)(spark, helpers.data_dir("sf0.001"))
     resolved = [columns for label, columns in stored.items() if label.startswith("resolved")]
     assert len(resolved) == 1 and not {"subject", "requester_name"} & set(resolved[0])
+
+
+def test_tables_are_written_with_zstandard(spark, scratch):
+    folder = os.path.join(scratch, "table")
+    writers.write_new(spark.range(3), folder)
+    assert all(name.endswith(".zstd.parquet") for name in os.listdir(folder) if name.startswith("part-"))
