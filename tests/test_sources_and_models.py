@@ -10,6 +10,7 @@ import helpers
 from ticketscope import jobs
 from ticketscope.plans import forecast
 from ticketscope.plans.model import MODEL_TABLES, SupportModel, build_support_model
+from ticketscope.plans.refresh import changes
 from ticketscope.sources import ingest, readers, schemas, writers
 from ticketscope.sources.readers import SchemaMismatchError, load_sources
 
@@ -226,3 +227,11 @@ def test_tables_are_written_with_zstandard(spark, scratch):
     folder = os.path.join(scratch, "table")
     writers.write_new(spark.range(3), folder)
     assert all(name.endswith(".zstd.parquet") for name in os.listdir(folder) if name.startswith("part-"))
+
+
+def test_changes_are_counted_by_hashes_of_rows(spark):
+    before = spark.createDataFrame([("a", None), (None, "a"), ("b", "b"), ("b", "b")], "x string, y string")
+    after = spark.createDataFrame([("a", None), ("a", None), ("b", "b"), (None, None)], "x string, y string")
+    counted = changes(before, after)
+    assert tuple(counted.first()) == (2, 2)
+    assert "hashpartitioning(x" not in counted._jdf.queryExecution().executedPlan().toString()

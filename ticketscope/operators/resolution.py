@@ -91,11 +91,15 @@ UNRESOLVED = "unresolved"
 PRECEDENCE = {INVESTOR: 1, MANAGER: 2, STAFF: 3, NAME_MATCH: 4}
 
 
+def two_hashes(columns: Sequence[str]) -> tuple[Column, Column]:
+    """128 bits that stand for the values of `columns`; a null differs from every value."""
+    values = [part for c in columns for part in (F.col(c), F.col(c).isNull())]
+    return F.xxhash64(*values), F.xxhash64(F.lit("b"), *reversed(values))
+
+
 def signature_id() -> list[Column]:
     """SIGNATURE_ID of a row: 128 bits that stand for its signature's three texts in joins; null without an email."""
-    texts = [part for c in SIGNATURE for part in (F.col(c), F.col(c).isNull())]
-    hashes = F.xxhash64(*texts), F.xxhash64(F.lit("b"), *reversed(texts))
-    return [F.when(F.col(SIGNATURE[0]).isNotNull(), h).alias(name) for h, name in zip(hashes, SIGNATURE_ID)]
+    return [F.when(F.col(SIGNATURE[0]).isNotNull(), h).alias(name) for h, name in zip(two_hashes(SIGNATURE), SIGNATURE_ID)]
 
 
 def _match_select(

@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ticketscope.operators.labels import normalise_labels
-from ticketscope.operators.resolution import Resolver
+from ticketscope.operators.resolution import Resolver, two_hashes
 from ticketscope.operators.staging import stage_tickets
 from ticketscope.plans import marts
 from ticketscope.plans.model import APPLIED_EXPORTS, MODEL_TABLES, SupportModel
@@ -25,9 +25,12 @@ from ticketscope.sources.writers import new_table_dir, new_work_dir, point_table
 
 
 def changes(before: DataFrame, after: DataFrame) -> DataFrame:
-    """(added, removed): rows that `after` has beyond `before`, and the other way round; repeats count."""
+    """(added, removed): rows that `after` has beyond `before`, and the other way round; repeats count.
+
+    Rows are compared by two hashes, so that only numbers are shuffled.
+    """
     times = before.withColumn("__times", F.lit(-1)).unionByName(after.withColumn("__times", F.lit(1)))
-    net = times.groupBy(*before.columns).agg(F.sum("__times").alias("net"))
+    net = times.groupBy(*two_hashes(before.columns)).agg(F.sum("__times").alias("net"))
     more, fewer = (F.coalesce(F.sum(F.greatest(n, F.lit(0))), F.lit(0)) for n in (F.col("net"), -F.col("net")))
     return net.agg(more.cast("long").alias("added"), fewer.cast("long").alias("removed"))
 
